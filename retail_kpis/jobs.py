@@ -8,6 +8,8 @@ their output folder from the session's ``spark.checkpoint.dir`` (see
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_kpis.operators import measures
@@ -21,6 +23,9 @@ from retail_kpis.plans import orders as feed
 from retail_kpis.plans import payments as pay
 from retail_kpis.plans import products as prod
 from retail_kpis.plans import sales
+from retail_kpis.plans import quality
+from retail_kpis.session import shared_dir, work_dir
+from retail_kpis.sources import load, publish, writers
 from retail_kpis.sources.tables import Tables
 
 
@@ -47,88 +52,145 @@ def net_revenue_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.line_revenue(t.sales_orders, t.order_lines)
 
 
+def on_order_totals(t: Tables) -> DataFrame:
+    return _totals(t).select(*ORDER_TOTALS_COLUMNS)
+
+
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _totals(_t(spark, tables_dir)).select(*ORDER_TOTALS_COLUMNS)
+    return on_order_totals(_t(spark, tables_dir))
 
 
 # --- dashboard: overall performance ------------------------------------------
 
+def on_monthly_revenue(t: Tables) -> DataFrame:
+    return sales.monthly_revenue(_totals(t))
+
+
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.monthly_revenue(_totals(_t(spark, tables_dir)))
+    return on_monthly_revenue(_t(spark, tables_dir))
 
 
-def top_stores(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    t = _t(spark, tables_dir)
+def on_top_stores(t: Tables, n: int = 10) -> DataFrame:
     return sales.top_stores(_totals(t), t.stores, n)
 
 
+def top_stores(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return on_top_stores(_t(spark, tables_dir), n)
+
+
+def on_channel_mix(t: Tables) -> DataFrame:
+    return sales.channel_mix(_totals(t))
+
+
 def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.channel_mix(_totals(_t(spark, tables_dir)))
+    return on_channel_mix(_t(spark, tables_dir))
 
 
-def category_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def on_category_margin(t: Tables) -> DataFrame:
     return sales.category_margin(_lines(t), t.products, t.categories)
 
 
+def category_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return on_category_margin(_t(spark, tables_dir))
+
+
+def on_order_status_mix(t: Tables) -> DataFrame:
+    return sales.order_status_mix(current_orders(t.sales_orders))
+
+
 def order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.order_status_mix(current_orders(_t(spark, tables_dir).sales_orders))
+    return on_order_status_mix(_t(spark, tables_dir))
 
 
-def avg_ticket_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def on_avg_ticket_by_segment(t: Tables) -> DataFrame:
     return sales.avg_ticket_by_segment(_totals(t), t.customers)
 
 
+def avg_ticket_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return on_avg_ticket_by_segment(_t(spark, tables_dir))
+
+
 # --- dashboard: growth and expansion -----------------------------------------
 
-def regional_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def on_regional_sales(t: Tables) -> DataFrame:
     return sales.regional_sales(_totals(t), t.stores)
 
 
+def regional_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return on_regional_sales(_t(spark, tables_dir))
+
+
+def on_customer_growth(t: Tables) -> DataFrame:
+    return cust.customer_growth(t.customers)
+
+
 def customer_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cust.customer_growth(_t(spark, tables_dir).customers)
+    return on_customer_growth(_t(spark, tables_dir))
 
 
-def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def on_store_performance(t: Tables) -> DataFrame:
     return sales.store_performance(_totals(t), t.stores)
 
 
+def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return on_store_performance(_t(spark, tables_dir))
+
+
+def on_sales_yoy(t: Tables) -> DataFrame:
+    return sales.sales_yoy(_totals(t))
+
+
 def sales_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.sales_yoy(_totals(_t(spark, tables_dir)))
+    return on_sales_yoy(_t(spark, tables_dir))
 
 
-def category_yoy_growth(spark: SparkSession, tables_dir: str, base_year: int = 2024,
+def on_category_yoy_growth(t: Tables, base_year: int = 2024,
                         target_year: int = 2025) -> DataFrame:
-    t = _t(spark, tables_dir)
     return sales.category_yoy_growth(_lines(t), t.products, t.categories, base_year, target_year)
 
 
-def repurchase_gap_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def category_yoy_growth(spark: SparkSession, tables_dir: str, base_year: int = 2024,
+                        target_year: int = 2025) -> DataFrame:
+    return on_category_yoy_growth(_t(spark, tables_dir), base_year, target_year)
+
+
+def on_repurchase_gap_by_segment(t: Tables) -> DataFrame:
     return cust.repurchase_gap_by_segment(_completed(t), t.customers)
 
 
-def high_margin_low_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repurchase_gap_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return on_repurchase_gap_by_segment(_t(spark, tables_dir))
+
+
+def on_high_margin_low_volume(t: Tables) -> DataFrame:
     """Counts every distinct line of the product, whatever its order's status or existence."""
-    t = _t(spark, tables_dir)
     sold = prod.product_sales(measures.distinct_lines(t.order_lines))
     return prod.high_margin_low_volume(t.products, t.categories, sold)
 
 
-def high_margin_low_volume_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def high_margin_low_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts every distinct line of the product, whatever its order's status or existence."""
+    return on_high_margin_low_volume(_t(spark, tables_dir))
+
+
+def on_high_margin_low_volume_completed(t: Tables) -> DataFrame:
     """Counts only lines of completed current orders."""
-    t = _t(spark, tables_dir)
     return prod.high_margin_low_volume(t.products, t.categories, prod.product_sales(_lines(t)))
 
 
-def campaign_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def high_margin_low_volume_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts only lines of completed current orders."""
+    return on_high_margin_low_volume_completed(_t(spark, tables_dir))
+
+
+def on_campaign_effectiveness(t: Tables) -> DataFrame:
     return camp.campaign_effectiveness(t.campaigns, t.campaign_contacts)
 
 
+def campaign_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return on_campaign_effectiveness(_t(spark, tables_dir))
+
+
 # --- customers ----------------------------------------------------------------
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,3 +378,111 @@ def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inventory_value_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return inv.inventory_value_by_store(t.inventory, t.products, t.stores)
+
+
+# The sixteen indicators of the sales dashboard, as functions of the extracts.
+DASHBOARD = {
+    "monthly_revenue": on_monthly_revenue,
+    "top_stores": on_top_stores,
+    "channel_mix": on_channel_mix,
+    "category_margin": on_category_margin,
+    "order_status_mix": on_order_status_mix,
+    "avg_ticket_by_segment": on_avg_ticket_by_segment,
+    "regional_sales": on_regional_sales,
+    "customer_growth": on_customer_growth,
+    "store_performance": on_store_performance,
+    "sales_yoy": on_sales_yoy,
+    "category_yoy_growth": on_category_yoy_growth,
+    "repurchase_gap_by_segment": on_repurchase_gap_by_segment,
+    "high_margin_low_volume": on_high_margin_low_volume,
+    "high_margin_low_volume_completed": on_high_margin_low_volume_completed,
+    "campaign_effectiveness": on_campaign_effectiveness,
+    "order_totals": on_order_totals,
+}
+
+
+# --- data quality -----------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_not_null(_t(spark, tables_dir).as_dict())
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_t(spark, tables_dir).as_dict())
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, tables_dir).as_dict())
+
+
+def check_allowed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_allowed_values(_t(spark, tables_dir).as_dict())
+
+
+def check_numeric_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_numeric_ranges(_t(spark, tables_dir).as_dict())
+
+
+def check_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_date_order(_t(spark, tables_dir).as_dict())
+
+
+def check_type_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_type_limits(_t(spark, tables_dir).as_dict())
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the report as a table in the shared folder and returns it read back."""
+    report = quality.data_quality_report(_t(spark, tables_dir).as_dict())
+    return writers.reload_table_at(report, work_dir(spark, "data_quality_report"))
+
+
+def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_rows_report(_t(spark, tables_dir).as_dict())
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes accepted and rejected lines under a fresh folder of the shared folder."""
+    t = _t(spark, tables_dir)
+    return load.quarantine_lines(t.order_lines, t.sales_orders.select("order_id"), t.products.select("product_id"),
+                                 work_dir(spark, "quarantine_invalid_rows"))
+
+
+# --- loading and writing ---------------------------------------------------------------------
+
+def load_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.load_typed_table(_t(spark, tables_dir).order_lines, "order_lines")
+
+
+def initial_model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the model into ``<shared>/retail_kpis/model``; a rerun replaces it."""
+    folder = os.path.join(shared_dir(spark), "retail_kpis", "model")
+    return load.load_model(_t(spark, tables_dir).as_dict(), folder)
+
+
+def reload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces ``<shared>/retail_kpis/tables/order_lines`` with the distinct lines and reads it back."""
+    t = _t(spark, tables_dir)
+    path = os.path.join(shared_dir(spark), "retail_kpis", "tables", "order_lines")
+    return load.reload_table(t.order_lines.dropDuplicates(), path)
+
+
+def write_partitioned_facts(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    """Writes the line facts partitioned by order year and month, then reads back ``year``."""
+    t = _t(spark, tables_dir)
+    path = os.path.join(shared_dir(spark), "retail_kpis", "tables", "line_facts")
+    load.write_partitioned_facts(measures.distinct_lines(t.order_lines), current_orders(t.sales_orders), path)
+    return load.read_facts_year(spark, path, year)
+
+
+def publish_indicators(spark: SparkSession, tables_dir: str, names: list[str] | None = None,
+                       refresh: bool = False) -> DataFrame:
+    """Publishes the dashboard indicators to ``<shared>/retail_kpis/dashboard``."""
+    folder = os.path.join(shared_dir(spark), "retail_kpis", "dashboard")
+    return publish.publish_indicators(_t(spark, tables_dir), folder, DASHBOARD, names, refresh)
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds current orders and overwrites every dashboard table in ``<shared>/retail_kpis/dashboard``."""
+    folder = os.path.join(shared_dir(spark), "retail_kpis", "dashboard")
+    return publish.refresh_dashboard(_t(spark, tables_dir), folder, DASHBOARD)

@@ -25,10 +25,10 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 class Tables:
     """Lazy access to the twelve extracts of one folder: ``Tables(spark, d).order_lines``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_") or table not in RAW_SCHEMAS:
