@@ -68,3 +68,36 @@ def merge_order_updates(spark: SparkSession, path: str, batch: DataFrame, replac
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
     """The current-orders table: the eight order columns and ``versions``."""
     return read_back(spark, path).select(*CURRENT_COLUMNS)
+
+
+def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
+                replaced: DataFrame | None = None) -> None:
+    """Replace the rows of the keys in ``replaced`` (default: ``rows``) with ``rows`` in a result table.
+
+    Keys in ``replaced`` that are absent from ``rows`` are deleted. Result
+    tables are aggregates bounded by the calendar and the store list, so the
+    table is rewritten whole; the merged rows are checkpointed first so the
+    write never reads the files it replaces.
+    """
+    replaced = rows if replaced is None else replaced
+    if not table_exists(spark, path):
+        rows.write.mode("overwrite").parquet(path)
+        return
+    shared_dir(spark)
+    stored = read_back(spark, path)
+    kept = stored.join(replaced.select(*keys).distinct(), keys, "left_anti")
+    merged = kept.unionByName(rows.select(*stored.columns)).checkpoint()
+    merged.write.mode("overwrite").parquet(path)
+
+
+def append_distinct_lines(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Add lines not yet stored to the lines table (bucketed by order), keeping one row per line_id."""
+    incoming = batch.dropDuplicates(["line_id"]).withColumn("bucket", bucket_of("order_id"))
+    if not table_exists(spark, path):
+        incoming.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return
+    shared_dir(spark)
+    touched = incoming.select("bucket").distinct()
+    stored = read_back(spark, path).join(touched, "bucket", "left_semi")
+    merged = stored.unionByName(incoming.select(*stored.columns)).dropDuplicates(["line_id"]).checkpoint()
+    _overwrite_buckets(merged, path)
