@@ -16,9 +16,11 @@ from retail_kpis.operators import measures
 from retail_kpis.operators.measures import ORDER_TOTALS_COLUMNS
 from retail_kpis.operators.versions import completed, current_orders
 from retail_kpis.operators.versions import orders_as_of as _as_of
+from retail_kpis.plans import approx
 from retail_kpis.plans import campaigns as camp
 from retail_kpis.plans import customers as cust
 from retail_kpis.plans import inventory as inv
+from retail_kpis.plans import models
 from retail_kpis.plans import orders as feed
 from retail_kpis.plans import payments as pay
 from retail_kpis.plans import products as prod
@@ -486,3 +488,47 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds current orders and overwrites every dashboard table in ``<shared>/retail_kpis/dashboard``."""
     folder = os.path.join(shared_dir(spark), "retail_kpis", "dashboard")
     return publish.refresh_dashboard(_t(spark, tables_dir), folder, DASHBOARD)
+
+
+# --- approximate indicators ---------------------------------------------------------------
+
+def approx_monthly_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_buyers(_completed(_t(spark, tables_dir)))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_totals(_t(spark, tables_dir)))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products(_lines(_t(spark, tables_dir)))
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.frequent_itemsets(_lines(_t(spark, tables_dir)))
+
+
+# --- model-based indicators ------------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return models.customer_kmeans_segments(cust.customer_rfm(_completed(t), _totals(t)))
+
+
+def campaign_response_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    contacts = camp.distinct_contacts(t.campaign_contacts)
+    features = models.campaign_features(contacts, t.campaigns, t.customers, _totals(t))
+    return models.campaign_response_model(features)
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return models.monthly_revenue_forecast(_totals(t), t.stores)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uses checkpoints in the shared folder."""
+    t = _t(spark, tables_dir)
+    shared_dir(spark)
+    return models.product_recommendations(_lines(t), t.products)
