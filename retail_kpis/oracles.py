@@ -1 +1,49 @@
-ORACLES: dict[str, str] = {}
+"""Reference SQL per query, for checking the Spark plans against an independent engine (DuckDB).
+
+Each statement reads the raw extracts registered as views under their table
+names and returns exactly the query's columns. Queries whose result is not
+fixed (estimates, models) have none.
+"""
+
+from __future__ import annotations
+
+from retail_kpis.plans import campaigns, customers, sales
+
+ORACLES: dict[str, str] = {
+    "monthly_revenue": sales.MONTHLY_REVENUE_SQL,
+    "top_stores": sales.TOP_STORES_SQL,
+    "channel_mix": sales.CHANNEL_MIX_SQL,
+    "category_margin": sales.CATEGORY_MARGIN_SQL,
+    "order_status_mix": sales.ORDER_STATUS_MIX_SQL,
+    "avg_ticket_by_segment": sales.AVG_TICKET_BY_SEGMENT_SQL,
+    "regional_sales": sales.REGIONAL_SALES_SQL,
+    "store_performance": sales.STORE_PERFORMANCE_SQL,
+    "sales_yoy": sales.SALES_YOY_SQL,
+    "category_yoy_growth": sales.CATEGORY_YOY_GROWTH_SQL,
+    "store_yoy_growth": sales.STORE_YOY_GROWTH_SQL,
+    "basket_size_by_channel": sales.BASKET_SIZE_BY_CHANNEL_SQL,
+    "daily_revenue_running": sales.DAILY_REVENUE_RUNNING_SQL,
+    "rolling_7day_store_revenue": sales.ROLLING_7DAY_STORE_REVENUE_SQL,
+    "weekday_sales": sales.WEEKDAY_SALES_SQL,
+    "discount_cost": sales.DISCOUNT_COST_SQL,
+    "sales_cube": sales.SALES_CUBE_SQL,
+    "employee_sales": sales.EMPLOYEE_SALES_SQL,
+    "customer_growth": customers.CUSTOMER_GROWTH_SQL,
+    "repurchase_gap_by_segment": customers.REPURCHASE_GAP_BY_SEGMENT_SQL,
+    "customer_rfm": customers.CUSTOMER_RFM_SQL,
+    "customer_value": customers.CUSTOMER_VALUE_SQL,
+    "cohort_retention": customers.COHORT_RETENTION_SQL,
+    "lapsed_customers": customers.LAPSED_CUSTOMERS_SQL,
+    "days_to_first_order": customers.DAYS_TO_FIRST_ORDER_SQL,
+    "purchase_gaps": customers.PURCHASE_GAPS_SQL,
+    "cross_channel_customers": customers.CROSS_CHANNEL_CUSTOMERS_SQL,
+    "new_vs_returning_revenue": customers.NEW_VS_RETURNING_REVENUE_SQL,
+    "campaign_effectiveness": campaigns.CAMPAIGN_EFFECTIVENESS_SQL,
+    "campaign_attributed_revenue": campaigns.CAMPAIGN_ATTRIBUTED_REVENUE_SQL,
+    "campaign_response_by_segment": campaigns.CAMPAIGN_RESPONSE_BY_SEGMENT_SQL,
+    "campaign_overlap": campaigns.CAMPAIGN_OVERLAP_SQL,
+}
+
+# Queries whose row order is part of their result.
+ORDERED = {"top_stores", "category_yoy_growth", "repurchase_gap_by_segment", "high_margin_low_volume",
+           "high_margin_low_volume_completed", "campaign_effectiveness"}

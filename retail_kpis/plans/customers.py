@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retail_kpis.functions.dates import month_start
 from retail_kpis.functions.money import MONEY, mean, money_sum, pct, round_money
+from retail_kpis.functions.sqltext import COMPLETED, CUSTOMERS, ORDER_TOTALS, money_sql, ratio_sql, with_
 from retail_kpis.functions.text import normalised_text
 from retail_kpis.plans.sales import distinct_customers
 
@@ -210,3 +211,97 @@ def duplicate_customer_candidates(customers: DataFrame) -> DataFrame:
     return (a.join(b, ["name_key", "city_key"])
             .filter(F.col("customer_id_a") < F.col("customer_id_b"))
             .select("customer_id_a", "customer_id_b", "name_key", "city_key"))
+
+
+# --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
+
+_BUYERS = "buyers AS (SELECT * FROM completed_orders WHERE customer_id IS NOT NULL)"
+
+CUSTOMER_GROWTH_SQL = with_(CUSTOMERS) + """
+SELECT month, new_customers::BIGINT AS new_customers,
+       (sum(new_customers) OVER (ORDER BY month))::BIGINT AS cumulative_customers
+FROM (SELECT date_trunc('month', registered_on)::DATE AS month, count(*) AS new_customers
+      FROM customer_rows GROUP BY 1) ORDER BY month"""
+
+REPURCHASE_GAP_BY_SEGMENT_SQL = with_(COMPLETED, CUSTOMERS, _BUYERS) + f""",
+numbered AS (SELECT customer_id, order_date,
+                    row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS n FROM buyers),
+gaps AS (SELECT customer_id, datediff('day', max(order_date) FILTER (WHERE n = 1),
+                                      max(order_date) FILTER (WHERE n = 2)) AS gap
+         FROM numbered WHERE n <= 2 GROUP BY customer_id HAVING count(*) = 2)
+SELECT segment, count(*)::BIGINT AS repeat_customers, {ratio_sql('sum(gap)', 'count(*)', factor=1, scale=1)} AS avg_days,
+       min(gap)::INT AS min_days, max(gap)::INT AS max_days
+FROM gaps JOIN customer_rows USING (customer_id) GROUP BY segment ORDER BY avg_days, segment NULLS LAST"""
+
+CUSTOMER_RFM_SQL = with_(ORDER_TOTALS, _BUYERS) + f""",
+per AS (SELECT customer_id, max(order_date) AS last_order_date, count(*) AS frequency FROM buyers GROUP BY 1),
+rev AS (SELECT customer_id, sum(net_revenue) AS monetary FROM order_totals GROUP BY 1)
+SELECT customer_id, last_order_date, datediff('day', last_order_date, DATE '2026-05-14')::INT AS recency_days,
+       frequency::BIGINT AS frequency, {money_sql('coalesce(monetary, 0)')} AS monetary,
+       {ratio_sql('coalesce(monetary, 0)', 'frequency', factor=1)} AS avg_order_value
+FROM per LEFT JOIN rev USING (customer_id)"""
+
+CUSTOMER_VALUE_SQL = with_(ORDER_TOTALS, CUSTOMERS) + f""",
+rev AS (SELECT customer_id, min(order_date) AS first_order_date, count(*) AS orders, sum(net_revenue) AS net_revenue
+        FROM order_totals WHERE customer_id IS NOT NULL GROUP BY 1),
+refunds AS (SELECT o.customer_id, sum(r.refund_amount) AS refunds
+            FROM (SELECT DISTINCT * FROM product_returns) r JOIN current_orders o USING (order_id)
+            WHERE o.customer_id IS NOT NULL GROUP BY 1)
+SELECT customer_id, segment, first_order_date, coalesce(orders, 0)::BIGINT AS orders,
+       {money_sql('coalesce(net_revenue, 0)')} AS net_revenue, {money_sql('coalesce(refunds, 0)')} AS refunds,
+       {money_sql('coalesce(net_revenue, 0) - coalesce(refunds, 0)')} AS net_value
+FROM customer_rows LEFT JOIN rev USING (customer_id) LEFT JOIN refunds USING (customer_id)"""
+
+COHORT_RETENTION_SQL = with_(COMPLETED, _BUYERS) + f""",
+active AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month FROM buyers),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+offsets AS (SELECT cohort_month, datediff('month', cohort_month, month)::INT AS month_offset,
+                   count(*) AS active_customers FROM active JOIN cohorts USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_month, month_offset, cohort_size::BIGINT AS cohort_size, active_customers::BIGINT AS active_customers,
+       {ratio_sql('active_customers', 'cohort_size')} AS retention_pct
+FROM offsets JOIN sizes USING (cohort_month)"""
+
+LAPSED_CUSTOMERS_SQL = with_(COMPLETED, CUSTOMERS, _BUYERS) + """,
+per AS (SELECT customer_id, count(*) AS orders, max(order_date) AS last_order_date FROM buyers GROUP BY 1)
+SELECT customer_id, segment, orders::BIGINT AS orders, last_order_date,
+       datediff('day', last_order_date, DATE '2026-05-14')::INT AS days_since
+FROM per JOIN customer_rows USING (customer_id)
+WHERE orders >= 2 AND datediff('day', last_order_date, DATE '2026-05-14') > 180"""
+
+DAYS_TO_FIRST_ORDER_SQL = with_(COMPLETED, CUSTOMERS, _BUYERS) + f""",
+per AS (SELECT c.segment, datediff('day', c.registered_on, min(b.order_date)) AS days
+        FROM buyers b JOIN customer_rows c USING (customer_id) GROUP BY c.customer_id, c.segment, c.registered_on)
+SELECT segment, count(*)::BIGINT AS customers, {ratio_sql('sum(days)', 'count(*)', factor=1, scale=1)} AS avg_days,
+       min(days)::INT AS min_days, max(days)::INT AS max_days,
+       (count(*) FILTER (WHERE days < 0))::BIGINT AS negative_customers
+FROM per GROUP BY segment"""
+
+PURCHASE_GAPS_SQL = with_(COMPLETED, _BUYERS) + f""",
+seq AS (SELECT customer_id, order_date,
+               datediff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id),
+                        order_date) AS gap FROM buyers)
+SELECT customer_id, count(*)::BIGINT AS orders,
+       {ratio_sql("datediff('day', min(order_date), max(order_date))", 'count(*) - 1', factor=1)} AS avg_gap_days,
+       max(gap)::INT AS max_gap_days, min(gap)::INT AS min_gap_days
+FROM seq GROUP BY customer_id HAVING count(*) >= 2"""
+
+CROSS_CHANNEL_CUSTOMERS_SQL = with_(COMPLETED, CUSTOMERS, _BUYERS) + f""",
+per AS (SELECT customer_id, bool_or(channel = 'store') AS s, bool_or(channel = 'online') AS o
+        FROM buyers GROUP BY 1),
+joined AS (SELECT segment, coalesce(s, false) AS s, coalesce(o, false) AS o FROM per JOIN customer_rows USING (customer_id))
+SELECT segment, count(*)::BIGINT AS buyers, (count(*) FILTER (WHERE s AND NOT o))::BIGINT AS store_only,
+       (count(*) FILTER (WHERE o AND NOT s))::BIGINT AS online_only,
+       (count(*) FILTER (WHERE s AND o))::BIGINT AS both_channels,
+       {ratio_sql('count(*) FILTER (WHERE s AND o)', 'count(*)')} AS both_pct
+FROM joined GROUP BY segment"""
+
+NEW_VS_RETURNING_REVENUE_SQL = with_(ORDER_TOTALS) + f""",
+t AS (SELECT *, date_trunc('month', order_date)::DATE AS month,
+             min(date_trunc('month', order_date)::DATE) OVER (PARTITION BY customer_id) AS first_month
+      FROM order_totals WHERE customer_id IS NOT NULL)
+SELECT month, count(DISTINCT customer_id) FILTER (WHERE month = first_month)::BIGINT AS new_customers,
+       count(DISTINCT customer_id) FILTER (WHERE month <> first_month)::BIGINT AS returning_customers,
+       {money_sql('coalesce(sum(net_revenue) FILTER (WHERE month = first_month), 0)')} AS new_revenue,
+       {money_sql('coalesce(sum(net_revenue) FILTER (WHERE month <> first_month), 0)')} AS returning_revenue
+FROM t GROUP BY month ORDER BY month"""

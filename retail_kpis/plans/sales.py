@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from retail_kpis.functions.dates import in_years, month_start
 from retail_kpis.functions.money import MONEY, mean, money_sum, pct, round_money
+from retail_kpis.functions.sqltext import (CUSTOMERS, ORDER_TOTALS, PRODUCT_CATEGORIES, REVENUE_LINES, money_sql,
+                                           ratio_sql, with_)
 
 
 def _totals_by(order_totals: DataFrame, *keys) -> DataFrame:
@@ -264,3 +266,137 @@ def employee_sales(order_totals: DataFrame, employees: DataFrame) -> DataFrame:
     return out.select("employee_id", "store_id", "active", "orders", round_money("net_revenue").alias("net_revenue"),
                       mean("net_revenue", "orders").alias("avg_ticket"),
                       pct("net_revenue", store_total).alias("store_share_pct"))
+
+
+# --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
+
+MONTHLY_REVENUE_SQL = with_(ORDER_TOTALS) + f"""
+SELECT date_trunc('month', order_date)::DATE AS month, count(*)::BIGINT AS orders,
+       {money_sql('sum(net_revenue)')} AS net_revenue
+FROM order_totals GROUP BY 1 ORDER BY 1"""
+
+TOP_STORES_SQL = with_(ORDER_TOTALS) + f"""
+SELECT store_id, s.name AS store, count(*)::BIGINT AS orders, {money_sql('sum(net_revenue)')} AS net_revenue
+FROM order_totals JOIN stores s USING (store_id)
+GROUP BY store_id, s.name ORDER BY sum(net_revenue) DESC, store_id LIMIT 10"""
+
+CHANNEL_MIX_SQL = with_(ORDER_TOTALS) + f"""
+SELECT channel, count(*)::BIGINT AS orders, {money_sql('sum(net_revenue)')} AS net_revenue,
+       {ratio_sql('sum(net_revenue)', '(SELECT sum(net_revenue) FROM order_totals)')} AS share_pct
+FROM order_totals GROUP BY channel"""
+
+CATEGORY_MARGIN_SQL = with_(REVENUE_LINES, PRODUCT_CATEGORIES) + f"""
+SELECT category, {money_sql('sum(net_revenue)')} AS net_revenue,
+       {money_sql('coalesce(sum(quantity * cost_price), 0)')} AS cost,
+       {money_sql('sum(net_revenue) - coalesce(sum(quantity * cost_price), 0)')} AS gross_margin,
+       {ratio_sql('sum(net_revenue) - coalesce(sum(quantity * cost_price), 0)', 'sum(net_revenue)')} AS margin_pct
+FROM revenue_lines JOIN product_categories USING (product_id) GROUP BY category"""
+
+ORDER_STATUS_MIX_SQL = with_(ORDER_TOTALS) + f"""
+SELECT status, count(*)::BIGINT AS orders, {ratio_sql('count(*)', '(SELECT count(*) FROM current_orders)')} AS share_pct
+FROM current_orders GROUP BY status"""
+
+AVG_TICKET_BY_SEGMENT_SQL = with_(ORDER_TOTALS, CUSTOMERS) + f"""
+SELECT segment, count(*)::BIGINT AS orders, {money_sql('sum(net_revenue)')} AS net_revenue,
+       {ratio_sql('sum(net_revenue)', 'count(*)', factor=1)} AS avg_ticket
+FROM order_totals JOIN customer_rows USING (customer_id) GROUP BY segment"""
+
+REGIONAL_SALES_SQL = with_(ORDER_TOTALS) + f""",
+per_region AS (
+  SELECT s.region, count(DISTINCT o.customer_id) AS buyers, count(o.order_id) AS orders,
+         coalesce(sum(o.net_revenue), 0) AS net_revenue
+  FROM order_totals o JOIN stores s USING (store_id) GROUP BY s.region),
+store_counts AS (SELECT region, count(*) AS stores FROM stores GROUP BY region)
+SELECT region, stores::BIGINT AS stores, coalesce(buyers, 0)::BIGINT AS buyers, coalesce(orders, 0)::BIGINT AS orders,
+       {money_sql('coalesce(net_revenue, 0)')} AS net_revenue,
+       {ratio_sql('coalesce(net_revenue, 0)', 'stores', factor=1)} AS revenue_per_store,
+       {ratio_sql('coalesce(net_revenue, 0)', '(SELECT sum(net_revenue) FROM per_region)')} AS share_pct
+FROM store_counts LEFT JOIN per_region USING (region)"""
+
+STORE_PERFORMANCE_SQL = with_(ORDER_TOTALS) + f""",
+per_store AS (SELECT store_id, count(*) AS orders, sum(net_revenue) AS net_revenue FROM order_totals GROUP BY store_id),
+joined AS (SELECT s.store_id, s.name AS store, s.region, coalesce(p.orders, 0) AS orders,
+                  coalesce(p.net_revenue, 0) AS net_revenue FROM stores s LEFT JOIN per_store p USING (store_id))
+SELECT store_id, store, region, orders::BIGINT AS orders, {money_sql('net_revenue')} AS net_revenue,
+       {ratio_sql('net_revenue', 'orders', factor=1)} AS avg_ticket,
+       (rank() OVER (PARTITION BY region ORDER BY net_revenue DESC))::INT AS region_rank
+FROM joined"""
+
+SALES_YOY_SQL = with_(ORDER_TOTALS) + f""",
+months AS (SELECT date_trunc('month', order_date)::DATE AS month, sum(net_revenue) AS rev FROM order_totals GROUP BY 1)
+SELECT m.month, {money_sql('m.rev')} AS net_revenue, {money_sql('p.rev')} AS prior_year_revenue,
+       {ratio_sql('m.rev - p.rev', 'p.rev')} AS growth_pct
+FROM months m LEFT JOIN months p ON p.month = (m.month - INTERVAL 12 MONTH)::DATE ORDER BY m.month"""
+
+CATEGORY_YOY_GROWTH_SQL = with_(REVENUE_LINES, PRODUCT_CATEGORIES) + f""",
+per_cat AS (
+  SELECT category, sum(net_revenue) FILTER (WHERE year(order_date) = 2024) AS base,
+         sum(net_revenue) FILTER (WHERE year(order_date) = 2025) AS target
+  FROM revenue_lines JOIN product_categories USING (product_id)
+  WHERE year(order_date) IN (2024, 2025) GROUP BY category)
+SELECT category, {money_sql('coalesce(base, 0)')} AS revenue_base, {money_sql('coalesce(target, 0)')} AS revenue_target,
+       {money_sql('coalesce(target, 0) - coalesce(base, 0)')} AS change_abs,
+       {ratio_sql('target - base', 'base')} AS growth_pct
+FROM per_cat ORDER BY growth_pct DESC NULLS LAST, category"""
+
+STORE_YOY_GROWTH_SQL = with_(ORDER_TOTALS) + f""",
+per_store AS (
+  SELECT store_id, sum(net_revenue) FILTER (WHERE year(order_date) = 2024) AS base,
+         sum(net_revenue) FILTER (WHERE year(order_date) = 2025) AS target
+  FROM order_totals GROUP BY store_id)
+SELECT s.store_id, s.name AS store, {money_sql('coalesce(base, 0)')} AS revenue_base,
+       {money_sql('coalesce(target, 0)')} AS revenue_target,
+       {money_sql('coalesce(target, 0) - coalesce(base, 0)')} AS change_abs,
+       {ratio_sql('coalesce(target, 0) - coalesce(base, 0)', 'coalesce(base, 0)')} AS growth_pct
+FROM stores s LEFT JOIN per_store USING (store_id)"""
+
+BASKET_SIZE_BY_CHANNEL_SQL = with_(ORDER_TOTALS) + f"""
+SELECT channel, count(*)::BIGINT AS orders, {ratio_sql('sum(lines)', 'count(*)', factor=1)} AS avg_lines,
+       {ratio_sql('sum(units)', 'count(*)', factor=1)} AS avg_units,
+       {ratio_sql('sum(net_revenue)', 'count(*)', factor=1)} AS avg_ticket, max(lines)::BIGINT AS max_lines
+FROM order_totals GROUP BY channel"""
+
+DAILY_REVENUE_RUNNING_SQL = with_(ORDER_TOTALS) + f""",
+days AS (SELECT order_date AS day, count(*) AS orders, sum(net_revenue) AS rev FROM order_totals GROUP BY 1)
+SELECT day, orders::BIGINT AS orders, {money_sql('rev')} AS net_revenue,
+       {money_sql('sum(rev) OVER (PARTITION BY year(day) ORDER BY day)')} AS ytd_revenue
+FROM days"""
+
+ROLLING_7DAY_STORE_REVENUE_SQL = with_(ORDER_TOTALS) + f""",
+days AS (SELECT store_id, order_date AS day, sum(net_revenue) AS rev FROM order_totals GROUP BY 1, 2)
+SELECT a.store_id, a.day, {money_sql('any_value(a.rev)')} AS net_revenue, {money_sql('sum(b.rev)')} AS revenue_7d
+FROM days a JOIN days b ON a.store_id = b.store_id AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.store_id, a.day"""
+
+WEEKDAY_SALES_SQL = with_(ORDER_TOTALS) + f"""
+SELECT isodow(order_date)::INT AS weekday, channel, count(*)::BIGINT AS orders,
+       {money_sql('sum(net_revenue)')} AS net_revenue, {ratio_sql('sum(net_revenue)', 'count(*)', factor=1)} AS avg_ticket
+FROM order_totals GROUP BY 1, 2"""
+
+DISCOUNT_COST_SQL = with_(REVENUE_LINES) + f"""
+SELECT date_trunc('month', order_date)::DATE AS month, channel,
+       {money_sql('coalesce(sum(quantity * unit_price), 0)')} AS gross_revenue,
+       {money_sql('coalesce(sum(net_revenue), 0)')} AS net_revenue,
+       {money_sql('coalesce(sum(quantity * unit_price), 0) - coalesce(sum(net_revenue), 0)')} AS discount_amount,
+       {ratio_sql('coalesce(sum(quantity * unit_price), 0) - coalesce(sum(net_revenue), 0)',
+                  'coalesce(sum(quantity * unit_price), 0)')} AS discount_share_pct,
+       (count(*) FILTER (WHERE discount_pct > 0))::BIGINT AS discounted_lines
+FROM revenue_lines GROUP BY 1, 2"""
+
+SALES_CUBE_SQL = with_(ORDER_TOTALS) + f"""
+SELECT s.region, o.channel, year(o.order_date)::INT AS year,
+       grouping(s.region) = 1 AS all_regions, grouping(o.channel) = 1 AS all_channels,
+       grouping(year(o.order_date)) = 1 AS all_years,
+       count(*)::BIGINT AS orders, {money_sql('sum(o.net_revenue)')} AS net_revenue
+FROM order_totals o JOIN stores s USING (store_id)
+GROUP BY CUBE (s.region, o.channel, year(o.order_date))"""
+
+EMPLOYEE_SALES_SQL = with_(ORDER_TOTALS) + f""",
+per_emp AS (SELECT employee_id, count(*) AS orders, sum(net_revenue) AS rev FROM order_totals
+            WHERE employee_id IS NOT NULL GROUP BY employee_id),
+joined AS (SELECT e.employee_id, e.store_id, e.active, coalesce(p.orders, 0) AS orders, coalesce(p.rev, 0) AS rev
+           FROM employees e LEFT JOIN per_emp p USING (employee_id))
+SELECT employee_id, store_id, active, orders::BIGINT AS orders, {money_sql('rev')} AS net_revenue,
+       {ratio_sql('rev', 'orders', factor=1)} AS avg_ticket,
+       {ratio_sql('rev', 'sum(rev) OVER (PARTITION BY store_id)')} AS store_share_pct
+FROM joined"""
