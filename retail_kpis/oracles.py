@@ -7,7 +7,8 @@ fixed (estimates, models) have none.
 
 from __future__ import annotations
 
-from retail_kpis.plans import campaigns, customers, sales
+from retail_kpis.plans import campaigns, customers, inventory, orders, payments, products, quality, sales
+from retail_kpis.sources import load
 
 ORACLES: dict[str, str] = {
     "monthly_revenue": sales.MONTHLY_REVENUE_SQL,
@@ -42,6 +43,41 @@ ORACLES: dict[str, str] = {
     "campaign_attributed_revenue": campaigns.CAMPAIGN_ATTRIBUTED_REVENUE_SQL,
     "campaign_response_by_segment": campaigns.CAMPAIGN_RESPONSE_BY_SEGMENT_SQL,
     "campaign_overlap": campaigns.CAMPAIGN_OVERLAP_SQL,
+    "high_margin_low_volume": products.HIGH_MARGIN_LOW_VOLUME_SQL,
+    "high_margin_low_volume_completed": products.HIGH_MARGIN_LOW_VOLUME_COMPLETED_SQL,
+    "top_products_per_category": products.TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "product_pareto_abc": products.PRODUCT_PARETO_ABC_SQL,
+    "below_cost_sales": products.BELOW_COST_SALES_SQL,
+    "product_pairs": products.PRODUCT_PAIRS_SQL,
+    "return_rate_by_category": products.RETURN_RATE_BY_CATEGORY_SQL,
+    "return_reasons": products.RETURN_REASONS_SQL,
+    "refund_exceeds_sale": products.REFUND_EXCEEDS_SALE_SQL,
+    "low_stock_alerts": inventory.LOW_STOCK_ALERTS_SQL,
+    "dead_stock": inventory.DEAD_STOCK_SQL,
+    "stock_cover_days": inventory.STOCK_COVER_DAYS_SQL,
+    "inventory_value_by_store": inventory.INVENTORY_VALUE_BY_STORE_SQL,
+    "payment_reconciliation": payments.PAYMENT_RECONCILIATION_SQL,
+    "payment_method_mix": payments.PAYMENT_METHOD_MIX_SQL,
+    "net_revenue_lines": orders.NET_REVENUE_LINES_SQL,
+    "order_totals": orders.ORDER_TOTALS_SQL,
+    "orders_as_of": orders.ORDERS_AS_OF_SQL,
+    "order_status_transitions": orders.ORDER_STATUS_TRANSITIONS_SQL,
+    "order_cycle_hours": orders.ORDER_CYCLE_HOURS_SQL,
+    "late_order_updates": orders.LATE_ORDER_UPDATES_SQL,
+    "revenue_restatement": orders.REVENUE_RESTATEMENT_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "check_primary_keys": quality.CHECK_PRIMARY_KEYS_SQL,
+    "check_foreign_keys": quality.CHECK_FOREIGN_KEYS_SQL,
+    "check_allowed_values": quality.CHECK_ALLOWED_VALUES_SQL,
+    "check_numeric_ranges": quality.CHECK_NUMERIC_RANGES_SQL,
+    "check_date_order": quality.CHECK_DATE_ORDER_SQL,
+    "check_type_limits": quality.CHECK_TYPE_LIMITS_SQL,
+    "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
+    "duplicate_rows_report": quality.DUPLICATE_ROWS_REPORT_SQL,
+    "load_typed_table": load.LOAD_TYPED_TABLE_SQL,
+    "reload_table": load.RELOAD_TABLE_SQL,
+    "write_partitioned_facts": load.WRITE_PARTITIONED_FACTS_SQL,
+    "quarantine_invalid_rows": load.QUARANTINE_INVALID_ROWS_SQL,
 }
 
 # Queries whose row order is part of their result.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retail_kpis.functions.dates import between_dates
 from retail_kpis.functions.money import MONEY, money_sum, ratio, round_money
+from retail_kpis.functions.sqltext import REVENUE_LINES, money_sql, ratio_sql, with_
 
 AS_OF = dt.date(2026, 5, 14)
 
@@ -66,3 +67,38 @@ def inventory_value_by_store(inventory: DataFrame, products: DataFrame, stores:
     return out.select("store_id", "store", F.coalesce("products_stocked", F.lit(0)).cast("long").alias("products_stocked"),
                       F.coalesce("units", F.lit(0)).cast("long").alias("units_on_hand"),
                       round_money(F.coalesce("value", F.lit(0)).cast(MONEY)).alias("stock_value"))
+
+
+# --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
+
+_STOCK = "stock AS (SELECT DISTINCT * FROM inventory)"
+
+LOW_STOCK_ALERTS_SQL = """
+WITH stock AS (SELECT DISTINCT * FROM inventory)
+SELECT s.product_id, s.store_id, p.name AS product, s.stock_on_hand, s.stock_minimum,
+       (s.stock_minimum - s.stock_on_hand)::INT AS shortfall
+FROM stock s LEFT JOIN products p USING (product_id) WHERE s.stock_on_hand <= s.stock_minimum"""
+
+DEAD_STOCK_SQL = with_(REVENUE_LINES, _STOCK) + """,
+sales AS (SELECT product_id, store_id, max(order_date) AS last_sale_date,
+                 bool_or(order_date BETWEEN DATE '2026-02-13' AND DATE '2026-05-14') AS recent
+          FROM revenue_lines GROUP BY 1, 2)
+SELECT product_id, store_id, stock_on_hand, last_restocked_on, last_sale_date
+FROM stock LEFT JOIN sales USING (product_id, store_id)
+WHERE stock_on_hand > 0 AND NOT coalesce(recent, false)"""
+
+STOCK_COVER_DAYS_SQL = with_(REVENUE_LINES, _STOCK) + f""",
+recent AS (SELECT product_id, store_id, sum(quantity) AS units FROM revenue_lines
+           WHERE order_date BETWEEN DATE '2026-04-17' AND DATE '2026-05-14' GROUP BY 1, 2)
+SELECT product_id, store_id, stock_on_hand, coalesce(units, 0)::BIGINT AS units_28d,
+       CASE WHEN coalesce(units, 0) > 0 THEN {ratio_sql('stock_on_hand * 28', 'units', factor=1, scale=1)} END
+         AS cover_days
+FROM stock LEFT JOIN recent USING (product_id, store_id)"""
+
+INVENTORY_VALUE_BY_STORE_SQL = with_(_STOCK) + f""",
+per AS (SELECT store_id, count(*) AS products_stocked, sum(stock_on_hand) AS units,
+               sum(stock_on_hand * p.cost_price) AS value
+        FROM stock LEFT JOIN products p USING (product_id) GROUP BY store_id)
+SELECT s.store_id, s.name AS store, coalesce(products_stocked, 0)::BIGINT AS products_stocked,
+       coalesce(units, 0)::BIGINT AS units_on_hand, {money_sql('coalesce(value, 0)')} AS stock_value
+FROM stores s LEFT JOIN per USING (store_id)"""

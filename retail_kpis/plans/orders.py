@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_kpis.functions.money import ratio, round_money
+from retail_kpis.functions.sqltext import LINES, NET_AMOUNT, ORDER_TOTALS, REVENUE_LINES, money_sql, ratio_sql, with_
 from retail_kpis.operators.versions import ORDER_COLUMNS
 
 CUTOFF = dt.datetime(2025, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
@@ -83,3 +84,67 @@ def revenue_restatement(monthly_then: DataFrame, monthly_now: DataFrame, last_mo
                       round_money(n - t).alias("restated"),
                       F.coalesce("orders_then", F.lit(0)).cast("long").alias("orders_then"),
                       F.coalesce("orders_now", F.lit(0)).cast("long").alias("orders_now")).orderBy("month")
+
+
+# --- reference SQL (DuckDB over the raw extracts) stating what each query returns --------------
+
+_VERSIONS = ("versions AS (SELECT DISTINCT order_id, customer_id, employee_id, store_id, order_date, status, channel, "
+             "updated_at FROM sales_orders)")
+
+NET_REVENUE_LINES_SQL = with_(REVENUE_LINES) + """
+SELECT line_id, order_id, product_id, customer_id, store_id, order_date, channel, quantity, net_revenue
+FROM revenue_lines"""
+
+ORDER_TOTALS_SQL = with_(ORDER_TOTALS) + """
+SELECT order_id, customer_id, store_id, order_date, channel, lines, units, net_revenue FROM order_totals"""
+
+ORDERS_AS_OF_SQL = """
+SELECT order_id, customer_id, employee_id, store_id, order_date, status, channel, updated_at
+FROM sales_orders WHERE updated_at <= TIMESTAMPTZ '2025-12-31 23:59:59.999999+00'
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1"""
+
+CURRENT_ORDERS_WITH_VERSIONS_SQL = with_(_VERSIONS) + """
+SELECT order_id, customer_id, employee_id, store_id, order_date, status, channel, updated_at,
+       (count(*) OVER (PARTITION BY order_id))::BIGINT AS versions
+FROM versions QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1"""
+
+ORDER_STATUS_TRANSITIONS_SQL = with_(_VERSIONS) + """,
+pairs AS (SELECT order_id, lag(status) OVER w AS from_status, status AS to_status, row_number() OVER w AS n
+          FROM versions WINDOW w AS (PARTITION BY order_id ORDER BY updated_at))
+SELECT from_status, to_status, count(*)::BIGINT AS transitions, count(DISTINCT order_id)::BIGINT AS orders
+FROM pairs WHERE n > 1 GROUP BY 1, 2"""
+
+ORDER_CYCLE_HOURS_SQL = with_(_VERSIONS) + f""",
+pending AS (SELECT order_id, min(updated_at) AS p FROM versions WHERE status = 'pending' GROUP BY 1),
+done AS (SELECT v.order_id, min(v.updated_at) AS c, any_value(pending.p) AS p
+         FROM versions v JOIN pending USING (order_id) WHERE v.status = 'completed' AND v.updated_at > pending.p
+         GROUP BY 1),
+chan AS (SELECT order_id, channel FROM versions
+         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
+cyc AS (SELECT channel, epoch_us(c) - epoch_us(p) AS us FROM done JOIN chan USING (order_id))
+SELECT channel, count(*)::BIGINT AS orders, {ratio_sql('sum(us)', 'count(*) * 3600000000', factor=1)} AS avg_hours,
+       {ratio_sql('max(us)', '3600000000', factor=1)} AS max_hours,
+       (count(*) FILTER (WHERE us > 720 * 3600000000))::BIGINT AS late_orders
+FROM cyc GROUP BY channel"""
+
+LATE_ORDER_UPDATES_SQL = with_(_VERSIONS) + f""",
+lags AS (SELECT date_trunc('month', order_date)::DATE AS order_month,
+                datediff('day', order_date, CAST(timezone('UTC', updated_at) AS DATE)) AS lag FROM versions)
+SELECT order_month, count(*)::BIGINT AS versions, (count(*) FILTER (WHERE lag > 30))::BIGINT AS late_versions,
+       max(lag)::INT AS max_lag_days, {ratio_sql('count(*) FILTER (WHERE lag > 30)', 'count(*)')} AS late_pct
+FROM lags GROUP BY 1"""
+
+REVENUE_RESTATEMENT_SQL = with_(LINES) + f""",
+as_of AS (SELECT * FROM sales_orders WHERE updated_at <= TIMESTAMPTZ '2025-12-31 23:59:59.999999+00'
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
+now AS (SELECT * FROM sales_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
+then_m AS (SELECT date_trunc('month', o.order_date)::DATE AS month, count(DISTINCT o.order_id) AS orders,
+                  coalesce(sum({NET_AMOUNT}), 0) AS rev
+           FROM lines l JOIN as_of o USING (order_id) WHERE o.status = 'completed' GROUP BY 1),
+now_m AS (SELECT date_trunc('month', o.order_date)::DATE AS month, count(DISTINCT o.order_id) AS orders,
+                 coalesce(sum({NET_AMOUNT}), 0) AS rev
+          FROM lines l JOIN now o USING (order_id) WHERE o.status = 'completed' GROUP BY 1)
+SELECT month, {money_sql('coalesce(t.rev, 0)')} AS revenue_then, {money_sql('coalesce(n.rev, 0)')} AS revenue_now,
+       {money_sql('coalesce(n.rev, 0) - coalesce(t.rev, 0)')} AS restated,
+       coalesce(t.orders, 0)::BIGINT AS orders_then, coalesce(n.orders, 0)::BIGINT AS orders_now
+FROM then_m t FULL JOIN now_m n USING (month) WHERE month <= DATE '2025-12-01' ORDER BY month"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_kpis.functions.money import money_sum, net_amount, pct, round_money
+from retail_kpis.functions.sqltext import CURRENT_ORDERS, LINES, NET_AMOUNT, money_sql, ratio_sql, with_
 from retail_kpis.operators.measures import distinct_lines
 
 
@@ -39,3 +40,27 @@ def payment_method_mix(payments: DataFrame) -> DataFrame:
     month_total = F.sum("amount").over(Window.partitionBy("month"))
     return per.select("month", "method", F.col("payments").cast("long"), round_money("amount").alias("amount"),
                       pct("amount", month_total).alias("share_pct"))
+
+
+# --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
+
+PAYMENT_RECONCILIATION_SQL = with_(CURRENT_ORDERS, LINES) + f""",
+due AS (SELECT order_id, {money_sql(f'coalesce(sum({NET_AMOUNT}), 0)')} AS due FROM lines GROUP BY 1),
+paid AS (SELECT order_id, sum(amount) AS paid FROM (SELECT DISTINCT * FROM payments) GROUP BY 1),
+keys AS (SELECT order_id FROM current_orders WHERE status IN ('completed', 'returned')
+         UNION SELECT order_id FROM paid)
+SELECT k.order_id, o.status, coalesce(d.due, 0)::DECIMAL(38,2) AS due,
+       {money_sql('coalesce(p.paid, 0)')} AS paid,
+       CAST({money_sql('coalesce(p.paid, 0)')} - coalesce(d.due, 0) AS DECIMAL(38,2)) AS difference,
+       CASE WHEN p.paid IS NULL THEN 'unpaid'
+            WHEN coalesce(p.paid, 0) = coalesce(d.due, 0) THEN 'matched'
+            WHEN coalesce(p.paid, 0) > coalesce(d.due, 0) THEN 'overpaid' ELSE 'underpaid' END AS state
+FROM keys k LEFT JOIN current_orders o USING (order_id) LEFT JOIN due d USING (order_id)
+LEFT JOIN paid p USING (order_id)"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH per AS (SELECT date_trunc('month', paid_on)::DATE AS month, method, count(*) AS payments, sum(amount) AS amount
+             FROM (SELECT DISTINCT * FROM payments) GROUP BY 1, 2)
+SELECT month, method, payments::BIGINT AS payments, {money_sql('amount')} AS amount,
+       {ratio_sql('amount', 'sum(amount) OVER (PARTITION BY month)')} AS share_pct
+FROM per"""

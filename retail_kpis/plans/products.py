@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_kpis.functions.money import MONEY, money_sum, net_amount, pct, ratio, round_money
+from retail_kpis.functions.sqltext import (CURRENT_ORDERS, LINES, NET_AMOUNT, PRODUCT_CATEGORIES, REVENUE_LINES,
+                                           money_sql, ratio_sql, with_)
 from retail_kpis.operators.measures import distinct_lines
 from retail_kpis.operators.ordering import running_total
 from retail_kpis.plans.sales import product_categories
@@ -168,3 +170,95 @@ def refund_exceeds_sale(product_returns: DataFrame, order_lines: DataFrame) -> D
     return (joined.withColumn("issue", issue).filter(F.col("issue").isNotNull())
             .select("return_id", "order_id", "product_id", F.col("refund_amount").cast("decimal(38,2)"),
                     "line_value", "issue"))
+
+
+# --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
+
+def _hidden_gems_sql(sales_cte: str) -> str:
+    return with_(PRODUCT_CATEGORIES, REVENUE_LINES) + f""",
+sold AS ({sales_cte}),
+catalogue AS (
+  SELECT product_id, product, category, {ratio_sql('sale_price - cost_price', 'sale_price')} AS margin_pct,
+         coalesce(units, 0)::BIGINT AS units_sold, CAST(coalesce(revenue, 0) AS DECIMAL(38,6)) AS revenue
+  FROM product_categories LEFT JOIN sold USING (product_id)),
+medians AS (SELECT quantile_cont(CAST(margin_pct * 100 AS BIGINT), 0.5) AS mm,
+                   quantile_cont(units_sold, 0.5) AS mu FROM catalogue)
+SELECT product_id, product, category, margin_pct, units_sold, {money_sql('revenue')} AS revenue,
+       CAST(round(CAST(mm AS DECIMAL(38,1)) / 100, 2) AS DECIMAL(38,2)) AS median_margin_pct,
+       CAST(round(CAST(mu AS DECIMAL(38,6)), 1) AS DECIMAL(38,1)) AS median_units
+FROM catalogue, medians
+WHERE CAST(margin_pct * 100 AS BIGINT) >= mm AND units_sold <= mu
+ORDER BY margin_pct DESC, units_sold, product_id"""
+
+
+HIGH_MARGIN_LOW_VOLUME_SQL = _hidden_gems_sql(
+    f"SELECT product_id, sum(quantity) AS units, sum({NET_AMOUNT}) AS revenue FROM lines GROUP BY 1")
+
+HIGH_MARGIN_LOW_VOLUME_COMPLETED_SQL = _hidden_gems_sql(
+    "SELECT product_id, sum(quantity) AS units, sum(net_revenue) AS revenue FROM revenue_lines GROUP BY 1")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_(REVENUE_LINES, PRODUCT_CATEGORIES) + f""",
+per AS (SELECT product_id, sum(quantity) AS units, coalesce(sum(net_revenue), 0) AS rev
+        FROM revenue_lines GROUP BY 1),
+ranked AS (SELECT category, product_id, product, units, rev,
+                  row_number() OVER (PARTITION BY category ORDER BY rev DESC, product_id) AS rank
+           FROM per JOIN product_categories USING (product_id))
+SELECT category, rank::INT AS rank, product_id, product, units::BIGINT AS units, {money_sql('rev')} AS net_revenue
+FROM ranked WHERE rank <= 5"""
+
+PRODUCT_PARETO_ABC_SQL = with_(REVENUE_LINES) + f""",
+per AS (SELECT product_id, sum(net_revenue) AS rev FROM revenue_lines GROUP BY 1 HAVING sum(net_revenue) > 0),
+run AS (SELECT product_id, rev, sum(rev) OVER (ORDER BY rev DESC, product_id) AS cum,
+               sum(rev) OVER () AS total FROM per)
+SELECT product_id, {money_sql('rev')} AS net_revenue, {ratio_sql('cum', 'total')} AS cumulative_pct,
+       CASE WHEN (cum - rev) * 100 < 80 * total THEN 'A' WHEN (cum - rev) * 100 < 95 * total THEN 'B' ELSE 'C' END
+         AS abc_class
+FROM run"""
+
+BELOW_COST_SALES_SQL = with_(REVENUE_LINES, PRODUCT_CATEGORIES) + f"""
+SELECT category, count(*)::BIGINT AS lines_below_cost, sum(quantity)::BIGINT AS units,
+       {money_sql('sum(quantity * cost_price - net_revenue)')} AS lost_margin
+FROM revenue_lines JOIN product_categories USING (product_id)
+WHERE net_revenue < quantity * cost_price GROUP BY category"""
+
+PRODUCT_PAIRS_SQL = with_(REVENUE_LINES) + f""",
+baskets AS (SELECT DISTINCT order_id, product_id FROM revenue_lines),
+n AS (SELECT count(DISTINCT order_id) AS n FROM baskets),
+items AS (SELECT product_id, count(*) AS c FROM baskets GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+          GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT product_a, product_b, together::BIGINT AS orders_together, {ratio_sql('together', 'n.n')} AS support_pct,
+       {ratio_sql('together', 'ia.c')} AS confidence_a_pct, {ratio_sql('together', 'ib.c')} AS confidence_b_pct,
+       together::DOUBLE * n.n::DOUBLE / (ia.c::DOUBLE * ib.c::DOUBLE) AS lift
+FROM pairs, n, items ia, items ib WHERE ia.product_id = product_a AND ib.product_id = product_b"""
+
+RETURN_RATE_BY_CATEGORY_SQL = with_(CURRENT_ORDERS, LINES, PRODUCT_CATEGORIES) + f""",
+sold_orders AS (SELECT order_id FROM current_orders WHERE status IN ('completed', 'returned')),
+sold AS (SELECT product_id, count(*) AS lines_sold FROM lines WHERE order_id IN (SELECT order_id FROM sold_orders)
+         GROUP BY 1),
+ret AS (SELECT product_id, count(*) AS returns, sum(refund_amount) AS refunds
+        FROM (SELECT DISTINCT * FROM product_returns) WHERE order_id IN (SELECT order_id FROM sold_orders) GROUP BY 1),
+per AS (SELECT coalesce(s.product_id, r.product_id) AS product_id, coalesce(lines_sold, 0) AS lines_sold,
+               coalesce(returns, 0) AS returns, refunds FROM sold s FULL JOIN ret r USING (product_id))
+SELECT category, sum(lines_sold)::BIGINT AS lines_sold, sum(returns)::BIGINT AS returns,
+       {ratio_sql('sum(returns)', 'sum(lines_sold)')} AS return_rate_pct,
+       {money_sql('coalesce(sum(refunds), 0)')} AS refund_total
+FROM per JOIN product_categories USING (product_id) GROUP BY category"""
+
+RETURN_REASONS_SQL = f"""
+WITH r AS (SELECT date_trunc('month', returned_on)::DATE AS month, reason, count(*) AS returns,
+                  sum(refund_amount) AS refunds FROM (SELECT DISTINCT * FROM product_returns) GROUP BY 1, 2)
+SELECT month, reason, returns::BIGINT AS returns, {money_sql('refunds')} AS refund_total,
+       {ratio_sql('returns', 'sum(returns) OVER (PARTITION BY month)')} AS share_pct
+FROM r"""
+
+REFUND_EXCEEDS_SALE_SQL = with_(LINES) + f""",
+value AS (SELECT order_id, product_id, {money_sql(f'coalesce(sum({NET_AMOUNT}), 0)')} AS line_value
+          FROM lines GROUP BY 1, 2),
+j AS (SELECT r.return_id, r.order_id, r.product_id, r.refund_amount, v.line_value,
+             CASE WHEN v.line_value IS NULL THEN 'no_line' WHEN r.refund_amount > v.line_value THEN 'over_refund' END
+               AS issue
+      FROM (SELECT DISTINCT * FROM product_returns) r LEFT JOIN value v USING (order_id, product_id))
+SELECT return_id, order_id, product_id, CAST(refund_amount AS DECIMAL(38,2)) AS refund_amount, line_value, issue
+FROM j WHERE issue IS NOT NULL"""

@@ -189,3 +189,109 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(t).alias("table_name"), F.col("stored_rows").cast("long"), F.col("distinct_rows").cast("long"),
             (F.col("stored_rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows")))
     return _union(parts)
+
+
+# --- reference SQL (DuckDB over the raw extracts) stating what each check returns --------------
+# Written out rule by rule, independently of the rule generation above.
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, (count(*) FILTER (WHERE {c} IS NULL))::BIGINT AS violations "
+    f"FROM {t}"
+    for t, cols in [
+        ("stores", "store_id name city region opened_on"),
+        ("categories", "category_id name department"),
+        ("employees", "employee_id name role store_id salary hired_on active"),
+        ("campaigns", "campaign_id name campaign_type starts_on ends_on budget channel"),
+        ("customers", "customer_id name segment city registered_on"),
+        ("products", "product_id name category_id supplier_id cost_price sale_price"),
+        ("sales_orders", "order_id customer_id employee_id store_id order_date status channel updated_at"),
+        ("order_lines", "line_id order_id product_id quantity unit_price discount_pct"),
+        ("payments", "payment_id order_id method amount paid_on"),
+        ("inventory", "product_id store_id stock_on_hand stock_minimum"),
+        ("product_returns", "return_id order_id product_id returned_on reason refund_amount"),
+        ("campaign_contacts", "campaign_id customer_id responded"),
+    ] for c in cols.split())
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_columns, count(*)::BIGINT AS duplicate_keys, "
+    f"coalesce(sum(n), 0)::BIGINT AS duplicate_rows FROM (SELECT count(*) AS n FROM {t} "
+    f"WHERE {' AND '.join(c + ' IS NOT NULL' for c in k.split(','))} GROUP BY {k} HAVING count(*) > 1)"
+    for t, k in [("stores", "store_id"), ("categories", "category_id"), ("employees", "employee_id"),
+                 ("campaigns", "campaign_id"), ("customers", "customer_id"), ("products", "product_id"),
+                 ("sales_orders", "order_id,updated_at"), ("order_lines", "line_id"), ("payments", "payment_id"),
+                 ("inventory", "product_id,store_id"), ("product_returns", "return_id"),
+                 ("campaign_contacts", "campaign_id,customer_id")])
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{ct}' AS child_table, '{cc}' AS child_column, '{pt}' AS parent_table, "
+    f"(count(*) FILTER (WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)))"
+    f"::BIGINT AS orphan_rows FROM {ct}"
+    for ct, cc, pt, pc in [
+        ("employees", "store_id", "stores", "store_id"), ("sales_orders", "store_id", "stores", "store_id"),
+        ("inventory", "store_id", "stores", "store_id"), ("sales_orders", "customer_id", "customers", "customer_id"),
+        ("campaign_contacts", "customer_id", "customers", "customer_id"),
+        ("sales_orders", "employee_id", "employees", "employee_id"),
+        ("products", "category_id", "categories", "category_id"),
+        ("order_lines", "product_id", "products", "product_id"), ("inventory", "product_id", "products", "product_id"),
+        ("product_returns", "product_id", "products", "product_id"),
+        ("order_lines", "order_id", "sales_orders", "order_id"), ("payments", "order_id", "sales_orders", "order_id"),
+        ("product_returns", "order_id", "sales_orders", "order_id"),
+        ("campaign_contacts", "campaign_id", "campaigns", "campaign_id")])
+
+CHECK_ALLOWED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"(count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values})))::BIGINT AS violations FROM {t}"
+    for t, c, values in [
+        ("customers", "segment", "'vip', 'regular', 'new'"),
+        ("sales_orders", "status", "'pending', 'completed', 'cancelled', 'returned'"),
+        ("sales_orders", "channel", "'store', 'online'"),
+        ("payments", "method", "'cash', 'card', 'transfer'"),
+        ("product_returns", "reason", "'defective', 'wrong_item', 'not_as_expected', 'damaged_in_transit', 'other'"),
+        ("campaigns", "campaign_type", "'email', 'social', 'sms', 'direct_discount'"),
+        ("campaigns", "channel", "'store', 'online', 'both'")])
+
+CHECK_NUMERIC_RANGES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{rule}' AS rule, (count(*) FILTER (WHERE NOT ({rule})))::BIGINT AS violations "
+    f"FROM {t}"
+    for t, rule in [("employees", "salary > 0"), ("products", "cost_price > 0"), ("products", "sale_price > 0"),
+                    ("order_lines", "quantity > 0"), ("order_lines", "unit_price > 0"),
+                    ("order_lines", "discount_pct between 0 and 100"), ("payments", "amount > 0"),
+                    ("inventory", "stock_on_hand >= 0"), ("inventory", "stock_minimum >= 0"),
+                    ("product_returns", "refund_amount > 0"), ("campaigns", "budget > 0")])
+
+CHECK_DATE_ORDER_SQL = """
+SELECT 'campaigns' AS table_name, 'ends_on >= starts_on' AS rule,
+       (count(*) FILTER (WHERE ends_on < starts_on))::BIGINT AS violations FROM campaigns"""
+
+CHECK_TYPE_LIMITS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'varchar({n})' AS type_limit, "
+     f"(count(*) FILTER (WHERE length({c}) > {n}))::BIGINT AS violations FROM {t}"
+     for t, c, n in [("stores", "name", 100), ("stores", "city", 100), ("stores", "region", 50),
+                     ("customers", "name", 150), ("customers", "segment", 20), ("customers", "city", 100),
+                     ("employees", "name", 150), ("employees", "role", 100), ("categories", "name", 100),
+                     ("categories", "department", 100), ("products", "name", 150), ("sales_orders", "status", 20),
+                     ("sales_orders", "channel", 20), ("payments", "method", 20), ("product_returns", "reason", 50),
+                     ("campaigns", "name", 150), ("campaigns", "campaign_type", 50), ("campaigns", "channel", 20)]]
+    + [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'decimal({p},{s})' AS type_limit, "
+       f"(count(*) FILTER (WHERE abs({c}) >= {10 ** (p - s)}))::BIGINT AS violations FROM {t}"
+       for t, c, p, s in [("employees", "salary", 10, 2), ("products", "cost_price", 10, 2),
+                          ("products", "sale_price", 10, 2), ("order_lines", "unit_price", 10, 2),
+                          ("payments", "amount", 10, 2), ("product_returns", "refund_amount", 10, 2),
+                          ("order_lines", "discount_pct", 5, 2), ("campaigns", "budget", 12, 2)]])
+
+DATA_QUALITY_REPORT_SQL = f"""
+SELECT 'check_not_null' AS check_name, table_name, column_name AS rule, violations FROM ({CHECK_NOT_NULL_SQL})
+UNION ALL SELECT 'check_primary_keys', table_name, key_columns, duplicate_rows FROM ({CHECK_PRIMARY_KEYS_SQL})
+UNION ALL SELECT 'check_foreign_keys', child_table, child_column || ' → ' || parent_table, orphan_rows
+  FROM ({CHECK_FOREIGN_KEYS_SQL})
+UNION ALL SELECT 'check_allowed_values', table_name, column_name, violations FROM ({CHECK_ALLOWED_VALUES_SQL})
+UNION ALL SELECT 'check_numeric_ranges', table_name, rule, violations FROM ({CHECK_NUMERIC_RANGES_SQL})
+UNION ALL SELECT 'check_date_order', table_name, rule, violations FROM ({CHECK_DATE_ORDER_SQL})
+UNION ALL SELECT 'check_type_limits', table_name, column_name, violations FROM ({CHECK_TYPE_LIMITS_SQL})"""
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS stored_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS distinct_rows, "
+    f"((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS repeated_rows"
+    for t in ["stores", "categories", "employees", "campaigns", "customers", "products", "sales_orders",
+              "order_lines", "payments", "inventory", "product_returns", "campaign_contacts"])

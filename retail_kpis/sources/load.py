@@ -216,3 +216,44 @@ def load_model(tables: dict[str, DataFrame], folder: str) -> DataFrame:
         out = out.unionByName(c)
     return out.select("table_name", *[F.col(c).cast("long") for c in
                                       ["input_rows", "loaded_rows", "accepted_rows", "rejected_rows"]])
+
+
+# --- reference SQL (DuckDB over the raw extracts) stating what each job returns ----------------
+
+LOAD_TYPED_TABLE_SQL = """
+SELECT line_id, order_id, product_id, quantity,
+       CASE WHEN abs(unit_price) < 100000000 THEN CAST(unit_price AS DECIMAL(10,2)) END AS unit_price,
+       CAST(discount_pct AS DECIMAL(5,2)) AS discount_pct,
+       (CASE WHEN abs(unit_price) >= 100000000 THEN 1 ELSE 0 END)::INT AS cast_failures
+FROM order_lines"""
+
+RELOAD_TABLE_SQL = "SELECT DISTINCT line_id, order_id, product_id, quantity, unit_price, discount_pct FROM order_lines"
+
+WRITE_PARTITIONED_FACTS_SQL = """
+WITH current_orders AS (SELECT * FROM sales_orders
+                        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1)
+SELECT DISTINCT l.line_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.discount_pct, o.order_date,
+       o.store_id, o.status
+FROM order_lines l JOIN current_orders o USING (order_id) WHERE year(o.order_date) = 2025"""
+
+QUARANTINE_INVALID_ROWS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+flags AS (
+  SELECT line_id, list_sort(list_filter([
+      CASE WHEN line_id IS NULL THEN 'line_id_null' END,
+      CASE WHEN order_id IS NULL THEN 'order_id_null' END,
+      CASE WHEN product_id IS NULL THEN 'product_id_null' END,
+      CASE WHEN quantity IS NULL THEN 'quantity_null' END,
+      CASE WHEN unit_price IS NULL THEN 'unit_price_null' END,
+      CASE WHEN discount_pct IS NULL THEN 'discount_pct_null' END,
+      CASE WHEN quantity <= 0 THEN 'quantity_positive' END,
+      CASE WHEN unit_price <= 0 THEN 'unit_price_positive' END,
+      CASE WHEN abs(unit_price) >= 100000000 THEN 'unit_price_digits' END,
+      CASE WHEN discount_pct < 0 OR discount_pct > 100 THEN 'discount_range' END,
+      CASE WHEN order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM sales_orders WHERE order_id IS NOT NULL)
+           THEN 'order_exists' END,
+      CASE WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products
+                                                               WHERE product_id IS NOT NULL)
+           THEN 'product_exists' END], lambda x: x IS NOT NULL)) AS broken_rules
+  FROM l)
+SELECT line_id, len(broken_rules) = 0 AS accepted, broken_rules FROM flags"""
