@@ -1,16 +1,17 @@
 """Current state of orders from the order change feed.
 
 The feed holds one row per version of an order; the current state is the row
-with the latest ``updated_at``. Picking it is a ``max`` over a struct led by
-``updated_at``: the aggregate combines partially on the map side, so even an
-order with a huge history is reduced before the shuffle.
+with the latest ``updated_at``. Picking it is ``row_number() = 1`` per order:
+Spark plans the filter as a window group limit that already keeps only each
+order's latest row inside every map task, before the shuffle, so an order with
+a long history costs one row per task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER_COLUMNS = ["order_id", "customer_id", "employee_id", "store_id", "order_date", "status", "channel",
@@ -23,15 +24,14 @@ def latest_version(feed: DataFrame, key: str = "order_id", version: str = "updat
 
     Rows sharing key and version are copies, so the pick is deterministic.
     """
-    others = [c for c in feed.columns if c not in (key, version)]
-    aggs = [F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_v")]
     if count_versions:
-        aggs.append(F.count_distinct(F.col(version)).alias("versions"))
-    out = feed.groupBy(key).agg(*aggs)
-    cols = [F.col(key)] + [F.col(f"_v.{c}").alias(c) for c in feed.columns if c != key]
-    if count_versions:
-        cols.append(F.col("versions"))
-    return out.select(*cols).select(*feed.columns, *(["versions"] if count_versions else []))
+        others = [c for c in feed.columns if c not in (key, version)]
+        out = feed.groupBy(key).agg(F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_v"),
+                                    F.count_distinct(F.col(version)).alias("versions"))
+        return out.select(key, *[F.col(f"_v.{c}").alias(c) for c in feed.columns if c != key], "versions") \
+            .select(*feed.columns, "versions")
+    newest = F.row_number().over(Window.partitionBy(key).orderBy(F.col(version).desc()))
+    return feed.withColumn("_rn", newest).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def current_orders(sales_orders: DataFrame) -> DataFrame:

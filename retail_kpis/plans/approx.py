@@ -12,8 +12,7 @@ def approx_monthly_buyers(completed_orders: DataFrame, rsd: float = 0.01) -> Dat
     """Estimated distinct buying customers per month (HyperLogLog++, relative standard deviation ``rsd``)."""
     return (completed_orders.filter(F.col("customer_id").isNotNull())
             .groupBy(month_start("order_date").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_approx"))
-            .orderBy("month"))
+            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_approx")))
 
 
 def approx_order_value_quantiles(order_totals: DataFrame, accuracy: int = 10_000) -> DataFrame:

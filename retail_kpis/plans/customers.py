@@ -35,7 +35,7 @@ def customer_growth(customers: DataFrame) -> DataFrame:
     running = F.sum("new_customers").over(
         Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_month.select("month", F.col("new_customers").cast("long"),
-                            running.cast("long").alias("cumulative_customers")).orderBy("month")
+                            running.cast("long").alias("cumulative_customers"))
 
 
 def first_two_orders(completed_orders: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def new_vs_returning_revenue(order_totals: DataFrame) -> DataFrame:
         money_sum(F.when(~F.col("is_new"), F.col("net_revenue"))).alias("returning_revenue"))
     return agg.select("month", F.col("new_customers").cast("long"), F.col("returning_customers").cast("long"),
                       round_money("new_revenue").alias("new_revenue"),
-                      round_money("returning_revenue").alias("returning_revenue")).orderBy("month")
+                      round_money("returning_revenue").alias("returning_revenue"))
 
 
 def duplicate_customer_candidates(customers: DataFrame) -> DataFrame:

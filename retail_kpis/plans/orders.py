@@ -83,7 +83,7 @@ def revenue_restatement(monthly_then: DataFrame, monthly_now: DataFrame, last_mo
     return out.select("month", round_money(t).alias("revenue_then"), round_money(n).alias("revenue_now"),
                       round_money(n - t).alias("restated"),
                       F.coalesce("orders_then", F.lit(0)).cast("long").alias("orders_then"),
-                      F.coalesce("orders_now", F.lit(0)).cast("long").alias("orders_now")).orderBy("month")
+                      F.coalesce("orders_now", F.lit(0)).cast("long").alias("orders_now"))
 
 
 # --- reference SQL (DuckDB over the raw extracts) stating what each query returns --------------

@@ -31,8 +31,7 @@ def _share_of_total(df: DataFrame, value: str) -> DataFrame:
 def monthly_revenue(order_totals: DataFrame) -> DataFrame:
     """Completed orders and net revenue per calendar month; empty months are absent."""
     return (_totals_by(order_totals, month_start("order_date").alias("month"))
-            .select("month", F.col("orders").cast("long"), round_money("net_revenue").alias("net_revenue"))
-            .orderBy("month"))
+            .select("month", F.col("orders").cast("long"), round_money("net_revenue").alias("net_revenue")))
 
 
 def top_stores(order_totals: DataFrame, stores: DataFrame, n: int = 10) -> DataFrame:
@@ -143,7 +142,7 @@ def sales_yoy(order_totals: DataFrame) -> DataFrame:
     out = months.join(prior, "month", "left")
     return out.select("month", round_money("net_revenue").alias("net_revenue"),
                       round_money("prior").alias("prior_year_revenue"),
-                      pct(F.col("net_revenue") - F.col("prior"), "prior").alias("growth_pct")).orderBy("month")
+                      pct(F.col("net_revenue") - F.col("prior"), "prior").alias("growth_pct"))
 
 
 def _year_pivot(df: DataFrame, keys: list[str], base_year: int, target_year: int) -> DataFrame:

@@ -28,7 +28,7 @@ def test_revenue_lines_sum_to_the_hand_total(spark, golden):
 
 
 def test_monthly_revenue(spark, golden):
-    assert rows(jobs.monthly_revenue(spark, golden)) == [
+    assert sorted(rows(jobs.monthly_revenue(spark, golden))) == [
         (d("2024-01-01"), 2, D("265.00")), (d("2024-02-01"), 1, D("70.00")), (d("2024-03-01"), 1, D("50.00")),
         (d("2025-02-01"), 1, D("285.00")), (d("2025-05-01"), 1, D("30.00")), (d("2025-07-01"), 1, D("15.00")),
         (d("2026-01-01"), 1, D("0.00"))]
@@ -69,7 +69,7 @@ def test_regional_sales(spark, golden):
 
 
 def test_customer_growth(spark, golden):
-    assert rows(jobs.customer_growth(spark, golden)) == [
+    assert sorted(rows(jobs.customer_growth(spark, golden))) == [
         (d("2023-11-01"), 2, 2), (d("2024-01-01"), 2, 4), (d("2025-03-01"), 1, 5)]
 
 
@@ -81,7 +81,7 @@ def test_store_performance(spark, golden):
 
 
 def test_sales_yoy(spark, golden):
-    got = rows(jobs.sales_yoy(spark, golden))
+    got = sorted(rows(jobs.sales_yoy(spark, golden)))
     assert len(got) == 7
     assert [r for r in got if r[2] is not None] == [(d("2025-02-01"), D("285.00"), D("70.00"), D("307.14"))]
 
