@@ -32,8 +32,8 @@ def _store_product_sales(revenue_lines: DataFrame) -> DataFrame:
 
 
 def dead_stock(inventory: DataFrame, revenue_lines: DataFrame, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:
-    """Stocked pairs with no completed sale at that store in the ``days`` before ``as_of`` (inclusive)."""
-    first = as_of - dt.timedelta(days=days)
+    """Stocked pairs with no completed sale at that store in the ``days`` days ending on ``as_of`` (inclusive)."""
+    first = as_of - dt.timedelta(days=days - 1)
     sales = _store_product_sales(revenue_lines).agg(
         F.max("order_date").alias("last_sale_date"),
         F.max(between_dates("order_date", first, as_of).cast("int")).alias("recent"))
@@ -81,7 +81,7 @@ FROM stock s LEFT JOIN products p USING (product_id) WHERE s.stock_on_hand <= s.
 
 DEAD_STOCK_SQL = with_(REVENUE_LINES, _STOCK) + """,
 sales AS (SELECT product_id, store_id, max(order_date) AS last_sale_date,
-                 bool_or(order_date BETWEEN DATE '2026-02-13' AND DATE '2026-05-14') AS recent
+                 bool_or(order_date BETWEEN DATE '2026-02-14' AND DATE '2026-05-14') AS recent
           FROM revenue_lines GROUP BY 1, 2)
 SELECT product_id, store_id, stock_on_hand, last_restocked_on, last_sale_date
 FROM stock LEFT JOIN sales USING (product_id, store_id)
