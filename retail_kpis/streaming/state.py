@@ -1,10 +1,13 @@
-"""Tables kept current by merging batches: current orders, distinct lines and store-month revenue.
-
-Parquet has no row-level MERGE, so each table is partitioned by a bucket of
-its key, and a merge rewrites only the buckets a batch touches (dynamic
-partition overwrite). Every merge is a commutative, idempotent fold — the
-latest version wins and version sets are unions — so batches may arrive in
-any split and order, and a batch replayed after a restart changes nothing.
+"""Tables kept current by merging batches: current orders, distinct lines and result tables.
+
+Parquet has no row-level MERGE, so the current-orders table is partitioned by
+order month and a merge rewrites only the months a batch touches (dynamic
+partition overwrite): feed batches arrive in write order and mostly concern
+recent orders, so a batch rewrites a few months, not the table. Every merge
+is a commutative, idempotent fold — the latest version wins and version sets
+are unions — so batches may arrive in any split and order, and a batch
+replayed after a restart changes nothing. The line table only ever grows:
+lines not yet stored are appended, so a replay appends nothing.
 """
 
 from __future__ import annotations
@@ -18,15 +21,16 @@ from retail_kpis.sources.writers import read_back, table_exists
 
 BUCKETS = 64
 CURRENT_COLUMNS = ORDER_COLUMNS + ["versions"]
+PARTITION = "order_month"
 
 
 def bucket_of(key: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def _order_month():
+    """Partition value of an order row: yyyymm of its order date (0 when the date is missing)."""
+    return F.coalesce(F.year("order_date") * 100 + F.month("order_date"), F.lit(0)).cast("int")
 
 
 def _fold_versions(rows: DataFrame) -> DataFrame:
@@ -43,26 +47,31 @@ def merge_order_updates(spark: SparkSession, path: str, batch: DataFrame, replac
     """Upsert a batch of order versions into the current-orders table at ``path``.
 
     Per order the table keeps the version with the greatest ``updated_at`` and
-    the sorted set of distinct version times seen (``versions`` is its size).
-    An order's history is a handful of status changes, so the set stays
-    small. Only buckets holding orders of the batch are rewritten; the merged
-    rows are checkpointed first so the write never reads the files it replaces.
-    ``replace`` starts the table afresh from this batch.
+    the sorted set of distinct version times seen (``versions`` is its size);
+    an order's history is a handful of status changes, so the set stays small.
+    The months rewritten are those of the batch rows and those where the
+    batch's orders are stored now (a version may move an order to another
+    month); the merged rows are checkpointed first so the write never reads
+    the files it replaces. ``replace`` starts the table afresh from this batch.
     """
     incoming = (batch.select(*ORDER_COLUMNS)
                 .withColumn("seen_versions", F.array(F.col("updated_at")))
-                .withColumn("bucket", bucket_of("order_id")))
+                .withColumn(PARTITION, _order_month()))
     if replace or not table_exists(spark, path):
-        merged = _fold_versions(incoming).withColumn("bucket", bucket_of("order_id"))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        merged = _fold_versions(incoming).withColumn(PARTITION, _order_month())
+        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return
     shared_dir(spark)  # checkpoints go to the shared folder
-    touched = incoming.select("bucket").distinct()
-    stored = read_back(spark, path).join(touched, "bucket", "left_semi").select(
-        *ORDER_COLUMNS, "seen_versions", "bucket")
-    merged = _fold_versions(stored.unionByName(incoming.select(*ORDER_COLUMNS, "seen_versions", "bucket")))
-    merged = merged.withColumn("bucket", bucket_of("order_id")).checkpoint()
-    _overwrite_buckets(merged, path)
+    stored = read_back(spark, path)
+    ids = incoming.select("order_id").distinct()
+    months = (incoming.select(PARTITION)
+              .unionByName(stored.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION))
+              .distinct())
+    touched = stored.join(months, PARTITION, "left_semi").select(*ORDER_COLUMNS, "seen_versions", PARTITION)
+    merged = _fold_versions(touched.unionByName(incoming.select(*ORDER_COLUMNS, "seen_versions", PARTITION)))
+    merged = merged.withColumn(PARTITION, _order_month()).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
 
 
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -91,13 +100,17 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]
 
 
 def append_distinct_lines(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Add lines not yet stored to the lines table (bucketed by order), keeping one row per line_id."""
-    incoming = batch.dropDuplicates(["line_id"]).withColumn("bucket", bucket_of("order_id"))
+    """Append the batch's lines whose line_id is not stored yet; the table holds one row per line_id.
+
+    Existing ids are read from the line_id column alone. A batch applied
+    twice appends nothing the second time, and Spark commits an append only
+    when all of its tasks succeeded.
+    """
+    incoming = batch.dropDuplicates(["line_id"])
     if not table_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        incoming.write.mode("overwrite").parquet(path)
         return
     shared_dir(spark)
-    touched = incoming.select("bucket").distinct()
-    stored = read_back(spark, path).join(touched, "bucket", "left_semi")
-    merged = stored.unionByName(incoming.select(*stored.columns)).dropDuplicates(["line_id"]).checkpoint()
-    _overwrite_buckets(merged, path)
+    stored_ids = read_back(spark, path).select("line_id")
+    new = incoming.join(stored_ids, "line_id", "left_anti").select(*incoming.columns).checkpoint()
+    new.write.mode("append").parquet(path)
