@@ -68,12 +68,13 @@ def row_rules(table: str) -> list[Rule]:
             + _type_rules(table))
 
 
-def _count_rules(df: DataFrame, rules: list[Rule], columns: list[str]) -> DataFrame:
+def _count_rules(df: DataFrame, rules: list[Rule], columns: list[str], describe=None) -> DataFrame:
     """One aggregate over the table, then one output row per rule."""
     if not rules:
         return None
+    describe = describe or _describe
     counts = df.agg(*[F.count_if(r.broken).alias(f"r{i}") for i, r in enumerate(rules)])
-    rows = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(columns, _describe(r))],
+    rows = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(columns, describe(r))],
                               F.col(f"r{i}").cast("long").alias("violations"))
                      for i, r in enumerate(rules)])
     return counts.select(F.inline(rows))
@@ -158,20 +159,26 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every declared rule across the twelve tables in one report: check, table, rule and violations."""
+    """Every declared rule across the twelve tables in one report: check, table, rule and violations.
+
+    All row-level rules of a table are counted in a single aggregate, so each
+    table is scanned once for them; key and reference checks add their joins.
+    """
     def tagged(df: DataFrame, check: str, rule: Column, violations: str) -> DataFrame:
         return df.select(F.lit(check).alias("check_name"), "table_name", rule.alias("rule"),
                          F.col(violations).cast("long").alias("violations"))
 
+    order = ["check_not_null", "check_allowed_values", "check_numeric_ranges", "check_date_order",
+             "check_type_limits"]
+    row_level = _union([
+        _count_rules(tables[t], sorted(row_rules(t), key=lambda r: order.index(r.check)),
+                     ["check_name", "table_name", "rule"], lambda r: [r.check, r.table, r.label])
+        for t in model.TABLES])
     fks = check_foreign_keys(tables).withColumnRenamed("child_table", "table_name")
     return _union([
-        tagged(check_not_null(tables), "check_not_null", F.col("column_name"), "violations"),
+        row_level,
         tagged(check_primary_keys(tables), "check_primary_keys", F.col("key_columns"), "duplicate_rows"),
         tagged(fks, "check_foreign_keys", F.concat_ws(" → ", "child_column", "parent_table"), "orphan_rows"),
-        tagged(check_allowed_values(tables), "check_allowed_values", F.col("column_name"), "violations"),
-        tagged(check_numeric_ranges(tables), "check_numeric_ranges", F.col("rule"), "violations"),
-        tagged(check_date_order(tables), "check_date_order", F.col("rule"), "violations"),
-        tagged(check_type_limits(tables), "check_type_limits", F.col("column_name"), "violations"),
     ])
 
 
