@@ -232,6 +232,10 @@ def new_vs_returning_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.new_vs_returning_revenue(_totals(_t(spark, tables_dir)))
 
 
+def customer_lifetime_cohort_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cust.customer_lifetime_cohort_value(_totals(_t(spark, tables_dir)))
+
+
 def duplicate_customer_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.duplicate_customer_candidates(_t(spark, tables_dir).customers)
 
@@ -309,6 +313,11 @@ def return_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prod.return_reasons(_t(spark, tables_dir).product_returns)
 
 
+def refund_rate_by_reason_and_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return prod.refund_rate_by_reason_and_store(current_orders(t.sales_orders), _totals(t), t.product_returns)
+
+
 def refund_exceeds_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return prod.refund_exceeds_sale(t.product_returns, t.order_lines)
@@ -351,6 +360,10 @@ def weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.weekday_sales(_totals(_t(spark, tables_dir)))
 
 
+def store_channel_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.store_channel_share_trend(_totals(_t(spark, tables_dir)))
+
+
 # --- payments and inventory -----------------------------------------------------------
 
 def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ ORACLES: dict[str, str] = {
     "discount_cost": sales.DISCOUNT_COST_SQL,
     "sales_cube": sales.SALES_CUBE_SQL,
     "employee_sales": sales.EMPLOYEE_SALES_SQL,
+    "store_channel_share_trend": sales.STORE_CHANNEL_SHARE_TREND_SQL,
     "customer_growth": customers.CUSTOMER_GROWTH_SQL,
     "repurchase_gap_by_segment": customers.REPURCHASE_GAP_BY_SEGMENT_SQL,
     "customer_rfm": customers.CUSTOMER_RFM_SQL,
@@ -39,6 +40,7 @@ ORACLES: dict[str, str] = {
     "purchase_gaps": customers.PURCHASE_GAPS_SQL,
     "cross_channel_customers": customers.CROSS_CHANNEL_CUSTOMERS_SQL,
     "new_vs_returning_revenue": customers.NEW_VS_RETURNING_REVENUE_SQL,
+    "customer_lifetime_cohort_value": customers.CUSTOMER_LIFETIME_COHORT_VALUE_SQL,
     "campaign_effectiveness": campaigns.CAMPAIGN_EFFECTIVENESS_SQL,
     "campaign_attributed_revenue": campaigns.CAMPAIGN_ATTRIBUTED_REVENUE_SQL,
     "campaign_response_by_segment": campaigns.CAMPAIGN_RESPONSE_BY_SEGMENT_SQL,
@@ -52,6 +54,7 @@ ORACLES: dict[str, str] = {
     "return_rate_by_category": products.RETURN_RATE_BY_CATEGORY_SQL,
     "return_reasons": products.RETURN_REASONS_SQL,
     "refund_exceeds_sale": products.REFUND_EXCEEDS_SALE_SQL,
+    "refund_rate_by_reason_and_store": products.REFUND_RATE_BY_REASON_AND_STORE_SQL,
     "low_stock_alerts": inventory.LOW_STOCK_ALERTS_SQL,
     "dead_stock": inventory.DEAD_STOCK_SQL,
     "stock_cover_days": inventory.STOCK_COVER_DAYS_SQL,

@@ -213,6 +213,33 @@ def duplicate_customer_candidates(customers: DataFrame) -> DataFrame:
             .select("customer_id_a", "customer_id_b", "name_key", "city_key"))
 
 
+def customer_lifetime_cohort_value(order_totals: DataFrame) -> DataFrame:
+    """Cumulative net revenue of each first-purchase cohort by months since the first purchase.
+
+    A customer's cohort is the month of their first completed order. Revenue is
+    first summed per (customer, month), so the walk-in account or any heavy buyer
+    is reduced by partial aggregation before the cohort join; the running sum
+    then runs over one row per (cohort, month offset), a table bounded by the
+    calendar. Offsets in which no customer of the cohort bought are absent.
+    """
+    per = (order_totals.filter(F.col("customer_id").isNotNull())
+           .groupBy("customer_id", month_start("order_date").alias("month"))
+           .agg(money_sum("net_revenue").alias("net_revenue")))
+    cohorts = per.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    offsets = (per.join(cohorts, "customer_id")
+               .groupBy("cohort_month",
+                        F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
+               .agg(F.count(F.lit(1)).alias("active_customers"), money_sum("net_revenue").alias("revenue")))
+    running = F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("month_offset")
+                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY)
+    out = offsets.join(sizes, "cohort_month").withColumn("cumulative", running)
+    return out.select("cohort_month", "month_offset", F.col("cohort_size").cast("long"),
+                      F.col("active_customers").cast("long"), round_money("revenue").alias("revenue"),
+                      round_money("cumulative").alias("cumulative_revenue"),
+                      mean("cumulative", "cohort_size").alias("cumulative_revenue_per_customer"))
+
+
 # --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
 
 _BUYERS = "buyers AS (SELECT * FROM completed_orders WHERE customer_id IS NOT NULL)"
@@ -305,3 +332,18 @@ SELECT month, count(DISTINCT customer_id) FILTER (WHERE month = first_month)::BI
        {money_sql('coalesce(sum(net_revenue) FILTER (WHERE month = first_month), 0)')} AS new_revenue,
        {money_sql('coalesce(sum(net_revenue) FILTER (WHERE month <> first_month), 0)')} AS returning_revenue
 FROM t GROUP BY month ORDER BY month"""
+
+CUSTOMER_LIFETIME_COHORT_VALUE_SQL = with_(ORDER_TOTALS) + f""",
+per AS (SELECT customer_id, date_trunc('month', order_date)::DATE AS month, sum(net_revenue) AS revenue
+        FROM order_totals WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM per GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+offsets AS (SELECT cohort_month, datediff('month', cohort_month, month)::INT AS month_offset,
+                   count(*) AS active_customers, sum(revenue) AS revenue
+            FROM per JOIN cohorts USING (customer_id) GROUP BY 1, 2),
+cum AS (SELECT *, sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month_offset) AS cumulative
+        FROM offsets JOIN sizes USING (cohort_month))
+SELECT cohort_month, month_offset, cohort_size::BIGINT AS cohort_size, active_customers::BIGINT AS active_customers,
+       {money_sql('revenue')} AS revenue, {money_sql('cumulative')} AS cumulative_revenue,
+       {ratio_sql('cumulative', 'cohort_size', factor=1)} AS cumulative_revenue_per_customer
+FROM cum"""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_kpis.functions.money import MONEY, money_sum, net_amount, pct, ratio, round_money
-from retail_kpis.functions.sqltext import (CURRENT_ORDERS, LINES, NET_AMOUNT, PRODUCT_CATEGORIES, REVENUE_LINES,
-                                           money_sql, ratio_sql, with_)
+from retail_kpis.functions.sqltext import (CURRENT_ORDERS, LINES, NET_AMOUNT, ORDER_TOTALS, PRODUCT_CATEGORIES,
+                                           REVENUE_LINES, money_sql, ratio_sql, with_)
 from retail_kpis.operators.measures import distinct_lines
 from retail_kpis.operators.ordering import running_total
 from retail_kpis.plans.sales import product_categories
@@ -172,6 +172,28 @@ def refund_exceeds_sale(product_returns: DataFrame, order_lines: DataFrame) -> D
                     "line_value", "issue"))
 
 
+def refund_rate_by_reason_and_store(current: DataFrame, order_totals: DataFrame,
+                                    product_returns: DataFrame) -> DataFrame:
+    """Returns and refunds per store and stated reason, against the store's completed net revenue.
+
+    A return belongs to the store of its order's current version, whatever the
+    order's status; returns of unknown orders drop. Returns are summed per
+    (order, reason) before they meet the order table, and store revenue is one
+    row per store, so neither join carries more than one row per key of the
+    smaller side. The rate is NULL for a store without completed revenue.
+    """
+    per_order = (product_returns.dropDuplicates(["return_id"]).groupBy("order_id", "reason")
+                 .agg(F.count(F.lit(1)).alias("returns"), money_sum("refund_amount").alias("refunds")))
+    per = (per_order.join(current.select("order_id", "store_id"), "order_id", "inner")
+           .groupBy("store_id", "reason")
+           .agg(F.sum("returns").alias("returns"), money_sum("refunds").alias("refunds")))
+    revenue = order_totals.groupBy("store_id").agg(money_sum("net_revenue").alias("store_revenue"))
+    out = per.join(revenue, "store_id", "left")
+    return out.select("store_id", "reason", F.col("returns").cast("long"), round_money("refunds").alias("refund_total"),
+                      round_money(F.coalesce("store_revenue", F.lit(0))).alias("store_revenue"),
+                      pct("refunds", "store_revenue").alias("refund_rate_pct"))
+
+
 # --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
 
 def _hidden_gems_sql(sales_cte: str) -> str:
@@ -262,3 +284,12 @@ j AS (SELECT r.return_id, r.order_id, r.product_id, r.refund_amount, v.line_valu
       FROM (SELECT DISTINCT * FROM product_returns) r LEFT JOIN value v USING (order_id, product_id))
 SELECT return_id, order_id, product_id, CAST(refund_amount AS DECIMAL(38,2)) AS refund_amount, line_value, issue
 FROM j WHERE issue IS NOT NULL"""
+
+REFUND_RATE_BY_REASON_AND_STORE_SQL = with_(ORDER_TOTALS) + f""",
+per AS (SELECT o.store_id, r.reason, count(*) AS returns, sum(r.refund_amount) AS refunds
+        FROM (SELECT DISTINCT * FROM product_returns) r JOIN current_orders o USING (order_id) GROUP BY 1, 2),
+rev AS (SELECT store_id, sum(net_revenue) AS store_revenue FROM order_totals GROUP BY 1)
+SELECT store_id, reason, returns::BIGINT AS returns, {money_sql('coalesce(refunds, 0)')} AS refund_total,
+       {money_sql('coalesce(store_revenue, 0)')} AS store_revenue,
+       {ratio_sql('coalesce(refunds, 0)', 'store_revenue')} AS refund_rate_pct
+FROM per LEFT JOIN rev USING (store_id)"""

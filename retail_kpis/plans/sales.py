@@ -267,6 +267,30 @@ def employee_sales(order_totals: DataFrame, employees: DataFrame) -> DataFrame:
                       pct("net_revenue", store_total).alias("store_share_pct"))
 
 
+def store_channel_share_trend(order_totals: DataFrame) -> DataFrame:
+    """Each store's monthly online share of completed revenue, with the change from the previous month.
+
+    A sale counts as online when its channel is stored as exactly ``online``.
+    The change is the difference of the two published shares, in percentage
+    points; it is NULL when the store had no completed revenue in the previous
+    calendar month. The previous month comes from joining the (store, month)
+    aggregate to itself shifted by one month, so no window spans a store's history.
+    """
+    online = F.when(F.col("channel") == "online", F.col("net_revenue"))
+    per = order_totals.groupBy("store_id", month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("net_revenue").alias("net_revenue"),
+        money_sum(online).alias("online_revenue"))
+    per = per.withColumn("online_share_pct", pct("online_revenue", "net_revenue"))
+    prior = per.select("store_id", F.add_months("month", 1).alias("month"),
+                       F.col("online_share_pct").alias("prior_online_share_pct"))
+    out = per.join(prior, ["store_id", "month"], "left")
+    return out.select("store_id", "month", F.col("orders").cast("long"), round_money("net_revenue").alias("net_revenue"),
+                      round_money("online_revenue").alias("online_revenue"), "online_share_pct",
+                      "prior_online_share_pct",
+                      (F.col("online_share_pct") - F.col("prior_online_share_pct")).cast("decimal(38,2)")
+                      .alias("share_change_pts"))
+
+
 # --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
 
 MONTHLY_REVENUE_SQL = with_(ORDER_TOTALS) + f"""
@@ -399,3 +423,14 @@ SELECT employee_id, store_id, active, orders::BIGINT AS orders, {money_sql('rev'
        {ratio_sql('rev', 'orders', factor=1)} AS avg_ticket,
        {ratio_sql('rev', 'sum(rev) OVER (PARTITION BY store_id)')} AS store_share_pct
 FROM joined"""
+
+STORE_CHANNEL_SHARE_TREND_SQL = with_(ORDER_TOTALS) + f""",
+per AS (SELECT store_id, date_trunc('month', order_date)::DATE AS month, count(*) AS orders,
+               sum(net_revenue) AS rev, coalesce(sum(net_revenue) FILTER (WHERE channel = 'online'), 0) AS online
+        FROM order_totals GROUP BY 1, 2),
+shares AS (SELECT *, {ratio_sql('online', 'rev')} AS online_share_pct FROM per)
+SELECT s.store_id, s.month, s.orders::BIGINT AS orders, {money_sql('s.rev')} AS net_revenue,
+       {money_sql('s.online')} AS online_revenue, s.online_share_pct,
+       p.online_share_pct AS prior_online_share_pct,
+       CAST(s.online_share_pct - p.online_share_pct AS DECIMAL(38,2)) AS share_change_pts
+FROM shares s LEFT JOIN shares p ON p.store_id = s.store_id AND p.month = s.month - INTERVAL 1 MONTH"""

@@ -132,3 +132,33 @@ def test_unrounded_revenue_agrees_across_indicators(spark, golden):
     b = lines.agg(F.sum("net_revenue")).first()[0]
     c = sales.monthly_unrounded(totals).agg(F.sum("net_revenue")).first()[0]
     assert a == b == c == D("714.995")
+
+
+def test_customer_lifetime_cohort_value(spark, golden):
+    assert sorted(rows(jobs.customer_lifetime_cohort_value(spark, golden))) == [
+        (d("2024-01-01"), 0, 1, 1, D("265.00"), D("265.00"), D("265.00")),
+        (d("2024-01-01"), 13, 1, 1, D("285.00"), D("550.00"), D("550.00")),
+        (d("2024-02-01"), 0, 1, 1, D("70.00"), D("70.00"), D("70.00")),
+        (d("2024-02-01"), 1, 1, 1, D("50.00"), D("120.00"), D("120.00")),
+        (d("2025-05-01"), 0, 1, 1, D("30.00"), D("30.00"), D("30.00")),
+        (d("2025-05-01"), 8, 1, 1, D("0.00"), D("30.00"), D("30.00")),
+        (d("2025-07-01"), 0, 1, 1, D("15.00"), D("15.00"), D("15.00"))]
+
+
+def test_store_channel_share_trend(spark, golden):
+    # Store 1 turns from 16.98 % online in January 2024 to none in February; a month
+    # without completed revenue (store 2, January 2026) has no share at all.
+    assert sorted(rows(jobs.store_channel_share_trend(spark, golden))) == [
+        (1, d("2024-01-01"), 2, D("265.00"), D("45.00"), D("16.98"), N, N),
+        (1, d("2024-02-01"), 1, D("70.00"), D("0.00"), D("0.00"), D("16.98"), D("-16.98")),
+        (1, d("2025-05-01"), 1, D("30.00"), D("0.00"), D("0.00"), N, N),
+        (1, d("2025-07-01"), 1, D("15.00"), D("0.00"), D("0.00"), N, N),
+        (2, d("2024-03-01"), 1, D("50.00"), D("0.00"), D("0.00"), N, N),
+        (2, d("2025-02-01"), 1, D("285.00"), D("285.00"), D("100.00"), N, N),
+        (2, d("2026-01-01"), 1, D("0.00"), D("0.00"), N, N, N)]
+
+
+def test_refund_rate_by_reason_and_store(spark, golden):
+    # The refunded order is not completed, yet its return counts against its store's completed revenue.
+    assert rows(jobs.refund_rate_by_reason_and_store(spark, golden)) == [
+        (1, "defective", 1, D("10.00"), D("380.00"), D("2.63"))]
