@@ -62,33 +62,51 @@ def order_lines_stream_append(spark: SparkSession, source: str, table: str, chec
     return _run(writer, checkpoint, once)
 
 
-def feed_hourly_activity_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+def feed_hourly_activity_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
                                 files_per_batch: int | None = None, once: bool = True,
                                 delay: str = "2 hours"):
     """Versions and distinct orders written per UTC hour and status, from the feed read in write order.
 
     Repeats are dropped within the watermark (a repeat that arrives after its
-    hour closed is late and dropped too, which is right for a copy). Each
-    micro-batch upserts the hours it changed; an hour's state is released once
-    the watermark passes it.
+    hour closed is late and dropped too, which is right for a copy). Streaming
+    state holds one count per (hour, status, order), never a set per hour, so a
+    busy hour spreads over as many state keys as it has orders. Each
+    micro-batch upserts the absolute counts it changed into ``folder/order_hours``
+    (partitioned by UTC day) and recomputes the (hour, status) rows it touched into
+    ``folder/hourly_activity``; both writes carry absolute values, so a
+    micro-batch replayed after a restart changes nothing. An hour's state is
+    released once the watermark passes it.
     """
     feed = (_source(spark, "sales_orders", source, files_per_batch)
             .withWatermark("updated_at", delay)
             .dropDuplicatesWithinWatermark(["order_id", "updated_at"]))
-    hourly = (feed.groupBy(F.window("updated_at", "1 hour").alias("w"), "status")
-              .agg(F.count(F.lit(1)).alias("versions"), F.collect_set("order_id").alias("_orders")))
+    per_order = (feed.groupBy(F.window("updated_at", "1 hour").alias("w"), "status", "order_id")
+                 .agg(F.count(F.lit(1)).alias("versions")))
+    order_hours = os.path.join(folder, "order_hours")
+    hourly = os.path.join(folder, "hourly_activity")
 
     def upsert(batch: DataFrame, _):
-        rows = batch.select(F.col("w.start").alias("hour"), "status", F.col("versions").cast("long"),
-                            F.size("_orders").cast("long").alias("orders"))
-        state.upsert_rows(batch.sparkSession, table, rows, ["hour", "status"])
-
-    writer = hourly.writeStream.outputMode("update").foreachBatch(upsert)
+        s = batch.sparkSession
+        rows = batch.select(F.col("w.start").alias("hour"), "status", "order_id", F.col("versions").cast("long"))
+        # Day number since 1970-01-01 UTC: the same partition whatever the session time zone.
+        rows = rows.withColumn("day", F.floor(F.col("hour").cast("long") / 86400).cast("int")).persist()
+        days = state.touched_partitions(rows, "day")
+        state.upsert_partitioned(s, order_hours, rows, ["hour", "status", "order_id"], "day")
+        stored = read_back(s, order_hours).filter(F.col("day").isin(days))
+        touched = rows.select("hour", "status").distinct()
+        counts = (stored.join(touched, state.key_match(stored, touched, ["hour", "status"]), "left_semi")
+                  .groupBy("hour", "status")
+                  .agg(F.sum("versions").cast("long").alias("versions"),
+                       F.count(F.lit(1)).cast("long").alias("orders")))
+        state.upsert_rows(s, hourly, counts, ["hour", "status"])
+        rows.unpersist()
+
+    writer = per_order.writeStream.outputMode("update").foreachBatch(upsert)
     return _run(writer, checkpoint, once)
 
 
-def read_hourly_activity(spark: SparkSession, table: str) -> DataFrame:
-    return read_back(spark, table).select("hour", "status", "versions", "orders")
+def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return read_back(spark, os.path.join(folder, "hourly_activity")).select("hour", "status", "versions", "orders")
 
 
 # --- store and month revenue kept from both feeds -------------------------------------------

@@ -33,6 +33,25 @@ def _order_month():
     return F.coalesce(F.year("order_date") * 100 + F.month("order_date"), F.lit(0)).cast("int")
 
 
+def touched_partitions(rows: DataFrame, partition: str) -> list:
+    """Distinct values of ``partition`` in ``rows``: the partitions a merge reads and rewrites.
+
+    Partition values are calendar months or days, so the list is bounded by
+    the calendar. Filtering the stored table with it prunes the scan to those
+    partitions when the files are listed, which a join would not.
+    """
+    return [r[0] for r in rows.select(partition).distinct().collect()]
+
+
+def key_match(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Join condition on ``keys`` where NULL matches NULL (a NULL status is a key value like any other)."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else (cond & c)
+    return cond
+
+
 def _fold_versions(rows: DataFrame) -> DataFrame:
     """Latest version per order plus the set of distinct version times seen."""
     agg = rows.groupBy("order_id").agg(
@@ -51,25 +70,28 @@ def merge_order_updates(spark: SparkSession, path: str, batch: DataFrame, replac
     an order's history is a handful of status changes, so the set stays small.
     The months rewritten are those of the batch rows and those where the
     batch's orders are stored now (a version may move an order to another
-    month); the merged rows are checkpointed first so the write never reads
-    the files it replaces. ``replace`` starts the table afresh from this batch.
+    month). Only those months' files are read (the month list prunes the scan)
+    and rows are rebalanced on the month so each is written in few files; the
+    merged rows are checkpointed first so the write never reads the files it
+    replaces. ``replace`` starts the table afresh from this batch.
     """
     incoming = (batch.select(*ORDER_COLUMNS)
                 .withColumn("seen_versions", F.array(F.col("updated_at")))
                 .withColumn(PARTITION, _order_month()))
     if replace or not table_exists(spark, path):
         merged = _fold_versions(incoming).withColumn(PARTITION, _order_month())
-        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+        merged.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return
     shared_dir(spark)  # checkpoints go to the shared folder
     stored = read_back(spark, path)
     ids = incoming.select("order_id").distinct()
-    months = (incoming.select(PARTITION)
-              .unionByName(stored.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION))
-              .distinct())
-    touched = stored.join(months, PARTITION, "left_semi").select(*ORDER_COLUMNS, "seen_versions", PARTITION)
+    months = touched_partitions(
+        incoming.select(PARTITION)
+        .unionByName(stored.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION)),
+        PARTITION)
+    touched = stored.filter(F.col(PARTITION).isin(months)).select(*ORDER_COLUMNS, "seen_versions", PARTITION)
     merged = _fold_versions(touched.unionByName(incoming.select(*ORDER_COLUMNS, "seen_versions", PARTITION)))
-    merged = merged.withColumn(PARTITION, _order_month()).checkpoint()
+    merged = merged.withColumn(PARTITION, _order_month()).hint("rebalance", PARTITION).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
 
@@ -94,11 +116,35 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]
         return
     shared_dir(spark)
     stored = read_back(spark, path)
-    kept = stored.join(replaced.select(*keys).distinct(), keys, "left_anti")
+    gone = replaced.select(*keys).distinct()
+    kept = stored.join(gone, key_match(stored, gone, keys), "left_anti")
     merged = kept.unionByName(rows.select(*stored.columns)).checkpoint()
     merged.write.mode("overwrite").parquet(path)
 
 
+def upsert_partitioned(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], partition: str) -> None:
+    """Replace the rows of ``keys`` found in ``rows`` in a table partitioned by ``partition``.
+
+    Only the partitions that ``rows`` touch are read and rewritten (dynamic
+    partition overwrite); keys match NULL to NULL. Rows are rebalanced on the
+    partition column so each partition is written in few files, and adaptive
+    execution splits a heavy one; the merged rows are checkpointed first so the write
+    never reads the files it replaces. ``rows`` carry absolute values, so
+    applying them twice changes nothing.
+    """
+    if not table_exists(spark, path):
+        rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+        return
+    shared_dir(spark)
+    stored = read_back(spark, path)
+    touched = stored.filter(F.col(partition).isin(touched_partitions(rows, partition)))
+    new_keys = rows.select(*keys)
+    kept = touched.join(new_keys, key_match(touched, new_keys, keys), "left_anti")
+    merged = kept.unionByName(rows.select(*stored.columns)).hint("rebalance", partition).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
 def append_distinct_lines(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Append the batch's lines whose line_id is not stored yet; the table holds one row per line_id.
 
