@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from retail_kpis.operators.versions import ORDER_COLUMNS
 from retail_kpis.sources.tables import Tables
 from retail_kpis.sources.writers import read_back, replace_table, table_exists
-from retail_kpis.streaming.state import merge_order_updates
+from retail_kpis.streaming.state import merge_order_updates, read_current_orders
 
 
 def _row_count(spark, path: str):
@@ -59,7 +59,7 @@ def refresh_dashboard(tables: Tables, folder: str,
     spark = tables.spark
     current_path = os.path.join(folder, "current_orders")
     merge_order_updates(spark, current_path, tables.sales_orders, replace=True)
-    current = read_back(spark, current_path).select(*ORDER_COLUMNS)
+    current = read_current_orders(spark, current_path).select(*ORDER_COLUMNS)
     fresh = Tables(spark, tables.tables_dir, overrides={"sales_orders": current})
     published = publish_indicators(fresh, folder, registry, refresh=True)
     return published.select("indicator", "row_count")

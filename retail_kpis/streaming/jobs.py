@@ -121,7 +121,7 @@ def refresh_store_months(spark: SparkSession, current_path: str, lines_path: str
 
     Pairs left without completed orders are removed from the result.
     """
-    current = read_back(spark, current_path).select(*ORDER_COLUMNS)
+    current = state.read_current_orders(spark, current_path).select(*ORDER_COLUMNS)
     month = month_start("order_date")
     affected = current.withColumn("month", month).join(touched, ["store_id", "month"], "left_semi")
     lines = read_back(spark, lines_path).select(*LINE_COLUMNS).join(affected.select("order_id"), "order_id",
@@ -150,7 +150,8 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
         s = batch.sparkSession
         touched = _store_months(batch)
         if table_exists(s, current_path):
-            before = read_back(s, current_path).join(batch.select("order_id").distinct(), "order_id", "left_semi")
+            before = state.read_current_orders(s, current_path).join(batch.select("order_id").distinct(), "order_id",
+                                                                     "left_semi")
             touched = touched.unionByName(_store_months(before)).distinct()
         touched = touched.checkpoint()
         state.merge_order_updates(s, current_path, batch)
@@ -161,7 +162,8 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
         s = batch.sparkSession
         state.append_distinct_lines(s, lines_path, batch.select(*LINE_COLUMNS))
         if table_exists(s, current_path):
-            orders = read_back(s, current_path).join(batch.select("order_id").distinct(), "order_id", "left_semi")
+            orders = state.read_current_orders(s, current_path).join(batch.select("order_id").distinct(), "order_id",
+                                                                     "left_semi")
             refresh_store_months(s, current_path, lines_path, result_path, _store_months(orders))
 
     lines = _source(spark, "order_lines", lines_source, files_per_batch)
@@ -191,11 +193,11 @@ def incremental_monthly_revenue(spark: SparkSession, folder: str, new_orders: Da
     lines_path = os.path.join(folder, "lines")
     result_path = os.path.join(folder, "monthly_revenue")
     touched_ids = new_orders.select("order_id").unionByName(new_lines.select("order_id")).distinct()
-    before = read_back(spark, current_path).join(touched_ids, "order_id", "left_semi")
+    before = state.read_current_orders(spark, current_path).join(touched_ids, "order_id", "left_semi")
     months_before = before.select(month_start("order_date").alias("month")).distinct().checkpoint()
     state.merge_order_updates(spark, current_path, new_orders)
     state.append_distinct_lines(spark, lines_path, new_lines.select(*LINE_COLUMNS))
-    current = read_back(spark, current_path).select(*ORDER_COLUMNS)
+    current = state.read_current_orders(spark, current_path).select(*ORDER_COLUMNS)
     after = current.join(touched_ids, "order_id", "left_semi").select(month_start("order_date").alias("month"))
     touched = months_before.unionByName(after).distinct()
     affected = current.join(touched, month_start("order_date") == touched["month"], "left_semi")
@@ -210,7 +212,7 @@ def start_monthly_revenue(spark: SparkSession, folder: str, orders: DataFrame, l
     """First run: build current orders, lines and monthly revenue from scratch."""
     state.merge_order_updates(spark, os.path.join(folder, "current_orders"), orders, replace=True)
     state.append_distinct_lines(spark, os.path.join(folder, "lines"), lines.select(*LINE_COLUMNS))
-    current = read_back(spark, os.path.join(folder, "current_orders")).select(*ORDER_COLUMNS)
+    current = state.read_current_orders(spark, os.path.join(folder, "current_orders")).select(*ORDER_COLUMNS)
     stored_lines = read_back(spark, os.path.join(folder, "lines")).select(*LINE_COLUMNS)
     rows = (order_totals(None, stored_lines, orders=current).groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).cast("long").alias("orders"), money_sum("net_revenue").alias("net_revenue")))

@@ -83,7 +83,7 @@ def merge_order_updates(spark: SparkSession, path: str, batch: DataFrame, replac
         merged.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return
     shared_dir(spark)  # checkpoints go to the shared folder
-    stored = read_back(spark, path)
+    stored = _stored_orders(spark, path)
     ids = incoming.select("order_id").distinct()
     months = touched_partitions(
         incoming.select(PARTITION)
@@ -91,14 +91,39 @@ def merge_order_updates(spark: SparkSession, path: str, batch: DataFrame, replac
         PARTITION)
     touched = stored.filter(F.col(PARTITION).isin(months)).select(*ORDER_COLUMNS, "seen_versions", PARTITION)
     merged = _fold_versions(touched.unionByName(incoming.select(*ORDER_COLUMNS, "seen_versions", PARTITION)))
-    merged = merged.withColumn(PARTITION, _order_month()).hint("rebalance", PARTITION).checkpoint()
+    merged = merged.withColumn(PARTITION, _order_month())
+    merged = merged.unionByName(_empty_month_markers(spark, merged, months))
+    merged = merged.hint("rebalance", PARTITION).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
 
 
+def _empty_month_markers(spark: SparkSession, merged: DataFrame, months: list) -> DataFrame:
+    """One marker row for each rewritten month left without orders.
+
+    A dynamic partition overwrite only replaces partitions it writes rows to,
+    so a month whose last order moved to another month would keep its stale
+    rows. Writing a marker (no order, ``versions`` 0) replaces them; readers
+    skip markers.
+    """
+    emptied = (spark.createDataFrame([(m,) for m in months], f"{PARTITION} int")
+               .join(merged.select(PARTITION), PARTITION, "left_anti"))
+    fields = {f.name: f.dataType for f in merged.schema.fields}
+    cols = [F.lit(None).cast(fields[c]).alias(c) for c in merged.columns
+            if c not in ("versions", "seen_versions", PARTITION)]
+    return emptied.select(*cols, F.lit(0).cast("long").alias("versions"),
+                          F.array().cast(fields["seen_versions"]).alias("seen_versions"),
+                          F.col(PARTITION).cast(fields[PARTITION])).select(*merged.columns)
+
+
+def _stored_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows of the current-orders table, without the markers of emptied months."""
+    return read_back(spark, path).filter(F.col("versions") > 0)
+
+
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
     """The current-orders table: the eight order columns and ``versions``."""
-    return read_back(spark, path).select(*CURRENT_COLUMNS)
+    return _stored_orders(spark, path).select(*CURRENT_COLUMNS)
 
 
 def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
