@@ -119,11 +119,13 @@ def refresh_store_months(spark: SparkSession, current_path: str, lines_path: str
                          touched: DataFrame) -> None:
     """Recompute revenue of the touched (store_id, month) pairs from the stored orders and lines.
 
-    Pairs left without completed orders are removed from the result.
+    Pairs left without completed orders are removed from the result. Only
+    the touched months of the current-orders table are read.
     """
-    current = state.read_current_orders(spark, current_path).select(*ORDER_COLUMNS)
     month = month_start("order_date")
-    affected = current.withColumn("month", month).join(touched, ["store_id", "month"], "left_semi")
+    current = (state.orders_in_months(spark, current_path, touched).select(*ORDER_COLUMNS)
+               .withColumn("month", month))
+    affected = current.join(touched, state.key_match(current, touched, ["store_id", "month"]), "left_semi")
     lines = read_back(spark, lines_path).select(*LINE_COLUMNS).join(affected.select("order_id"), "order_id",
                                                                     "left_semi")
     totals = order_totals(None, lines, orders=affected.drop("month"))
@@ -164,7 +166,7 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
         if table_exists(s, current_path):
             orders = state.read_current_orders(s, current_path).join(batch.select("order_id").distinct(), "order_id",
                                                                      "left_semi")
-            refresh_store_months(s, current_path, lines_path, result_path, _store_months(orders))
+            refresh_store_months(s, current_path, lines_path, result_path, _store_months(orders).checkpoint())
 
     lines = _source(spark, "order_lines", lines_source, files_per_batch)
     _run(lines.writeStream.foreachBatch(on_lines), os.path.join(folder, "_checkpoints", "lines"))
@@ -199,8 +201,9 @@ def incremental_monthly_revenue(spark: SparkSession, folder: str, new_orders: Da
     state.append_distinct_lines(spark, lines_path, new_lines.select(*LINE_COLUMNS))
     current = state.read_current_orders(spark, current_path).select(*ORDER_COLUMNS)
     after = current.join(touched_ids, "order_id", "left_semi").select(month_start("order_date").alias("month"))
-    touched = months_before.unionByName(after).distinct()
-    affected = current.join(touched, month_start("order_date") == touched["month"], "left_semi")
+    touched = months_before.unionByName(after).distinct().checkpoint()
+    affected = state.orders_in_months(spark, current_path, touched).select(*ORDER_COLUMNS)
+    affected = affected.join(touched, month_start(affected["order_date"]).eqNullSafe(touched["month"]), "left_semi")
     lines = read_back(spark, lines_path).select(*LINE_COLUMNS).join(affected.select("order_id"), "order_id",
                                                                     "left_semi")
     rows = (order_totals(None, lines, orders=affected).groupBy(month_start("order_date").alias("month"))

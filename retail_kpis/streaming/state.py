@@ -126,6 +126,18 @@ def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
     return _stored_orders(spark, path).select(*CURRENT_COLUMNS)
 
 
+def orders_in_months(spark: SparkSession, path: str, months: DataFrame) -> DataFrame:
+    """Stored current orders whose order month is one of ``months`` (column ``month``, first days).
+
+    Only those months' partitions are listed and read; a NULL month stands
+    for orders without a date.
+    """
+    keys = touched_partitions(
+        months.select(F.coalesce(F.year("month") * 100 + F.month("month"), F.lit(0)).cast("int").alias(PARTITION)),
+        PARTITION)
+    return _stored_orders(spark, path).filter(F.col(PARTITION).isin(keys)).select(*CURRENT_COLUMNS)
+
+
 def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
                 replaced: DataFrame | None = None) -> None:
     """Replace the rows of the keys in ``replaced`` (default: ``rows``) with ``rows`` in a result table.
