@@ -3,9 +3,12 @@
 Net amount of a line = quantity × unit_price × (100 − discount_pct) / 100,
 exact, over distinct lines of orders whose current status is 'completed'.
 
-Lines are hash-partitioned by ``order_id`` once; de-duplication, the join to
-the current orders (also keyed by ``order_id``) and the per-order sums then
-reuse that partitioning, so the line table is shuffled exactly once.
+Copies of a line are dropped map-side first (partial aggregation on all
+columns), and the remaining lines are hashed on all their columns, so neither a
+pile of copies nor an order with a huge share of all lines lands in one task.
+Per-order sums then combine map-side as well, leaving one small row per order
+and task to shuffle; the line-level join to current orders is a plain join
+exchange, which adaptive execution can split when one order is hot.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ LINE_COLUMNS = ["line_id", "order_id", "product_id", "quantity", "unit_price", "
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """Distinct order lines, partitioned by order_id for the joins that follow."""
-    return order_lines.select(*LINE_COLUMNS).repartition("order_id").dropDuplicates()
+    """Distinct order lines (exact copies dropped, map-side first)."""
+    return order_lines.select(*LINE_COLUMNS).dropDuplicates()
 
 
 def net_revenue_lines(sales_orders: DataFrame, order_lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:

@@ -27,3 +27,17 @@ def test_lines_are_shuffled_once_for_order_totals(spark, sf001):
     text = jobs.order_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     lines_scans = [ln for ln in text.splitlines() if "order_lines" in ln and "FileScan" in ln]
     assert len(lines_scans) == 1
+
+
+def test_lines_reduce_map_side_before_any_shuffle_on_order(spark, sf001):
+    # A hot order or a pile of copied lines must not reach one task: copies are dropped map-side,
+    # and the only exchange keyed on order_id alone carries partial per-order sums.
+    lines = plan(jobs.order_totals(spark, sf001)).splitlines()
+    assert not any("REPARTITION_BY_COL" in ln for ln in lines)
+    on_order = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning(order_id#" in ln
+                and ", 8)" in ln and "line_id" not in ln]
+    assert on_order
+    assert any("partial_sum" in lines[i + 1] for i in on_order)
+    scan = next(i for i, ln in enumerate(lines) if "FileScan" in ln and "order_lines" in ln)
+    above = next(ln for ln in reversed(lines[:scan]) if "Filter" not in ln)
+    assert "HashAggregate" in above and "functions=[]" in above
