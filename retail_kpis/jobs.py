@@ -360,6 +360,11 @@ def weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.weekday_sales(_totals(_t(spark, tables_dir)))
 
 
+def category_penetration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return sales.category_penetration(_lines(t), _totals(t), t.products, t.categories)
+
+
 def store_channel_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.store_channel_share_trend(_totals(_t(spark, tables_dir)))
 

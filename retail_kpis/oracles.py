@@ -30,6 +30,7 @@ ORACLES: dict[str, str] = {
     "sales_cube": sales.SALES_CUBE_SQL,
     "employee_sales": sales.EMPLOYEE_SALES_SQL,
     "store_channel_share_trend": sales.STORE_CHANNEL_SHARE_TREND_SQL,
+    "category_penetration": sales.CATEGORY_PENETRATION_SQL,
     "customer_growth": customers.CUSTOMER_GROWTH_SQL,
     "repurchase_gap_by_segment": customers.REPURCHASE_GAP_BY_SEGMENT_SQL,
     "customer_rfm": customers.CUSTOMER_RFM_SQL,

@@ -291,6 +291,27 @@ def store_channel_share_trend(order_totals: DataFrame) -> DataFrame:
                       .alias("share_change_pts"))
 
 
+def category_penetration(revenue_lines: DataFrame, order_totals: DataFrame, products: DataFrame,
+                         categories: DataFrame) -> DataFrame:
+    """Share of each month's completed orders that contain at least one product of a category.
+
+    Categories are grouped by name, so namesakes merge; lines of products
+    without a known category count toward no category but their orders stay
+    in the month's total. (order, category) pairs are made distinct with a key
+    that includes the order, so no month or category gathers in one task
+    before the counts combine map-side.
+    """
+    cats = product_categories(products, categories).select("product_id", "category")
+    per = (revenue_lines.select("order_id", month_start("order_date").alias("month"), "product_id")
+           .join(cats, "product_id", "inner")
+           .select("month", "category", "order_id").distinct()
+           .groupBy("month", "category").agg(F.count(F.lit(1)).alias("orders_with_category")))
+    months = order_totals.groupBy(month_start("order_date").alias("month")).agg(F.count(F.lit(1)).alias("orders"))
+    out = per.join(months, "month", "inner")
+    return out.select("month", "category", F.col("orders_with_category").cast("long"), F.col("orders").cast("long"),
+                      pct("orders_with_category", "orders").alias("penetration_pct"))
+
+
 # --- reference SQL (DuckDB over the raw extracts) stating what each indicator returns ---------
 
 MONTHLY_REVENUE_SQL = with_(ORDER_TOTALS) + f"""
@@ -434,3 +455,11 @@ SELECT s.store_id, s.month, s.orders::BIGINT AS orders, {money_sql('s.rev')} AS
        p.online_share_pct AS prior_online_share_pct,
        CAST(s.online_share_pct - p.online_share_pct AS DECIMAL(38,2)) AS share_change_pts
 FROM shares s LEFT JOIN shares p ON p.store_id = s.store_id AND p.month = s.month - INTERVAL 1 MONTH"""
+
+CATEGORY_PENETRATION_SQL = with_(REVENUE_LINES, ORDER_TOTALS, PRODUCT_CATEGORIES) + f""",
+per AS (SELECT date_trunc('month', l.order_date)::DATE AS month, p.category, count(DISTINCT l.order_id) AS n
+        FROM revenue_lines l JOIN product_categories p USING (product_id) GROUP BY 1, 2),
+months AS (SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS orders FROM order_totals GROUP BY 1)
+SELECT month, category, n::BIGINT AS orders_with_category, orders::BIGINT AS orders,
+       {ratio_sql('n', 'orders')} AS penetration_pct
+FROM per JOIN months USING (month)"""

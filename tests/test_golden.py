@@ -162,3 +162,12 @@ def test_refund_rate_by_reason_and_store(spark, golden):
     # The refunded order is not completed, yet its return counts against its store's completed revenue.
     assert rows(jobs.refund_rate_by_reason_and_store(spark, golden)) == [
         (1, "defective", 1, D("10.00"), D("380.00"), D("2.63"))]
+
+
+def test_category_penetration(spark, golden):
+    # January 2024 has two completed orders: both hold audio, one also garden.
+    assert sorted(rows(jobs.category_penetration(spark, golden))) == [
+        (d("2024-01-01"), "Audio", 2, 2, D("100.00")), (d("2024-01-01"), "Garden", 1, 2, D("50.00")),
+        (d("2024-02-01"), "Garden", 1, 1, D("100.00")), (d("2024-03-01"), "Garden", 1, 1, D("100.00")),
+        (d("2025-02-01"), "Audio", 1, 1, D("100.00")), (d("2025-05-01"), "Toys", 1, 1, D("100.00")),
+        (d("2025-07-01"), "Toys", 1, 1, D("100.00")), (d("2026-01-01"), "Audio", 1, 1, D("100.00"))]
