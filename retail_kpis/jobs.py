@@ -285,8 +285,12 @@ def campaign_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- products and returns --------------------------------------------------------
 
+def _baskets(t: Tables) -> DataFrame:
+    return measures.basket_items(t.sales_orders, t.order_lines)
+
+
 def product_pairs(spark: SparkSession, tables_dir: str, min_orders: int = 10) -> DataFrame:
-    return prod.product_pairs(_lines(_t(spark, tables_dir)), min_orders)
+    return prod.product_pairs(_baskets(_t(spark, tables_dir)), min_orders)
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -523,7 +527,7 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.frequent_itemsets(_lines(_t(spark, tables_dir)))
+    return approx.frequent_itemsets(_baskets(_t(spark, tables_dir)))
 
 
 # --- model-based indicators ------------------------------------------------------------------

@@ -42,6 +42,18 @@ def net_revenue_lines(sales_orders: DataFrame, order_lines: DataFrame, orders: D
                     "unit_price", "discount_pct"))
 
 
+def basket_items(sales_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Distinct (order_id, product_id) of completed current orders: the baskets for co-purchase mining.
+
+    The same pairs as the distinct revenue lines carry, but de-duplicated on
+    the two columns straight from the raw lines (map-side first), so only
+    the pairs are shuffled, never whole lines.
+    """
+    current = completed(current_orders(sales_orders)).select("order_id")
+    return (order_lines.select("order_id", "product_id").dropDuplicates()
+            .join(current, "order_id", "left_semi"))
+
+
 def line_revenue(sales_orders: DataFrame, order_lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """net_revenue_lines with exactly its published columns."""
     return net_revenue_lines(sales_orders, order_lines, orders).select(

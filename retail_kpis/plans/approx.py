@@ -43,8 +43,8 @@ def approx_top_products(revenue_lines: DataFrame, share: float = 0.005) -> DataF
 def frequent_itemsets(revenue_lines: DataFrame, min_support: float = 0.002, max_size: int = 3) -> DataFrame:
     """Product sets of 1 to ``max_size`` items contained in at least ``min_support`` of baskets.
 
-    Baskets are the distinct products of each completed order; mining uses
-    Spark ML's parallel FP-Growth.
+    Baskets are the distinct products of each completed order (only order_id
+    and product_id are read); mining uses Spark ML's parallel FP-Growth.
     """
     from pyspark.ml.fpm import FPGrowth
 

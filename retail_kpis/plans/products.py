@@ -99,6 +99,8 @@ def below_cost_sales(revenue_lines: DataFrame, products: DataFrame, categories:
 def product_pairs(revenue_lines: DataFrame, min_orders: int = 10) -> DataFrame:
     """Pairs of products bought together in at least ``min_orders`` completed orders.
 
+    ``revenue_lines`` needs only order_id and product_id (basket items will do).
+
     Apriori pruning: a pair can only reach the threshold if both products do,
     so baskets are cut to frequent products before pairs are formed.
     """
