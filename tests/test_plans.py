@@ -11,7 +11,9 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("name", ["order_totals", "monthly_revenue", "category_yoy_growth", "customer_rfm",
                                   "regional_sales", "high_margin_low_volume", "product_pareto_abc",
-                                  "purchase_gaps", "data_quality_report", "campaign_attributed_revenue"])
+                                  "purchase_gaps", "data_quality_report", "campaign_attributed_revenue",
+                                  "customer_lifetime_cohort_value", "store_channel_share_trend",
+                                  "refund_rate_by_reason_and_store", "category_penetration"])
 def test_no_python_and_no_cartesian_product(spark, sf001, name):
     text = plan(getattr(jobs, name)(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
