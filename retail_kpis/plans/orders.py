@@ -73,11 +73,15 @@ def late_order_updates(sales_orders: DataFrame, late_days: int = 30) -> DataFram
 def revenue_restatement(monthly_then: DataFrame, monthly_now: DataFrame, last_month: dt.date) -> DataFrame:
     """Monthly revenue as of an earlier cutoff against now, for months up to ``last_month``.
 
-    Both inputs hold unrounded monthly sums (month, orders, net_revenue).
+    Both inputs hold unrounded monthly sums (month, orders, net_revenue). Each
+    side is cut to the months up to ``last_month`` before the full join, which
+    keeps the same months as filtering the joined result.
     """
-    then = monthly_then.select("month", F.col("orders").alias("orders_then"), F.col("net_revenue").alias("then"))
-    now = monthly_now.select("month", F.col("orders").alias("orders_now"), F.col("net_revenue").alias("now"))
-    out = then.join(now, "month", "full").filter(F.col("month") <= F.lit(last_month))
+    upto = F.col("month") <= F.lit(last_month)
+    then = (monthly_then.filter(upto)
+            .select("month", F.col("orders").alias("orders_then"), F.col("net_revenue").alias("then")))
+    now = monthly_now.filter(upto).select("month", F.col("orders").alias("orders_now"), F.col("net_revenue").alias("now"))
+    out = then.join(now, "month", "full")
     t = F.coalesce("then", F.lit(0))
     n = F.coalesce("now", F.lit(0))
     return out.select("month", round_money(t).alias("revenue_then"), round_money(n).alias("revenue_now"),
