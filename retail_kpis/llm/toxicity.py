@@ -57,7 +57,7 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(grown) == 1:
             break
     mixed = np.concatenate(hashes) * spread
-    return ((mixed ^ (mixed >> np.uint64(29))) * spread >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.concatenate(found)
+    return ((mixed ^ (mixed >> np.uint64(29))) * spread >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), np.concatenate(found).astype(np.int32)
 
 
 def words_of(text: str) -> list[str]:
@@ -82,8 +82,9 @@ def word_scores(model: ToxicityModel) -> Memo:
     return Memo(compute)
 
 
-def _sum_rows(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, starts, axis=0)
+def _weighted_sums(matrix: np.ndarray, rows: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Weighted sums of matrix rows between ``starts``, one column at a time to save memory."""
+    return np.stack([np.add.reduceat(column[rows] * weights[:, 0], starts) for column in matrix.T], axis=1)
 
 
 class _Mean:
@@ -91,21 +92,21 @@ class _Mean:
 
     def __init__(self, members: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_members: int):
         order = np.argsort(groups, kind="stable")
-        self.members, self.weights = members[order], weights[order].astype(np.float32)[:, None]
-        self.groups = groups[order]
-        self.starts = np.flatnonzero(np.r_[True, self.groups[1:] != self.groups[:-1]])
+        self.members, self.weights = members[order].astype(np.int32), weights[order].astype(np.float32)[:, None]
+        groups = groups[order].astype(np.int32)
+        self.starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
         back = np.argsort(self.members, kind="stable")
-        self.back_groups, self.back_weights = self.groups[back], self.weights[back]
+        self.back_groups, self.back_weights = groups[back], self.weights[back]
         ordered = self.members[back]
         self.back_starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         self.present, self.n_members = ordered[self.back_starts], n_members
 
     def forward(self, matrix: np.ndarray) -> np.ndarray:
-        return _sum_rows(matrix[self.members] * self.weights, self.starts)
+        return _weighted_sums(matrix, self.members, self.weights, self.starts)
 
     def backward(self, gradient: np.ndarray) -> np.ndarray:
         out = np.zeros((self.n_members, gradient.shape[1]), np.float32)
-        out[self.present] = _sum_rows(gradient[self.back_groups] * self.back_weights, self.back_starts)
+        out[self.present] = _weighted_sums(gradient, self.back_groups, self.back_weights, self.back_starts)
         return out
 
 
@@ -139,7 +140,7 @@ def train(texts: list[str], labels: list[int], dim: int = 2, steps: int = 30, ra
     """
     overall = (sum(labels) + 0.5) / (len(labels) + 1)
     constant = ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(overall / (1 - overall))))
-    worded = [(t, y) for t, y in zip(texts, labels) if words_of(t)]
+    worded = [(t, y) for t, y in zip(texts, labels) if t and not t.isspace()]
     fitted = [x for i, x in enumerate(worded) if i % 4]
     kept_back = worded[::4]
     if len({y for _, y in fitted}) < 2:
@@ -164,11 +165,15 @@ def train(texts: list[str], labels: list[int], dim: int = 2, steps: int = 30, ra
         total[present] += 1
         toxic[present] += label
 
+    del grams
     common = total >= MIN_TEXTS
-    parts = np.where(common[buckets], np.repeat(1 / sizes, sizes), 0)
+    parts = np.where(common[buckets], np.repeat((1 / sizes).astype(np.float32), sizes), np.float32(0))
+    # each word keeps the place of its whole form, so that none is left without subwords
+    kept = common[buckets] | np.r_[True, owners[1:] != owners[:-1]]
+    buckets, owners, parts = buckets[kept], owners[kept], parts[kept]
     of_words = _Mean(buckets, parts, owners, BUCKETS)
     of_texts = _Mean(np.concatenate(words), np.concatenate(shares), np.repeat(np.arange(len(words)), [len(w) for w in words]),
-                     len(grams))
+                     len(index))
 
     start = _shrunk_log_odds(toxic, total, target.mean())
     rng = np.random.default_rng(seed)
