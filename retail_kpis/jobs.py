@@ -8,6 +8,8 @@ their output folder from the session's ``spark.checkpoint.dir`` (see
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,9 +197,9 @@ def campaign_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- customers ----------------------------------------------------------------
 
-def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return cust.customer_rfm(_completed(t), _totals(t))
+    return cust.customer_rfm(_completed(t), _totals(t), as_of=as_of)
 
 
 def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,9 +211,9 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.cohort_retention(_completed(_t(spark, tables_dir)))
 
 
-def lapsed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lapsed_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return cust.lapsed_customers(_completed(t), t.customers)
+    return cust.lapsed_customers(_completed(t), t.customers, as_of=as_of)
 
 
 def days_to_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,14 +391,14 @@ def low_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.low_stock_alerts(t.inventory, t.products)
 
 
-def dead_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dead_stock(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return inv.dead_stock(t.inventory, _lines(t))
+    return inv.dead_stock(t.inventory, _lines(t), as_of=as_of)
 
 
-def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stock_cover_days(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return inv.stock_cover_days(t.inventory, _lines(t))
+    return inv.stock_cover_days(t.inventory, _lines(t), as_of=as_of)
 
 
 def inventory_value_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -499,16 +501,21 @@ def write_partitioned_facts(spark: SparkSession, tables_dir: str, year: int = 20
     return load.read_facts_year(spark, path, year)
 
 
+def _dashboard_folder(spark: SparkSession, tables_dir: str) -> str:
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "retail_kpis", "dashboard", name)
+
+
 def publish_indicators(spark: SparkSession, tables_dir: str, names: list[str] | None = None,
-                       refresh: bool = False) -> DataFrame:
-    """Publishes the dashboard indicators to ``<shared>/retail_kpis/dashboard``."""
-    folder = os.path.join(shared_dir(spark), "retail_kpis", "dashboard")
+                       refresh: bool = False, folder: str | None = None) -> DataFrame:
+    """Publishes the dashboard indicators to ``folder``, by default one of its own for each set of extracts."""
+    folder = folder or _dashboard_folder(spark, tables_dir)
     return publish.publish_indicators(_t(spark, tables_dir), folder, DASHBOARD, names, refresh)
 
 
-def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds current orders and overwrites every dashboard table in ``<shared>/retail_kpis/dashboard``."""
-    folder = os.path.join(shared_dir(spark), "retail_kpis", "dashboard")
+def refresh_dashboard(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Rebuilds current orders and overwrites every dashboard table in ``folder``, by default as for publishing."""
+    folder = folder or _dashboard_folder(spark, tables_dir)
     return publish.refresh_dashboard(_t(spark, tables_dir), folder, DASHBOARD)
 
 
@@ -532,9 +539,9 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- model-based indicators ------------------------------------------------------------------
 
-def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_kmeans_segments(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return models.customer_kmeans_segments(cust.customer_rfm(_completed(t), _totals(t)))
+    return models.customer_kmeans_segments(cust.customer_rfm(_completed(t), _totals(t), as_of=as_of))
 
 
 def campaign_response_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -544,9 +551,9 @@ def campaign_response_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.campaign_response_model(features)
 
 
-def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return models.monthly_revenue_forecast(_totals(t), t.stores)
+    return models.monthly_revenue_forecast(_totals(t), t.stores, as_of=as_of)
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,12 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_kpis.session import shared_dir
+
 _PART = "_range_part"
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Rows with the number of their range, written once: range boundaries are sampled, so reading
+    the frame twice could draw them differently for the totals and for the rows."""
+    shared_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(max(1, n), *order).withColumn(_PART, F.spark_partition_id())
+    return df.repartitionByRange(max(1, n), *order).withColumn(_PART, F.spark_partition_id()).checkpoint()
 
 
 def _with_offsets(ranged: DataFrame, value: Column, name: str) -> DataFrame:

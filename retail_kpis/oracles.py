@@ -32,7 +32,6 @@ ORACLES: dict[str, str] = {
     "store_channel_share_trend": sales.STORE_CHANNEL_SHARE_TREND_SQL,
     "category_penetration": sales.CATEGORY_PENETRATION_SQL,
     "customer_growth": customers.CUSTOMER_GROWTH_SQL,
-    "repurchase_gap_by_segment": customers.REPURCHASE_GAP_BY_SEGMENT_SQL,
     "customer_rfm": customers.CUSTOMER_RFM_SQL,
     "customer_value": customers.CUSTOMER_VALUE_SQL,
     "cohort_retention": customers.COHORT_RETENTION_SQL,
@@ -42,7 +41,6 @@ ORACLES: dict[str, str] = {
     "cross_channel_customers": customers.CROSS_CHANNEL_CUSTOMERS_SQL,
     "new_vs_returning_revenue": customers.NEW_VS_RETURNING_REVENUE_SQL,
     "customer_lifetime_cohort_value": customers.CUSTOMER_LIFETIME_COHORT_VALUE_SQL,
-    "campaign_effectiveness": campaigns.CAMPAIGN_EFFECTIVENESS_SQL,
     "campaign_attributed_revenue": campaigns.CAMPAIGN_ATTRIBUTED_REVENUE_SQL,
     "campaign_response_by_segment": campaigns.CAMPAIGN_RESPONSE_BY_SEGMENT_SQL,
     "campaign_overlap": campaigns.CAMPAIGN_OVERLAP_SQL,

@@ -9,9 +9,11 @@ from retail_kpis.functions.dates import month_start
 
 
 def approx_monthly_buyers(completed_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per month (HyperLogLog++, relative standard deviation ``rsd``)."""
-    return (completed_orders.filter(F.col("customer_id").isNotNull())
-            .groupBy(month_start("order_date").alias("month"))
+    """Estimated distinct buying customers per month (HyperLogLog++, relative standard deviation ``rsd``).
+
+    Orders without a customer count for no one, but a month that has only such orders is listed with 0.
+    """
+    return (completed_orders.groupBy(month_start("order_date").alias("month"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_approx")))
 
 

@@ -38,21 +38,20 @@ def customer_growth(customers: DataFrame) -> DataFrame:
                             running.cast("long").alias("cumulative_customers"))
 
 
-def first_two_orders(completed_orders: DataFrame) -> DataFrame:
-    """Per buying customer, the dates of the first and second completed orders (by date, then order id)."""
-    rn = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date", "order_id"))
-    firsts = (_buyer_orders(completed_orders).select("customer_id", "order_id", "order_date")
-              .withColumn("rn", rn).filter(F.col("rn") <= 2))
-    return firsts.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.when(F.col("rn") == 1, F.col("order_date"))).alias("first_date"),
-        F.max(F.when(F.col("rn") == 2, F.col("order_date"))).alias("second_date"))
+def _order_days(completed_orders: DataFrame) -> DataFrame:
+    """Per buying customer and day with completed orders: how many, and the next such day."""
+    days = _buyer_orders(completed_orders).groupBy("customer_id", "order_date").agg(F.count("*").alias("orders"))
+    return days.withColumn("next_day", F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
 
 
 def repurchase_gap_by_segment(completed_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Days between first and second completed orders of repeat customers, per segment."""
-    pairs = first_two_orders(completed_orders).filter(F.col("n") == 2).select(
-        "customer_id", F.datediff("second_date", "first_date").alias("gap"))
+    """Days between first and second completed orders of repeat customers, per segment.
+
+    The gap is zero for customers who ordered twice on their first day.
+    """
+    gap = F.when(F.col("orders") > 1, 0).otherwise(F.datediff("next_day", "order_date"))
+    pairs = (_order_days(completed_orders).groupBy("customer_id").agg(F.min_by(gap, "order_date").alias("gap"))
+             .where("gap is not null"))
     joined = pairs.join(distinct_customers(customers).select("customer_id", "segment"), "customer_id")
     per = joined.groupBy("segment").agg(F.count(F.lit(1)).alias("repeat_customers"),
                                         F.sum("gap").alias("total"), F.min("gap").alias("min_days"),
@@ -250,16 +249,6 @@ SELECT month, new_customers::BIGINT AS new_customers,
 FROM (SELECT date_trunc('month', registered_on)::DATE AS month, count(*) AS new_customers
       FROM customer_rows GROUP BY 1) ORDER BY month"""
 
-REPURCHASE_GAP_BY_SEGMENT_SQL = with_(COMPLETED, CUSTOMERS, _BUYERS) + f""",
-numbered AS (SELECT customer_id, order_date,
-                    row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS n FROM buyers),
-gaps AS (SELECT customer_id, datediff('day', max(order_date) FILTER (WHERE n = 1),
-                                      max(order_date) FILTER (WHERE n = 2)) AS gap
-         FROM numbered WHERE n <= 2 GROUP BY customer_id HAVING count(*) = 2)
-SELECT segment, count(*)::BIGINT AS repeat_customers, {ratio_sql('sum(gap)', 'count(*)', factor=1, scale=1)} AS avg_days,
-       min(gap)::INT AS min_days, max(gap)::INT AS max_days
-FROM gaps JOIN customer_rows USING (customer_id) GROUP BY segment ORDER BY avg_days, segment NULLS LAST"""
-
 CUSTOMER_RFM_SQL = with_(ORDER_TOTALS, _BUYERS) + f""",
 per AS (SELECT customer_id, max(order_date) AS last_order_date, count(*) AS frequency FROM buyers GROUP BY 1),
 rev AS (SELECT customer_id, sum(net_revenue) AS monetary FROM order_totals GROUP BY 1)

@@ -106,7 +106,7 @@ def feed_hourly_activity_stream(spark: SparkSession, source: str, folder: str, c
 
 
 def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return read_back(spark, os.path.join(folder, "hourly_activity")).select("hour", "status", "versions", "orders")
+    return state.read_result(spark, os.path.join(folder, "hourly_activity")).select("hour", "status", "versions", "orders")
 
 
 # --- store and month revenue kept from both feeds -------------------------------------------
@@ -147,6 +147,7 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
     current_path = os.path.join(folder, "current_orders")
     lines_path = os.path.join(folder, "lines")
     result_path = os.path.join(folder, "store_monthly_revenue")
+    touched_path = os.path.join(folder, "touched_store_months")
 
     def on_orders(batch: DataFrame, _):
         s = batch.sparkSession
@@ -155,10 +156,11 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
             before = state.read_current_orders(s, current_path).join(batch.select("order_id").distinct(), "order_id",
                                                                      "left_semi")
             touched = touched.unionByName(_store_months(before)).distinct()
-        touched = touched.checkpoint()
+        touched = state.remember_touched(touched, touched_path)
         state.merge_order_updates(s, current_path, batch)
         if table_exists(s, lines_path):
             refresh_store_months(s, current_path, lines_path, result_path, touched)
+        state.forget_touched(touched, touched_path)
 
     def on_lines(batch: DataFrame, _):
         s = batch.sparkSession
@@ -176,7 +178,7 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
 
 def read_store_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(folder, "store_monthly_revenue")
-    return read_back(spark, path).select("store_id", "month", "orders",
+    return state.read_result(spark, path).select("store_id", "month", "orders",
                                          round_money(F.col("net_revenue").cast(MONEY)).alias("net_revenue"))
 
 
@@ -196,7 +198,8 @@ def incremental_monthly_revenue(spark: SparkSession, folder: str, new_orders: Da
     result_path = os.path.join(folder, "monthly_revenue")
     touched_ids = new_orders.select("order_id").unionByName(new_lines.select("order_id")).distinct()
     before = state.read_current_orders(spark, current_path).join(touched_ids, "order_id", "left_semi")
-    months_before = before.select(month_start("order_date").alias("month")).distinct().checkpoint()
+    touched_path = os.path.join(folder, "touched_months")
+    months_before = state.remember_touched(before.select(month_start("order_date").alias("month")), touched_path)
     state.merge_order_updates(spark, current_path, new_orders)
     state.append_distinct_lines(spark, lines_path, new_lines.select(*LINE_COLUMNS))
     current = state.read_current_orders(spark, current_path).select(*ORDER_COLUMNS)
@@ -209,6 +212,7 @@ def incremental_monthly_revenue(spark: SparkSession, folder: str, new_orders: Da
     rows = (order_totals(None, lines, orders=affected).groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).cast("long").alias("orders"), money_sum("net_revenue").alias("net_revenue")))
     state.upsert_rows(spark, result_path, rows, ["month"], replaced=touched)
+    state.forget_touched(touched, touched_path)
 
 
 def start_monthly_revenue(spark: SparkSession, folder: str, orders: DataFrame, lines: DataFrame) -> None:
@@ -219,10 +223,10 @@ def start_monthly_revenue(spark: SparkSession, folder: str, orders: DataFrame, l
     stored_lines = read_back(spark, os.path.join(folder, "lines")).select(*LINE_COLUMNS)
     rows = (order_totals(None, stored_lines, orders=current).groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).cast("long").alias("orders"), money_sum("net_revenue").alias("net_revenue")))
-    rows.write.mode("overwrite").parquet(os.path.join(folder, "monthly_revenue"))
+    state.write_result(rows, os.path.join(folder, "monthly_revenue"))
 
 
 def read_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return read_back(spark, os.path.join(folder, "monthly_revenue")).select(
+    return state.read_result(spark, os.path.join(folder, "monthly_revenue")).select(
         "month", "orders", round_money(F.col("net_revenue").cast(MONEY)).alias("net_revenue"))
 

@@ -19,13 +19,56 @@ from retail_kpis.operators.versions import ORDER_COLUMNS
 from retail_kpis.session import shared_dir
 from retail_kpis.sources.writers import read_back, table_exists
 
-BUCKETS = 64
+#: A result table lives in one of two folders; a new version is written to the other one.
+SLOTS = ("first", "second")
 CURRENT_COLUMNS = ORDER_COLUMNS + ["versions"]
 PARTITION = "order_month"
 
 
-def bucket_of(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _current_slot(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of a result table."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for slot in SLOTS:
+        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{slot}/_SUCCESS")
+        fs = marker.getFileSystem(conf)
+        if fs.exists(marker):
+            found.append((fs.getFileStatus(marker).getModificationTime(), f"{path}/{slot}"))
+    return max(found)[1] if found else None
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a result table; None before its first write."""
+    slot = _current_slot(spark, path)
+    return read_back(spark, slot) if slot else None
+
+
+def write_result(rows: DataFrame, path: str) -> None:
+    """Write a new version of a result table beside the current one, which stays readable until the new one is complete.
+
+    A stopped write leaves the table as it was.
+    """
+    current = _current_slot(rows.sparkSession, path)
+    slot = SLOTS[current == f"{path}/{SLOTS[0]}"]
+    rows.write.mode("overwrite").parquet(f"{path}/{slot}")
+
+
+def remember_touched(touched: DataFrame, path: str) -> DataFrame:
+    """Add what a batch touches to what earlier, stopped runs have left unfinished, and store both before the batch is merged.
+
+    A rerun then knows what the merge has changed, though it finds the merged state.
+    """
+    spark = touched.sparkSession
+    shared_dir(spark)
+    left = read_result(spark, path)
+    every = (touched if left is None else touched.unionByName(left)).distinct().checkpoint()
+    write_result(every, path)
+    return every
+
+
+def forget_touched(touched: DataFrame, path: str) -> None:
+    """All that was touched has been refreshed."""
+    write_result(touched.limit(0), path)
 
 
 def _order_month():
@@ -144,19 +187,16 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]
 
     Keys in ``replaced`` that are absent from ``rows`` are deleted. Result
     tables are aggregates bounded by the calendar and the store list, so the
-    table is rewritten whole; the merged rows are checkpointed first so the
-    write never reads the files it replaces.
+    table is rewritten whole, as a new version beside the current one.
     """
     replaced = rows if replaced is None else replaced
-    if not table_exists(spark, path):
-        rows.write.mode("overwrite").parquet(path)
+    stored = read_result(spark, path)
+    if stored is None:
+        write_result(rows, path)
         return
-    shared_dir(spark)
-    stored = read_back(spark, path)
     gone = replaced.select(*keys).distinct()
     kept = stored.join(gone, key_match(stored, gone, keys), "left_anti")
-    merged = kept.unionByName(rows.select(*stored.columns)).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
+    write_result(kept.unionByName(rows.select(*stored.columns)), path)
 
 
 def upsert_partitioned(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], partition: str) -> None:

@@ -12,7 +12,6 @@ from retail_kpis.sources.tables import Tables
 
 def test_monthly_buyers_within_five_percent(spark, sf001):
     exact = {r[0]: r[1] for r in completed(current_orders(Tables(spark, sf001).sales_orders))
-             .filter(F.col("customer_id").isNotNull())
              .groupBy(F.trunc("order_date", "month")).agg(F.count_distinct("customer_id")).collect()}
     got = {r["month"]: r["buyers_approx"] for r in jobs.approx_monthly_buyers(spark, sf001).collect()}
     assert got.keys() == exact.keys()

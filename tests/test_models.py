@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -85,9 +86,11 @@ def test_product_recommendations_are_new_ranked_products(spark, sf001):
         assert list(group["rank"]) == list(range(1, len(group) + 1)) and len(group) <= 5
         assert group["score"].is_monotonic_decreasing
         assert not group["product_id"].duplicated().any()
-    # Most buyers get a full list: the catalogue is much larger than any one customer's purchases.
-    full = (recs.groupby("customer_id").size() == 5).mean()
-    assert full > 0.9
+    # Every buyer gets a full list as long as others have bought five products that they have not.
+    sold = len({p for _, p in bought})
+    has = Counter(c for c, _ in bought)
+    got = recs.groupby("customer_id").size().to_dict()
+    assert all(got.get(c, 0) == min(5, sold - k) for c, k in has.items())
 
 
 PUBLISHED = {"monthly_revenue": jobs.on_monthly_revenue, "order_status_mix": jobs.on_order_status_mix}

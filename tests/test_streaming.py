@@ -66,7 +66,7 @@ def test_upsert_rows_replaces_null_keys(spark, tmp_path):
     state.upsert_rows(spark, path, spark.createDataFrame([(None, 1), ("a", 1)], schema), ["status"])
     state.upsert_rows(spark, path, spark.createDataFrame([(None, 5)], schema), ["status"])
     state.upsert_rows(spark, path, spark.createDataFrame([(None, 5)], schema), ["status"])
-    got = sorted((r.status or "", r.n) for r in spark.read.parquet(path).collect())
+    got = sorted((r.status or "", r.n) for r in state.read_result(spark, path).collect())
     assert got == [("", 5), ("a", 1)]
 
 
