@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from retail_kpis.llm.corpus import documents
 from retail_kpis.llm.memo import Memo, slices
 
+#: Arcs that are remembered after they were looked up in a state's ranges.
+KNOWN_ARCS = 500_000
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 #: White space as the tokenizer's normaliser sees it.
 WHITE_SPACE = r"\t\n\x0b\x0c\r \x85\xa0  -     　"
@@ -50,10 +52,24 @@ class BpeAutomaton:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str = ""):
         self.vocabulary, self.end = vocabulary, end
-        self.longest = max((len(t.removesuffix(end) if end else t) for t in vocabulary), default=1)
+        self.inner, self.final = self._endings()
         self._number(merges)
         self._build(merges)
         self.ranges: dict[int, array] = {}
+        self.arcs: dict[int, bool] = {}
+
+    def _endings(self) -> tuple[dict, dict]:
+        """Tries of the tokens read backwards, for those inside a word and those that may end one; ids stand under ""."""
+        inner: dict = {}
+        final: dict = {} if self.end else inner
+        for token, i in self.vocabulary.items():
+            node = inner
+            if self.end and token.endswith(self.end):
+                node, token = final, token.removesuffix(self.end)
+            for c in reversed(token):
+                node = node.setdefault(c, {})
+            node[""] = i
+        return inner, final
 
     def _number(self, merges: list[tuple[str, str]]) -> None:
         """Number tokens depth first, later merges before earlier ones, and count those that start from each."""
@@ -105,7 +121,10 @@ class BpeAutomaton:
                 else:
                     merged += (low, high)
             bounds = self.ranges[state] = array("i", merged)
-        return not bisect_right(bounds, self.number_of[token]) & 1
+        if len(self.arcs) >= KNOWN_ARCS:
+            self.arcs.clear()
+        accepted = self.arcs[state << 32 | token] = not bisect_right(bounds, self.number_of[token]) & 1
+        return accepted
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """Ids of sorted words written in the vocabulary's characters.
@@ -114,7 +133,7 @@ class BpeAutomaton:
         that token. The path is read back from the end. States depend only on what precedes them,
         so those of a beginning shared with the previous word are kept.
         """
-        get, accepts, end, longest = self.vocabulary.get, self.accepts, self.end, self.longest
+        accepts, known = self.accepts, self.arcs.get
         last: list[int | None] = [None]
         taken, previous, found = [0], "", []
         for word in words:
@@ -125,13 +144,25 @@ class BpeAutomaton:
                 shared += 1
             del last[shared + 1:], taken[shared + 1:]
             for i in range(shared + 1, n + 1):
-                suffix = end if i == n else ""
-                for j in range(max(0, i - longest), i):
-                    token = get(word[j:i] + suffix)
-                    if token is not None and (not j or (taken[j] and accepts(last[j], token))):
-                        last.append(token)
-                        taken.append(i - j)
+                node, starts, tokens = self.final if i == n else self.inner, [], []
+                for j in range(i - 1, -1, -1):
+                    node = node.get(word[j])
+                    if node is None:
                         break
+                    if "" in node:
+                        starts.append(j)
+                        tokens.append(node[""])
+                while starts:
+                    j, token = starts.pop(), tokens.pop()
+                    if j:
+                        if not taken[j]:
+                            continue
+                        accepted = known(last[j] << 32 | token)
+                        if not (accepts(last[j], token) if accepted is None else accepted):
+                            continue
+                    last.append(token)
+                    taken.append(i - j)
+                    break
                 else:
                     last.append(None)
                     taken.append(0)
