@@ -105,13 +105,16 @@ def _span(text: Column, kind: str, strict: bool) -> Callable[[Column], Column]:
 def candidates(text: Column) -> Column:
     """All candidate spans of a text, by kind and start. ``base`` marks the well-formed ones.
 
-    Positions count characters; the end is exclusive. Numbers of fewer than 13 digits are no card candidates.
+    Positions count characters; the end is exclusive. Numbers of fewer
+    than 13 digits are no card candidates, nor parts over 255 a network address.
     """
     found = []
     for i, (kind, pattern) in enumerate(PATTERNS):
         matches = _matches(text, pattern)
         if kind == "card":
             matches = F.filter(matches, lambda x: F.length(_digits(x.found)).between(13, 19))
+        elif kind == "ip":
+            matches = F.filter(matches, lambda x: _well_formed("ip", x.found))
         found.append(F.transform(matches, _span(text, kind, i < len(KINDS))))
     every = F.sort_array(F.concat(*found))
     return F.when(text.rlike(r"[0-9@]|[(\[]at[)\]]"), every).otherwise(F.array().cast(
