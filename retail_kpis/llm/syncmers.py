@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from retail_kpis.llm.corpus import documents
 from retail_kpis.llm.memo import slices
-from retail_kpis.session import shared_dir
+from retail_kpis.session import work_dir
 
 K, S = 15, 5
 #: Anchors that a fingerprint keeps.
@@ -169,12 +169,14 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     Documents follow each other by descending id, null ids last and equal ids by a
     hash of their text; the first follows the last. Null text counts as empty. Texts
     are shuffled once, into ranges of ids; only the first and last row of each range
-    meet again to be compared across it. Other columns are not read.
+    meet again to be compared across it. Results are kept in a table in the shared folder. Other columns are not read.
     """
-    shared_dir(docs.sparkSession)
     order = [F.desc_nulls_last("doc_id"), F.xxhash64("text").asc()]
     ranged = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    found = ranged.mapInPandas(_within_parts, f"{RESULT}, part long, is_last boolean, text string").checkpoint()
+    table = work_dir(docs.sparkSession, "document_fingerprints")
+    (ranged.mapInPandas(_within_parts, f"{RESULT}, part long, is_last boolean, text string")
+     .write.option("compression", "zstd").parquet(table))
+    found = docs.sparkSession.read.parquet(table)
     edges = found.where("part is not null").select("doc_id", "part", "is_last", "text")
     by_part = Window.orderBy("part")
     firsts = edges.where("not is_last").select("part", F.col("text").alias("head"))
