@@ -27,9 +27,9 @@ from retail_kpis.plans import orders as feed
 from retail_kpis.plans import payments as pay
 from retail_kpis.plans import products as prod
 from retail_kpis.plans import sales
-from retail_kpis.plans import quality
+from retail_kpis.plans import quality, replenishment, stores, suppliers
 from retail_kpis.session import shared_dir, work_dir
-from retail_kpis.sources import load, publish, writers
+from retail_kpis.sources import load, publish, repair, writers
 from retail_kpis.sources.tables import Tables
 
 
@@ -269,6 +269,11 @@ def revenue_restatement(spark: SparkSession, tables_dir: str, cutoff=feed.CUTOFF
     return feed.revenue_restatement(then, now, last_month)
 
 
+def order_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return feed.order_backlog_by_day(t.sales_orders, t.order_lines)
+
+
 # --- campaigns ------------------------------------------------------------------
 
 def campaign_attributed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,6 +290,11 @@ def campaign_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return camp.campaign_overlap(_t(spark, tables_dir).campaign_contacts)
 
 
+def campaign_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return camp.campaign_uplift(t.campaigns, t.campaign_contacts, t.customers, _totals(t))
+
+
 # --- products and returns --------------------------------------------------------
 
 def _baskets(t: Tables) -> DataFrame:
@@ -406,6 +416,45 @@ def inventory_value_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.inventory_value_by_store(t.inventory, t.products, t.stores)
 
 
+def plan_stock_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replenishment.plan_stock_transfers(_t(spark, tables_dir).inventory)
+
+
+def plan_replenishment(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
+    """Writes purchase orders and unplanned pairs under a fresh folder of the shared folder."""
+    t = _t(spark, tables_dir)
+    return replenishment.plan_replenishment(t.inventory, _lines(t), t.products, t.suppliers,
+                                            work_dir(spark, "plan_replenishment"), as_of)
+
+
+# --- stores and suppliers -------------------------------------------------------------
+
+def order_value_bands_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stores.order_value_bands_by_store(_totals(t), t.stores)
+
+
+def store_profit_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stores.store_profit_statement(_totals(t), _lines(t), t.products, t.product_returns, t.employees, t.stores)
+
+
+def expansion_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stores.expansion_cities(t.customers, t.stores, _totals(t))
+
+
+def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return suppliers.supplier_scorecard(t.suppliers, t.products, current_orders(t.sales_orders), t.order_lines, t.product_returns)
+
+
+def load_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes accepted and rejected suppliers under a fresh folder of the shared folder."""
+    t = _t(spark, tables_dir)
+    return suppliers.load_suppliers(t.suppliers, t.products, work_dir(spark, "load_suppliers"))
+
+
 # The sixteen indicators of the sales dashboard, as functions of the extracts.
 DASHBOARD = {
     "monthly_revenue": on_monthly_revenue,
@@ -474,6 +523,18 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  work_dir(spark, "quarantine_invalid_rows"))
 
 
+def repair_coded_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the repaired tables under a fresh folder of the shared folder."""
+    return repair.repair_coded_values(_t(spark, tables_dir).as_dict(), work_dir(spark, "repair_coded_values"))
+
+
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes merged customers, orders and contacts under a fresh folder of the shared folder."""
+    t = _t(spark, tables_dir)
+    return repair.merge_duplicate_customers(t.customers, t.sales_orders, t.campaign_contacts,
+                                            work_dir(spark, "merge_duplicate_customers"))
+
+
 # --- loading and writing ---------------------------------------------------------------------
 
 def load_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -551,6 +612,12 @@ def campaign_response_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.campaign_response_model(features)
 
 
+def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uses checkpoints in the shared folder."""
+    shared_dir(spark)
+    return models.repeat_purchase_model(_completed(_t(spark, tables_dir)))
+
+
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
     return models.monthly_revenue_forecast(_totals(t), t.stores, as_of=as_of)

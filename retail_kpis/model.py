@@ -64,6 +64,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("campaign_id", _L), T.StructField("customer_id", _L), T.StructField("responded", _B)]),
 }
 
+# Extracts that may be absent; they then count as empty.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "suppliers": T.StructType([
+        T.StructField("supplier_id", _L), T.StructField("name", _S), T.StructField("country", _S),
+        T.StructField("delivery_days", _I), T.StructField("rating", _dec(4, 1))]),
+}
+
 # The twelve tables in load order: every parent comes before its children.
 TABLES: list[str] = [
     "stores", "categories", "employees", "campaigns", "customers", "products",

@@ -7,8 +7,9 @@ fixed (estimates, models) have none.
 
 from __future__ import annotations
 
-from retail_kpis.plans import campaigns, customers, inventory, orders, payments, products, quality, sales
-from retail_kpis.sources import load
+from retail_kpis.plans import (campaigns, customers, inventory, orders, payments, products, quality, replenishment, sales,
+                               stores, suppliers)
+from retail_kpis.sources import load, repair
 
 ORACLES: dict[str, str] = {
     "monthly_revenue": sales.MONTHLY_REVENUE_SQL,
@@ -76,6 +77,15 @@ ORACLES: dict[str, str] = {
     "check_type_limits": quality.CHECK_TYPE_LIMITS_SQL,
     "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
     "duplicate_rows_report": quality.DUPLICATE_ROWS_REPORT_SQL,
+    "campaign_uplift": campaigns.CAMPAIGN_UPLIFT_SQL,
+    "order_backlog_by_day": orders.ORDER_BACKLOG_BY_DAY_SQL,
+    "order_value_bands_by_store": stores.ORDER_VALUE_BANDS_BY_STORE_SQL,
+    "store_profit_statement": stores.STORE_PROFIT_STATEMENT_SQL,
+    "supplier_scorecard": suppliers.SUPPLIER_SCORECARD_SQL,
+    "load_suppliers": suppliers.LOAD_SUPPLIERS_SQL,
+    "plan_stock_transfers": replenishment.PLAN_STOCK_TRANSFERS_SQL,
+    "plan_replenishment": replenishment.PLAN_REPLENISHMENT_SQL,
+    "repair_coded_values": repair.REPAIR_CODED_VALUES_SQL,
     "load_typed_table": load.LOAD_TYPED_TABLE_SQL,
     "reload_table": load.RELOAD_TABLE_SQL,
     "write_partitioned_facts": load.WRITE_PARTITIONED_FACTS_SQL,

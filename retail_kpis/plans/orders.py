@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_kpis.functions.money import ratio, round_money
+from retail_kpis.functions.money import money_sum, net_amount, ratio, round_money
 from retail_kpis.functions.sqltext import LINES, NET_AMOUNT, ORDER_TOTALS, REVENUE_LINES, money_sql, ratio_sql, with_
+from retail_kpis.operators.measures import distinct_lines
 from retail_kpis.operators.versions import ORDER_COLUMNS
 
 CUTOFF = dt.datetime(2025, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
@@ -90,6 +91,28 @@ def revenue_restatement(monthly_then: DataFrame, monthly_now: DataFrame, last_mo
                       F.coalesce("orders_now", F.lit(0)).cast("long").alias("orders_now"))
 
 
+def order_backlog_by_day(sales_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Orders still pending at the end of each UTC day with versions, those that opened and closed, and their value.
+
+    Each order only adds its changes between open and not open; the running
+    totals then read one row per day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / 86400).cast("int"))
+    last = (sales_orders.groupBy("order_id", day.alias("day"))
+            .agg(F.max_by(F.coalesce("status", F.lit("")), "updated_at").alias("status")))
+    is_open = (F.col("status") == "pending").cast("int")
+    before = F.lag(is_open, 1, 0).over(Window.partitionBy("order_id").orderBy("day"))
+    changes = last.select("order_id", "day", (is_open - before).alias("change"))
+    values = distinct_lines(order_lines).groupBy("order_id").agg(money_sum(net_amount()).alias("value"))
+    days = (changes.where("change <> 0").join(values, "order_id", "left").groupBy("day")
+            .agg(F.count_if(F.col("change") > 0).alias("opened_orders"), F.count_if(F.col("change") < 0).alias("closed_orders"),
+                 money_sum(F.col("change") * F.col("value")).alias("value")))
+    every = last.select("day").distinct().join(days, "day", "left").fillna(0)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return every.select("day", F.sum(F.col("opened_orders") - F.col("closed_orders")).over(so_far).alias("open_orders"),
+                        "opened_orders", "closed_orders", round_money(F.sum("value").over(so_far)).alias("open_value"))
+
+
 # --- reference SQL (DuckDB over the raw extracts) stating what each query returns --------------
 
 _VERSIONS = ("versions AS (SELECT DISTINCT order_id, customer_id, employee_id, store_id, order_date, status, channel, "
@@ -152,3 +175,17 @@ SELECT month, {money_sql('coalesce(t.rev, 0)')} AS revenue_then, {money_sql('coa
        {money_sql('coalesce(n.rev, 0) - coalesce(t.rev, 0)')} AS restated,
        coalesce(t.orders, 0)::BIGINT AS orders_then, coalesce(n.orders, 0)::BIGINT AS orders_now
 FROM then_m t FULL JOIN now_m n USING (month) WHERE month <= DATE '2025-12-01' ORDER BY month"""
+
+ORDER_BACKLOG_BY_DAY_SQL = with_(LINES) + f""",
+days AS (SELECT DISTINCT updated_at::DATE AS day FROM sales_orders),
+versions AS (SELECT DISTINCT order_id, status, updated_at FROM sales_orders),
+spans AS (SELECT order_id, status, updated_at::DATE AS since,
+                 lead(updated_at::DATE, 1, DATE '9999-12-31') OVER (PARTITION BY order_id ORDER BY updated_at) AS until FROM versions),
+worth AS (SELECT order_id, sum({NET_AMOUNT}) AS value FROM lines GROUP BY 1),
+open_now AS (SELECT day, order_id, value FROM days JOIN spans ON since <= day AND day < until AND status = 'pending'
+             LEFT JOIN worth USING (order_id)),
+open_before AS (SELECT day, order_id FROM days JOIN spans ON since <= day - 1 AND day - 1 < until AND status = 'pending')
+SELECT day, count(n.order_id)::BIGINT AS open_orders,
+       (count(n.order_id) FILTER (WHERE b.order_id IS NULL))::BIGINT AS opened_orders,
+       (count(b.order_id) FILTER (WHERE n.order_id IS NULL))::BIGINT AS closed_orders, {money_sql('coalesce(sum(value), 0)')} AS open_value
+FROM days LEFT JOIN (open_now n FULL JOIN open_before b USING (day, order_id)) USING (day) GROUP BY day"""

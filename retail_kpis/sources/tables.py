@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_kpis.model import RAW_SCHEMAS
+from retail_kpis.model import OPTIONAL_SCHEMAS, RAW_SCHEMAS
 
 
 def table_path(tables_dir: str, table: str) -> str:
@@ -22,8 +22,16 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(tables_dir, table))
 
 
+def read_optional(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Scan an extract that may be absent; without it, the table is empty."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, table))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.schema(OPTIONAL_SCHEMAS[table]).parquet(table_path(tables_dir, table))
+    return spark.createDataFrame([], OPTIONAL_SCHEMAS[table])
+
+
 class Tables:
-    """Lazy access to the twelve extracts of one folder: ``Tables(spark, d).order_lines``."""
+    """Lazy access to the extracts of one folder: ``Tables(spark, d).order_lines``. ``as_dict`` has the twelve required ones."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
@@ -31,10 +39,11 @@ class Tables:
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, table: str) -> DataFrame:
-        if table.startswith("_") or table not in RAW_SCHEMAS:
+        if table.startswith("_") or table not in RAW_SCHEMAS | OPTIONAL_SCHEMAS:
             raise AttributeError(table)
         if table not in self._cache:
-            self._cache[table] = read_table(self.spark, self.tables_dir, table)
+            read = read_table if table in RAW_SCHEMAS else read_optional
+            self._cache[table] = read(self.spark, self.tables_dir, table)
         return self._cache[table]
 
     def __getitem__(self, table: str) -> DataFrame:

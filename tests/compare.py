@@ -9,13 +9,14 @@ import os
 
 import duckdb
 
-from retail_kpis.model import RAW_SCHEMAS
+from retail_kpis.model import OPTIONAL_SCHEMAS, RAW_SCHEMAS
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_SCHEMAS:
+    optional = [t for t in OPTIONAL_SCHEMAS if os.path.exists(os.path.join(folder, f"{t}.parquet"))]
+    for table in [*RAW_SCHEMAS, *optional]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, table)}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
