@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_kpis.functions.dates import month_start
+from retail_kpis.session import shared_dir
 
 
 def approx_monthly_buyers(completed_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -42,18 +45,28 @@ def approx_top_products(revenue_lines: DataFrame, share: float = 0.005) -> DataF
             .select("product_id", F.col("n").cast("double").alias("lines_approx")))
 
 
-def frequent_itemsets(revenue_lines: DataFrame, min_support: float = 0.002, max_size: int = 3) -> DataFrame:
+def frequent_itemsets(basket_items: DataFrame, min_support: float = 0.002, max_size: int = 3) -> DataFrame:
     """Product sets of 1 to ``max_size`` items contained in at least ``min_support`` of baskets.
 
-    Baskets are the distinct products of each completed order (only order_id
-    and product_id are read); mining uses Spark ML's parallel FP-Growth.
+    ``basket_items`` holds each product of an order once. Sets grow by one product
+    at a time, and only from sets that are frequent themselves: a basket's larger
+    sets are its frequent smaller ones with one more frequent product, so sets
+    beyond ``max_size`` are never built. Uses checkpoints in the shared folder.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = revenue_lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
-    n = baskets.select(F.count(F.lit(1))).scalar()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.filter(F.size("items") <= max_size)
-    return sets.select(F.array_sort("items").cast("array<bigint>").alias("items"),
-                       F.size("items").cast("int").alias("size"), F.col("freq").cast("long").alias("baskets"),
-                       (F.col("freq").cast("double") / n.cast("double")).alias("support"))
+    shared_dir(basket_items.sparkSession)
+    baskets = basket_items.select("order_id", "product_id").checkpoint()
+    n = baskets.select(F.count_distinct("order_id")).first()[0]
+
+    def frequent(found: DataFrame) -> DataFrame:
+        return found.groupBy("items").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= min_support * n).checkpoint()
+
+    sets = baskets.select("order_id", F.array("product_id").alias("items"))
+    levels = [frequent(sets)]
+    single = baskets.join(levels[0].select(F.col("items")[0].alias("product_id")), "product_id", "left_semi")
+    for _ in range(1, max_size):
+        sets = (sets.join(levels[-1], "items", "left_semi").join(single, "order_id")
+                .where(F.col("product_id") > F.element_at("items", -1))
+                .select("order_id", F.concat("items", F.array("product_id")).alias("items")))
+        levels.append(frequent(sets))
+    return reduce(DataFrame.unionByName, levels).select(
+        "items", F.size("items").alias("size"), "baskets", (F.col("baskets") / F.lit(float(max(n, 1)))).alias("support"))

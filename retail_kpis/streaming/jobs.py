@@ -63,46 +63,34 @@ def order_lines_stream_append(spark: SparkSession, source: str, table: str, chec
 
 
 def feed_hourly_activity_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
-                                files_per_batch: int | None = None, once: bool = True,
-                                delay: str = "2 hours"):
-    """Versions and distinct orders written per UTC hour and status, from the feed read in write order.
-
-    Repeats are dropped within the watermark (a repeat that arrives after its
-    hour closed is late and dropped too, which is right for a copy). Streaming
-    state holds one count per (hour, status, order), never a set per hour, so a
-    busy hour spreads over as many state keys as it has orders. Each
-    micro-batch upserts the absolute counts it changed into ``folder/order_hours``
-    (partitioned by UTC day) and recomputes the (hour, status) rows it touched into
-    ``folder/hourly_activity``; both writes carry absolute values, so a
-    micro-batch replayed after a restart changes nothing. An hour's state is
-    released once the watermark passes it.
+                                files_per_batch: int | None = None, once: bool = True):
+    """Versions and distinct orders written per UTC hour and status, from the feed read as a stream.
+
+    Each version is stored once in ``folder/versions``, partitioned by UTC day, and
+    the hours that a micro-batch touches are counted again from there into
+    ``folder/hourly_activity``. Once the feed has moved past an hour, its count is closed: it costs
+    no streaming state, and its day is only read again if a late version arrives.
+    Late versions are counted like any others, and repeats and replays change nothing.
     """
-    feed = (_source(spark, "sales_orders", source, files_per_batch)
-            .withWatermark("updated_at", delay)
-            .dropDuplicatesWithinWatermark(["order_id", "updated_at"]))
-    per_order = (feed.groupBy(F.window("updated_at", "1 hour").alias("w"), "status", "order_id")
-                 .agg(F.count(F.lit(1)).alias("versions")))
-    order_hours = os.path.join(folder, "order_hours")
-    hourly = os.path.join(folder, "hourly_activity")
-
-    def upsert(batch: DataFrame, _):
+    feed = _source(spark, "sales_orders", source, files_per_batch)
+    versions = os.path.join(folder, "versions")
+    hour = F.window("updated_at", "1 hour").getField("start").alias("hour")
+
+    def count(batch: DataFrame, _):
         s = batch.sparkSession
-        rows = batch.select(F.col("w.start").alias("hour"), "status", "order_id", F.col("versions").cast("long"))
         # Day number since 1970-01-01 UTC: the same partition whatever the session time zone.
-        rows = rows.withColumn("day", F.floor(F.col("hour").cast("long") / 86400).cast("int")).persist()
-        days = state.touched_partitions(rows, "day")
-        state.upsert_partitioned(s, order_hours, rows, ["hour", "status", "order_id"], "day")
-        stored = read_back(s, order_hours).filter(F.col("day").isin(days))
-        touched = rows.select("hour", "status").distinct()
+        day = F.floor(F.unix_seconds("updated_at") / 86400).cast("int").alias("day")
+        rows = batch.select("order_id", "updated_at", "status", day)
+        state.append_distinct(s, versions, rows, ["order_id", "updated_at"], "day")
+        stored = (read_back(s, versions).filter(F.col("day").isin(state.touched_partitions(rows, "day")))
+                  .select(hour, "status", "order_id"))
+        touched = rows.select(hour, "status").distinct()
         counts = (stored.join(touched, state.key_match(stored, touched, ["hour", "status"]), "left_semi")
-                  .groupBy("hour", "status")
-                  .agg(F.sum("versions").cast("long").alias("versions"),
-                       F.count(F.lit(1)).cast("long").alias("orders")))
-        state.upsert_rows(s, hourly, counts, ["hour", "status"])
-        rows.unpersist()
+                  .groupBy("hour", "status", "order_id").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("hour", "status").agg(F.sum("n").alias("versions"), F.count(F.lit(1)).alias("orders")))
+        state.upsert_rows(s, os.path.join(folder, "hourly_activity"), counts, ["hour", "status"])
 
-    writer = per_order.writeStream.outputMode("update").foreachBatch(upsert)
-    return _run(writer, checkpoint, once)
+    return _run(feed.writeStream.foreachBatch(count), checkpoint, once)
 
 
 def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -199,41 +199,26 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]
     write_result(kept.unionByName(rows.select(*stored.columns)), path)
 
 
-def upsert_partitioned(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], partition: str) -> None:
-    """Replace the rows of ``keys`` found in ``rows`` in a table partitioned by ``partition``.
-
-    Only the partitions that ``rows`` touch are read and rewritten (dynamic
-    partition overwrite); keys match NULL to NULL. Rows are rebalanced on the
-    partition column so each partition is written in few files, and adaptive
-    execution splits a heavy one; the merged rows are checkpointed first so the write
-    never reads the files it replaces. ``rows`` carry absolute values, so
-    applying them twice changes nothing.
+def append_distinct(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], partition: str | None = None) -> None:
+    """Append the batch's rows whose ``keys`` are not stored yet; the table holds one row for each.
+
+    Only the stored keys are read, and with ``partition`` only those of the
+    partitions that the batch touches. A batch applied twice appends nothing the
+    second time, and Spark commits an append only when all of its tasks succeeded.
     """
-    if not table_exists(spark, path):
-        rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(path)
-        return
     shared_dir(spark)
-    stored = read_back(spark, path)
-    touched = stored.filter(F.col(partition).isin(touched_partitions(rows, partition)))
-    new_keys = rows.select(*keys)
-    kept = touched.join(new_keys, key_match(touched, new_keys, keys), "left_anti")
-    merged = kept.unionByName(rows.select(*stored.columns)).hint("rebalance", partition).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    new = batch.dropDuplicates(keys)
+    if table_exists(spark, path):
+        stored = read_back(spark, path)
+        if partition:
+            stored = stored.filter(F.col(partition).isin(touched_partitions(batch, partition)))
+        stored = stored.select(*keys)
+        new = new.join(stored, key_match(new, stored, keys), "left_anti").checkpoint()
+    if partition:
+        new = new.hint("rebalance", partition)
+    new.write.mode("append").parquet(path, partitionBy=partition)
 
 
 def append_distinct_lines(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Append the batch's lines whose line_id is not stored yet; the table holds one row per line_id.
-
-    Existing ids are read from the line_id column alone. A batch applied
-    twice appends nothing the second time, and Spark commits an append only
-    when all of its tasks succeeded.
-    """
-    incoming = batch.dropDuplicates(["line_id"])
-    if not table_exists(spark, path):
-        incoming.write.mode("overwrite").parquet(path)
-        return
-    shared_dir(spark)
-    stored_ids = read_back(spark, path).select("line_id")
-    new = incoming.join(stored_ids, "line_id", "left_anti").select(*incoming.columns).checkpoint()
-    new.write.mode("append").parquet(path)
+    """Append the batch's lines whose line_id is not stored yet."""
+    append_distinct(spark, path, batch, ["line_id"])

@@ -90,6 +90,15 @@ def test_hourly_activity_counts_versions_and_orders(spark, tmp_path):
     assert got == [(ten, "", 2, 1), (ten, "completed", 1, 1), (ten, "pending", 3, 3), (eleven, "completed", 1, 1)]
 
 
+def test_late_versions_are_counted(spark, tmp_path):
+    source, folder, ckpt = (str(tmp_path / n) for n in ("source", "state", "checkpoint"))
+    for i, day in enumerate(["2025-01-09", "2025-01-20", "2025-01-01"]):
+        drop_file(spark, [version(1, "pending", f"{day} 10:00"), version(2, "pending", "2025-01-09 10:30")], source, f"part{i}")
+        streams.feed_hourly_activity_stream(spark, f"{source}/*", folder, ckpt, files_per_batch=1)
+    got = sorted((r.versions, r.orders) for r in streams.read_hourly_activity(spark, folder).collect())
+    assert got == [(1, 1), (1, 1), (2, 2)]
+
+
 def test_incremental_monthly_revenue_matches_a_full_recompute(spark, tmp_path):
     folder = str(tmp_path / "monthly")
     lines_schema = RAW_SCHEMAS["order_lines"]
