@@ -11,6 +11,7 @@ import pytest
 
 from retail_kpis import jobs
 from retail_kpis.functions.sqltext import ORDER_TOTALS, REVENUE_LINES, with_
+from retail_kpis.plans import models
 from retail_kpis.sources import publish
 from retail_kpis.sources.tables import Tables
 from tests.compare import duckdb_rows
@@ -93,6 +94,35 @@ def test_product_recommendations_are_new_ranked_products(spark, sf001):
     assert all(got.get(c, 0) == min(5, sold - k) for c, k in has.items())
 
 
+def test_rarely_bought_products_are_recommended(spark):
+    # Made up: 60 customers buy from 200 common products, and 8 from 10 products that nobody else wants.
+    bought = [(c, p) for c in range(60) for p in range(200) if (c + p) % 4]
+    bought += [(100 + c, 1000 + p) for c in range(8) for p in range(10) if p != c]
+    lines = spark.createDataFrame([(c, p, k) for k, (c, p) in enumerate(bought)], "customer_id long, product_id long, order_id long")
+    products = lines.select("product_id", lines.product_id.cast("string").alias("name")).distinct()
+    first = {r.customer_id: r.product_id for r in models.product_recommendations(lines, products).where("rank = 1").collect()}
+    assert [first[100 + c] for c in range(8)] == [1000 + c for c in range(8)]
+
+
+def test_best_new_products_equal_scoring_every_pair(spark):
+    draw = np.random.default_rng(3)
+    tastes, traits, has = draw.normal(size=(23, 4)), draw.normal(size=(57, 4)), draw.random((23, 57)) < 0.3
+    has[5] = True
+    has[6, 3:] = True
+
+    def factors(rows):
+        return spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "id int, features array<float>")
+
+    bought = spark.createDataFrame([(int(u), int(i)) for u, i in np.argwhere(has)], "u int, i int")
+    got: dict = {}
+    for r in models.best_new_products(factors(tastes), factors(traits), bought, 5, people=7, products=10).collect():
+        got.setdefault(r.u, []).append((r.score, r.i))
+    scores = np.where(has, -np.inf, tastes @ traits.T)
+    for u in range(23):
+        want = [int(i) for i in np.argsort(-scores[u])[:5] if not has[u, i]]
+        assert [i for _, i in sorted(got.get(u, []), reverse=True)[:5]] == want
+
+
 PUBLISHED = {"monthly_revenue": jobs.on_monthly_revenue, "order_status_mix": jobs.on_order_status_mix}
 
 
