@@ -146,7 +146,9 @@ class OpenSequences:
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``size`` tokens.
 
-    Each partition packs its own pieces, longest first, and numbers its sequences apart from the others'.
+    Each partition packs its own pieces and numbers its sequences apart from the others'.
+    Pieces come in the order of a hash, so that long and short ones are mixed: after all
+    long ones, most sequences with room for short ones would be closed.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +163,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_sequences: int = O
             yield batch
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    ordered = pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids_crc32")
+    ordered = pieces.sortWithinPartitions(F.xxhash64("ids_crc32", "doc_id", "start"), "doc_id", "start", "ids_crc32")
     return ordered.mapInPandas(run, f"{schema}, {PLACES}")
 
 

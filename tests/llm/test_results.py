@@ -58,6 +58,14 @@ def test_fullest_sequence_closes_first():
     assert [opened.place(n) for n in (6, 7, 8, 3, 4)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
 
 
+def test_many_long_pieces_still_fill_sequences(spark):
+    draw = random.Random(9)
+    lengths = [draw.randint(520, 800) if k % 5 < 2 else draw.randint(50, 500) for k in range(40_000)]
+    pieces = spark.createDataFrame([(k, 0, n, k) for k, n in enumerate(lengths)], "doc_id long, start long, length long, ids_crc32 long")
+    sequences = packing.pack(pieces.coalesce(1)).select("sequence_id").distinct().count()
+    assert sequences < 1.03 * sum(lengths) / 1024
+
+
 def test_longest_match_counts_equal_greedy_splitting():
     vocabulary = ["a", "b", "c", "ab", "abc", "bca", "cab", "abcab", "bb"]
     counter = piece_counts.PieceCounter(vocabulary)
