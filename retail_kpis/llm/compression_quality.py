@@ -85,15 +85,16 @@ def _inputs(measures: np.ndarray, centre, spread) -> np.ndarray:
     return np.c_[scaled, scaled[:, 1] ** 2, np.ones(len(scaled))]
 
 
-def train(texts: list[str], labels: list[int]) -> QualityModel:
+def train(texts: list[str], labels: list[int], shift: float = 0.0) -> QualityModel:
     """Build both dictionaries from every other sampled text of each class and calibrate on the rest.
 
     Without two texts of each class the model is constant at the smoothed share of good texts.
+    ``shift`` is added to all log-odds, for texts that don't have the usual mix of classes.
     """
     share = (sum(labels) + 0.5) / (len(labels) + 1)
     good, bad = ([t for t, y in zip(texts, labels) if y == k and t] for k in (1, 0))
     if len(good) < 2 or len(bad) < 2:
-        return QualityModel(b" " * 8, b" " * 8, curve=(0.0, 0.0, 0.0, float(np.log(share / (1 - share)))))
+        return QualityModel(b" " * 8, b" " * 8, curve=(0.0, 0.0, 0.0, float(np.log(share / (1 - share)) + shift)))
     dictionaries = _dictionary(good[::2]), _dictionary(bad[::2])
     measures = Compressors(*dictionaries).measure(good[1::2] + bad[1::2])
     target = np.r_[np.ones(len(good[1::2])), np.zeros(len(bad[1::2]))]
@@ -104,6 +105,7 @@ def train(texts: list[str], labels: list[int]) -> QualityModel:
         p = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
         curvature = (inputs * (p * (1 - p) + 1e-3)[:, None]).T @ inputs + 0.1 * np.eye(4)
         curve += np.clip(np.linalg.solve(curvature, inputs.T @ (target - p) - 0.1 * curve), -1, 1)
+    curve[-1] += shift
     return QualityModel(*dictionaries, tuple(centre), tuple(spread), tuple(curve))
 
 

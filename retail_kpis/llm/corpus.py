@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, folds: int,
-                    held_out: int) -> tuple[list[str], list[int]]:
+                    held_out: int) -> tuple[list[str], list[int], float]:
     """Whole texts and 0/1 labels of at most ``per_class`` documents of each class, outside the held-out fold.
 
+    The third result is what to add to log-odds learnt from the sample so that they hold
+    for all labelled documents: a class that is sampled more thinly than the other is more common than it seems.
+
     The sample is drawn by a hash of the id from the labels alone, so at most
     ``2 * per_class`` ids are broadcast and as many texts reach the driver.
     Rows without an id, label or text are left out. The result is ordered by
@@ -30,6 +35,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     usable = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
               .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & (fold(F.col("doc_id"), folds) != held_out))
               .withColumn("draw", F.xxhash64("doc_id")))
+    sizes = dict(usable.groupBy("label").count().collect())
+    shift = log(max(1, sizes.get(1, 0) / per_class)) - log(max(1, sizes.get(0, 0) / per_class))
     chosen = None
     for value in (0, 1):
         part = usable.where(F.col("label") == value).orderBy("draw", "doc_id").limit(per_class)
@@ -37,4 +44,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), "doc_id").select("draw", "doc_id", "label", "text").collect())
     rows.sort()
-    return [r.text for r in rows], [r.label for r in rows]
+    return [r.text for r in rows], [r.label for r in rows], shift

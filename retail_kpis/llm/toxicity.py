@@ -128,7 +128,7 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return fit[0] / spread, fit[1] - fit[0] * centre / spread
 
 
-def train(texts: list[str], labels: list[int], dim: int = 2, steps: int = 30, rate: float = 0.1,
+def train(texts: list[str], labels: list[int], shift: float = 0.0, dim: int = 2, steps: int = 30, rate: float = 0.1,
           seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax jointly with Adam on whole texts.
 
@@ -136,10 +136,11 @@ def train(texts: list[str], labels: list[int], dim: int = 2, steps: int = 30, ra
     with its sign, which spares most of the steps; subwords of fewer than
     ``MIN_TEXTS`` texts carry no weight. Every fourth text is kept back to
     calibrate the probabilities. Texts without words are left out. Without both
-    classes the model is constant at the smoothed share of toxic texts.
+    classes the model is constant at the smoothed share of toxic texts. ``shift``
+    is added to all log-odds, for texts that don't have the usual mix of classes.
     """
     overall = (sum(labels) + 0.5) / (len(labels) + 1)
-    constant = ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(overall / (1 - overall))))
+    constant = ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(overall / (1 - overall)) + shift))
     worded = [(t, y) for t, y in zip(texts, labels) if t and not t.isspace()]
     fitted = [x for i, x in enumerate(worded) if i % 4]
     kept_back = worded[::4]
@@ -202,8 +203,8 @@ def train(texts: list[str], labels: list[int], dim: int = 2, steps: int = 30, ra
     model = ToxicityModel(weights, 0.0)
     if len({y for _, y in kept_back}) == 2:
         slope, intercept = _calibrate(score_logits(model, [t for t, _ in kept_back]), np.array([y for _, y in kept_back]))
-        return ToxicityModel((weights * slope).astype(np.float32), float(intercept))
-    return ToxicityModel(weights, float(bias[0, 1] - bias[0, 0]))
+        return ToxicityModel((weights * slope).astype(np.float32), float(intercept + shift))
+    return ToxicityModel(weights, float(bias[0, 1] - bias[0, 0] + shift))
 
 
 def score_logits(model: ToxicityModel, texts, scores: Memo | None = None) -> np.ndarray:

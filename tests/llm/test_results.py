@@ -156,3 +156,15 @@ def test_models_separate_texts_not_seen():
     model = compression_quality.train([t for t, _ in docs[:200]], [y for _, y in docs[:200]])
     scores = compression_quality.score_texts(model, [t for t, _ in docs[200:]])
     assert np.mean((scores >= 0.5) == [y for _, y in docs[200:]]) > 0.95
+
+
+def test_scores_keep_the_share_of_classes_when_only_some_documents_are_sampled(spark):
+    draw = random.Random(10)
+    plain = ["".join(draw.choices("aeioulmnrst", k=6)) for _ in range(100)]
+    # made up: labels say nothing about the texts, so a score can only be the share of the class
+    rows = [(i, " ".join(draw.choices(plain, k=40)), int(i % 10 == 0), int(i % 10 > 0)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
+    some = [r[1] for r in rows[:500]]
+    toxic = toxicity.score_texts(toxicity.fit(docs, docs, per_class=150), some)
+    good = compression_quality.score_texts(compression_quality.fit(docs, docs, per_class=150), some)
+    assert 0.05 < np.mean(toxic) < 0.2 and 0.8 < np.mean(good) < 0.95
