@@ -71,32 +71,45 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return probes.join(table, (probes.key == table.key) & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
+def group_fingerprints(prints: DataFrame) -> DataFrame:
+    """Add ``group``: the smallest fingerprint that each one reaches by links. ``prints`` holds each fingerprint once."""
+    roots = components(link_fingerprints(prints.select("bits", F.col("bits").alias("rep"))))
+    return (prints.join(roots, prints.bits == roots.node, "left")
+            .withColumn("group", F.coalesce("component", "bits")).drop("node", "component"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Fingerprint and component of every document: the smallest id that it reaches by links.
 
-    Equal fingerprints are linked once, through their smallest id. Texts without
-    words share fingerprint zero and are linked like any others. Rows with repeated
-    ids are judged each by their own text; a null id is never a component, so a
-    row's component is null only if all that it reaches have null ids. Other columns are not read.
+    Equal fingerprints are linked once. Texts without words share fingerprint zero
+    and are linked like any others. Rows with repeated ids are judged each by their
+    own text; a null id is never a component, so a row's component is null only if
+    all that it reaches have null ids. Other columns are not read.
     """
     shared_dir(docs.sparkSession)
     marked = docs.select(F.col("doc_id").cast("long"), fingerprint_bits(F.col("text")).alias("bits")).checkpoint()
-    prints = marked.groupBy("bits").agg(F.min("doc_id").alias("rep")).checkpoint()
-    roots = components(link_fingerprints(prints.where("rep is not null")))
-    of_print = (prints.join(roots, prints.rep == roots.node, "left")
-                .select("bits", F.coalesce("component", "rep").alias("component_id")))
-    return marked.join(of_print, "bits").select(
+    prints = group_fingerprints(marked.groupBy("bits").agg(F.min("doc_id").alias("least")).checkpoint())
+    of_group = prints.groupBy("group").agg(F.min("least").alias("component_id"))
+    return marked.join(prints.join(of_group, "group").select("bits", "component_id"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Documents without id stay."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    """One document of each group of near duplicates: the one with the smallest id. Documents without id stay.
+
+    Different texts with the same id are different documents.
+    """
+    shared_dir(docs.sparkSession)
     copy = "_copy"
     while copy in docs.columns:
         copy += "_"
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    named = docs.join(kept, "doc_id", "left_semi").withColumn(copy, first).where(F.col(copy) == 1).select(*docs.columns)
+    marked = docs.where("doc_id is not null").select(F.struct("doc_id", F.xxhash64("text").alias(copy)).alias("first"),
+                                                     fingerprint_bits(F.col("text")).alias("bits"))
+    prints = group_fingerprints(marked.groupBy("bits").agg(F.min("first").alias("first")).checkpoint())
+    kept = prints.groupBy("group").agg(F.min("first").alias("first")).select("first.*")
+    row = F.row_number().over(Window.partitionBy("doc_id", copy).orderBy("doc_id"))
+    named = (docs.withColumn(copy, F.xxhash64("text")).join(kept, ["doc_id", copy], "left_semi")
+             .withColumn(copy, row).where(F.col(copy) == 1).select(*docs.columns))
     return named.unionByName(docs.where("doc_id is null"))
 
 

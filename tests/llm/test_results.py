@@ -91,6 +91,18 @@ def test_simhash_links_equal_brute_force(spark):
     assert got == {(a, b) for x, a in signed for y, b in signed if a < b and ((x ^ y) & (1 << 64) - 1).bit_count() <= 4}
 
 
+def test_different_texts_with_the_same_id_are_different_documents(spark):
+    draw = random.Random(11)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(4))
+    # made up: id 5 is given to three texts, one of them with a copy under another id, and to a repeated row
+    rows = [(5, a), (5, b), (5, b), (5, d), (3, a), (7, c), (8, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, simhash.keep_one_of_each(docs).collect())) == Counter([(3, a), (5, b), (5, d), (7, c), (None, c)])
+    texts_of = {simhash.fingerprint(t): t for t in (a, b, c, d)}
+    got = {(r.doc_id, texts_of[int(r.fingerprint, 16)], r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert got == {(5, a, 3), (3, a, 3), (5, b, 5), (5, d, 5), (7, c, 7), (8, c, 7), (None, c, 7)}
+
+
 def test_components_reach_the_smallest_node(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 200), (200, 150), (300, 100)]
     random.Random(2).shuffle(chain)
