@@ -172,15 +172,19 @@ def _with_others(ids: np.ndarray, lengths: np.ndarray, places: np.ndarray, found
 
 
 class ByteLevelEncoder(TextEncoder):
-    """Ids by a byte-level vocabulary whose merges come in order of their ids. Special tokens' strings are text like any other."""
+    """Ids by a byte-level vocabulary whose merges come in order of their ids.
 
-    def __init__(self, definition: str):
+    Special tokens' strings in texts get their own ids, or with ``special=False`` are text like any other.
+    """
+
+    def __init__(self, definition: str, special: bool = True):
         super().__init__()
         stated = json.loads(definition)
-        special = {t["content"] for t in stated["added_tokens"]}
+        added = {t["content"]: t["id"] for t in stated["added_tokens"]}
+        self.special = added if special else {}
         byte_of = {c: b for b, c in enumerate(byte_characters())}
-        self.tokens = {i: bytes(byte_of[c] for c in t) for t, i in stated["model"]["vocab"].items() if t not in special}
-        self.merger = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, special_tokens={},
+        self.tokens = {i: bytes(byte_of[c] for c in t) for t, i in stated["model"]["vocab"].items() if t not in added}
+        self.merger = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, special_tokens=self.special,
                                         mergeable_ranks={b: i for i, b in self.tokens.items()})
         self.sizes = np.zeros(max(self.tokens) + 1, np.int64)
         self.sizes[list(self.tokens)] = [len(b) for b in self.tokens.values()]
@@ -194,12 +198,15 @@ class ByteLevelEncoder(TextEncoder):
         wide = np.flatnonzero(last >= 128)
         joinable[wide] = [not c.isspace() for c in pc.utf8_slice_codeunits(chunks.take(pa.array(wide)), -1).to_pylist()]
         joinable &= (first == 32) | (first == 10)
+        for token in self.special:
+            joinable &= ~pc.match_substring(chunks, token).to_numpy(zero_copy_only=False)
         joined, joined_offsets = _data(chunks.filter(pa.array(joinable)))
         ids = self.merger.encode_to_numpy(joined.to_pybytes().decode(), disallowed_special=())
         lengths = np.zeros(len(chunks), np.int64)
         lengths[joinable] = np.diff(np.searchsorted(np.cumsum(self.sizes[ids]), joined_offsets[1:], "right"), prepend=0)
         others = np.flatnonzero(~joinable)
-        return _with_others(ids, lengths, others, [self.merger.encode_ordinary(c) for c in chunks.take(pa.array(others)).to_pylist()])
+        found = [self.merger.encode(c, allowed_special="all") for c in chunks.take(pa.array(others)).to_pylist()]
+        return _with_others(ids, lengths, others, found)
 
 
 class LowerCaseEncoder(TextEncoder):

@@ -8,76 +8,26 @@ bitset with one bit for each amount of free room.
 """
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from retail_kpis.llm.chunks import ByteLevelEncoder, encoder
 from retail_kpis.llm.corpus import documents
-from retail_kpis.llm.memo import Memo, slices
-from retail_kpis.session import shared_dir
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 OPEN_SEQUENCES = 4096
-#: How byte-level vocabularies write a blank.
-BLANK = "Ġ"
 #: Pieces that one task packs, about; more of them fill sequences better.
 PIECES_PER_TASK = 200_000
-#: Blank-separated chunks are split into words independently unless other white space touches the blank.
-_TOUCHING = re.compile(r" \s|\s ")
+#: Characters that make a full piece, about.
+PIECE_CHARACTERS = 3000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PLACES = "sequence_id long, offset long"
-
-
-class Encoder:
-    """Token ids of whole texts by a byte-level tokenizer, as bytes of unsigned 32-bit integers.
-
-    The tokenizer splits texts before every single blank anyway, so a text is the sum of
-    its blank-separated chunks and each distinct chunk is encoded once. Texts where the
-    blank touches other white space, or that may hold special tokens, are encoded whole.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.first, self.later = Memo(self._encode), Memo(self._encode_later)
-        vocabulary = self.tokenizer.get_vocab()
-        self.after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.after_blank[[i for token, i in vocabulary.items() if token.startswith(BLANK)]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_later(self, chunks: list[str]) -> list[bytes]:
-        """Chunks that follow a blank, encoded as one text and parted where tokens start with a blank."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(chunks)], add_special_tokens=False)[0].ids, "<u4")
-        data, starts = ids.tobytes(), (4 * np.flatnonzero(self.after_blank[ids])).tolist()
-        return [data[a:b] for a, b in zip(starts, starts[1:] + [len(data)], strict=True)]
-
-    def _is_sum(self, text: str) -> bool:
-        return not (text[:1].isspace() or text[-1:].isspace() or _TOUCHING.search(text) or any(s in text for s in self.special))
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Null counts as empty."""
-        for rows in slices(texts):
-            split = [texts[i].split(" ") if texts[i] and self._is_sum(texts[i]) else [] for i in rows]
-            self.first.learn([chunks[:1] for chunks in split])
-            self.later.learn([chunks[1:] for chunks in split])
-            for i, chunks in zip(rows, split):
-                if chunks:
-                    yield self.first[chunks[0]] + b"".join(map(self.later.__getitem__, chunks[1:]))
-                else:
-                    yield self._encode([texts[i]])[0] if texts[i] else b""
 
 
 def cut(length: int, size: int) -> list[tuple[int, int]]:
@@ -86,8 +36,9 @@ def cut(length: int, size: int) -> list[tuple[int, int]]:
     return [(0, min(first, length))] + [(s, size) for s in range(first, length, size)]
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """The pieces of every document with their place in it and a checksum of their ids.
+def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+                     with_ids: bool = False) -> DataFrame:
+    """The pieces of every document with their place in it and a checksum of their ids; ``with_ids`` adds these as ``tokens``.
 
     Null text counts as empty, so its only token is the end. Rows with repeated or
     null ids are documents of their own. Other columns are not read.
@@ -95,18 +46,24 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = Encoder(definition), np.array([end_id], "<u4").tobytes()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.array([end_id], "<u4")
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
-                ids += end
-                rows += [(doc_id, k, s, n, zlib.crc32(ids[4 * s:4 * (s + n)]))
-                         for k, (s, n) in enumerate(cut(len(ids) // 4, size))]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECES)
+            rows, rows_ids = [], []
+            for i, ids in enumerate(encoder(ByteLevelEncoder, definition).encode(batch.column("text"))):
+                data = np.concatenate([ids, end]).tobytes()
+                for k, (s, n) in enumerate(cut(len(data) // 4, size)):
+                    part = data[4 * s:4 * (s + n)]
+                    rows.append((i, k, s, n, zlib.crc32(part)))
+                    if with_ids:
+                        rows_ids.append(part)
+            of_doc, piece, *others = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(of_doc)), pa.array(piece.astype(np.int32)), *map(pa.array, others),
+                 *[pa.array(rows_ids, pa.binary())] * with_ids],
+                ["doc_id", "piece", "start", "length", "ids_crc32", *["tokens"] * with_ids])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES + ", tokens binary" * with_ids)
 
 
 class OpenSequences:
@@ -151,29 +108,42 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_sequences: int = O
     long ones, most sequences with room for short ones would be closed.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         base = TaskContext.get().partitionId() << 40
         opened = OpenSequences(size, open_sequences)
         for batch in batches:
-            places = [opened.place(n) for n in batch["length"].tolist()]
-            batch["sequence_id"] = np.array([base + s for s, _ in places], "int64")
-            batch["offset"] = np.array([o for _, o in places], "int64")
-            yield batch
+            places = np.array([opened.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base + places[:, 0]), pa.array(places[:, 1].copy())],
+                                             [*batch.schema.names, "sequence_id", "offset"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     ordered = pieces.sortWithinPartitions(F.xxhash64("ids_crc32", "doc_id", "start"), "doc_id", "start", "ids_crc32")
-    return ordered.mapInPandas(run, f"{schema}, {PLACES}")
+    return ordered.mapInArrow(run, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Tokenise, cut and pack documents; one row per piece."""
-    shared_dir(docs.sparkSession)
-    pieces = tokenised_pieces(docs, tokenizer_file).checkpoint()
-    tasks = max(1, round(pieces.count() / PIECES_PER_TASK))
-    return pack(pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+def _as_numbers(packed: DataFrame) -> DataFrame:
+    """``tokens`` as an array of ids instead of their bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [np.frombuffer(x.as_buffer(), "<i4") for x in batch.column("tokens")]
+            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)) if parts else pa.array([], pa.int32()))
+            at = batch.schema.get_field_index("tokens")
+            yield batch.set_column(at, "tokens", lists)
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString() if f.name != 'tokens' else 'array<int>'}" for f in packed.schema)
+    return packed.mapInArrow(run, schema)
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
+    """Tokenise, cut and pack documents; one row per piece. ``with_ids`` adds the ids of each piece as ``tokens``."""
+    about = docs.agg(F.sum(1 + F.coalesce(F.length("text"), F.lit(0)) / PIECE_CHARACTERS)).first()[0] or 0
+    pieces = tokenised_pieces(docs, tokenizer_file, with_ids=with_ids)
+    packed = pack(pieces.repartition(max(1, round(about / PIECES_PER_TASK)), F.xxhash64("doc_id", "piece", "ids_crc32")))
+    return _as_numbers(packed) if with_ids else packed
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -36,11 +36,11 @@ def test_bpe_equals_the_library_and_decodes():
 def test_packing_is_gapless_and_keeps_all_tokens(spark):
     library = Tokenizer.from_file(BYTES)
     rows = [(i, t) for i, t in enumerate(texts(300, 900))]
-    got = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), BYTES).collect()
+    got = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), BYTES, with_ids=True).collect()
     ids = {i: library.encode(t, add_special_tokens=False).ids + [2] for i, t in rows}
     for r in got:
         piece = np.array(ids[r.doc_id][r.start:r.start + r.length], "<u4")
-        assert len(piece) == r.length and zlib.crc32(piece.tobytes()) == r.ids_crc32
+        assert r.tokens == piece.tolist() and len(piece) == r.length and zlib.crc32(piece.tobytes()) == r.ids_crc32
     assert sum(r.length for r in got) == sum(map(len, ids.values()))
     sequences: dict = {}
     for r in got:
