@@ -46,10 +46,12 @@ def groups(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -
 class Aligner:
     """Aligns texts by their distinct chunks: both vocabularies have a token that ends at the end of each chunk."""
 
-    SLICE_BYTES = 8 << 20
+    SLICE_BYTES = 4 << 20
+    #: Chunks whose groups are remembered.
+    KNOWN_CHUNKS = 250_000
 
     def __init__(self, definition: str, piece_model: bytes):
-        self.bytes = ByteLevelEncoder(definition)
+        self.bytes = ByteLevelEncoder(definition, special=False)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         if any(BLANK in n.lstrip(BLANK) for n in names):
@@ -59,7 +61,7 @@ class Aligner:
                             for i, n in enumerate(names)]
         self.piece_sizes = [len(b) for b in self.piece_bytes]
         self.pairs = self._possible_pairs()
-        self.table = ChunkTable(self._learn, self._forget)
+        self.table = ChunkTable(self._learn, self._forget, self.KNOWN_CHUNKS)
         self._forget()
 
     def _possible_pairs(self) -> np.ndarray:
