@@ -8,7 +8,8 @@ The trie is found from its leaves upwards: conversations of the greatest length
 are grouped into nodes, each node loses its last turn, and what is left meets the
 conversations that end there. Sums over subtrees grow along the way, and groups
 are combined before they are shuffled, so a beginning that most conversations
-share costs no more than others. There is one round for each turn of the longest conversation.
+share costs no more than others. What only one sequence of turns has, and its copies, needs no grouping and is
+written down at once, so there is one round for each turn up to where the last two sequences part.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_kpis.session import shared_dir
+from retail_kpis.session import work_dir
 
 TURNS = "array<struct<role:string,text:string>>"
 #: Members of a node whose ids are put into one row before they are hashed.
@@ -40,18 +41,19 @@ def gather_turns(turns: DataFrame) -> DataFrame:
 
 
 def _with_paths(conversations: DataFrame) -> DataFrame:
-    """Replace turns by ``path``: for each turn a digest of all turns up to it, and the length of its text."""
+    """Replace turns by ``path``: for each turn a digest of all turns up to it, and the length of their texts together."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = []
             for turns in batch.column("turns").to_pylist():
-                digest, path = hashlib.sha256(), []
+                digest, path, size = hashlib.sha256(), [], 0
                 for turn in turns or ():
                     for part in (turn["role"] or "", turn["text"] or ""):
                         data = part.encode()
                         digest.update(b"%d:%b" % (len(data), data))
-                    path.append({"key": digest.digest()[:16], "size": len(turn["text"] or "")})
+                    size += len(turn["text"] or "")
+                    path.append({"key": digest.digest()[:16], "size": size})
                 paths.append(path)
             yield pa.RecordBatch.from_arrays([batch.column("conv_id"), pa.array(paths, kind)], ["conv_id", "path"])
 
@@ -59,8 +61,18 @@ def _with_paths(conversations: DataFrame) -> DataFrame:
     return conversations.select("conv_id", "turns").mapInArrow(hashed, "conv_id long, path array<struct<key:binary,size:long>>")
 
 
-def _last(path: str, part: str) -> Column:
-    return F.when(F.size(path) > 0, F.element_at(path, -1)[part])
+def _at(path: str, depth: Column, part: str, root: Column) -> Column:
+    """What a path says of the node at ``depth``; ``root`` at depth 0."""
+    return F.coalesce(F.get(path, depth - 1)[part], root)
+
+
+def _sequences(paths: DataFrame) -> DataFrame:
+    """The distinct paths with their smallest member, their number of members, and ``shared``: how deep another path goes along."""
+    distinct = paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+    nodes = distinct.select("conv_id", F.explode("path.key").alias("key"))
+    alone = (nodes.groupBy("key").agg(F.count("*").alias("n"), F.min("conv_id").alias("conv_id")).where("n = 1")
+             .groupBy("conv_id").agg(F.count("*").cast("int").alias("alone")))
+    return distinct.join(alone, "conv_id", "left").withColumn("shared", F.size("path") - F.coalesce("alone", F.lit(0))).drop("alone")
 
 
 def digest_members(members: DataFrame) -> DataFrame:
@@ -113,31 +125,43 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     it that sharing them spares. ``ends_sha256`` is a digest of the members that end here. Conversations without
     turns are members of the root alone. Null roles and texts count as empty. No conversations have no nodes.
     """
-    shared_dir(conversations.sparkSession)
-    paths = _with_paths(conversations).checkpoint()
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    ended = paths.select("path", "conv_id", one.alias("n_convs"), *(none.alias(c) for c in ("n_children", "n_leaves", "saved_tokens")))
-    levels, surviving = [], None
-    for depth in range(paths.agg(F.max(F.size("path"))).first()[0] or 0, -1, -1):
-        here = ended.where(F.size("path") == depth)
-        merged = (here if surviving is None else here.unionByName(surviving)).groupBy("path").agg(
-            F.min("conv_id").alias("conv_id"), *(F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")))
-        level = merged.withColumns({
+    spark, folder = conversations.sparkSession, work_dir(conversations.sparkSession, "prefix_trie")
+    _with_paths(conversations).write.parquet(f"{folder}/paths")
+    paths = spark.read.parquet(f"{folder}/paths")
+    _sequences(paths).sortWithinPartitions("shared").write.parquet(f"{folder}/sequences")
+    sequences = spark.read.parquet(f"{folder}/sequences")
+    root, none, one = F.lit(b""), F.lit(0).cast("long"), F.lit(1).cast("long")
+    length, copies = F.size("path"), F.col("n_convs") - 1
+    saved_below = lambda depth: copies * (_at("path", length, "size", none) - _at("path", depth, "size", none))
+
+    goes_on = (F.col("shared") < length).cast("long")
+    entering = sequences.select(F.slice("path", F.lit(1), F.col("shared")).alias("path"), "shared", "conv_id", "n_convs",
+                                goes_on.alias("n_children"), goes_on.alias("n_leaves"), saved_below(F.col("shared")).alias("saved_tokens"))
+    surviving = None
+    for depth in range(sequences.agg(F.max("shared")).first()[0] or 0, -1, -1):
+        merged = entering.where(F.col("shared") == depth).drop("shared")
+        if surviving is not None:
+            merged = merged.unionByName(surviving)
+        nodes = merged.groupBy("path").agg(F.min("conv_id").alias("conv_id"), *(
+            F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")))
+        last_text = _at("path", F.lit(depth), "size", none) - _at("path", F.lit(depth - 1), "size", none)
+        nodes.withColumns({
             "n_leaves": F.when(F.col("n_children") == 0, one).otherwise(F.col("n_leaves")),
-            "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * F.coalesce(_last("path", "size"), none)}).checkpoint()
-        levels.append(level)
-        stripped = F.slice("path", 1, depth - 1) if depth else F.col("path")
-        surviving = level.select(stripped.alias("path"), "conv_id", "n_convs", one.alias("n_children"), "n_leaves", "saved_tokens")
-    nodes = levels[0]
-    for level in levels[1:]:
-        nodes = nodes.unionByName(level)
-    root = F.lit(b"")
-    nodes = nodes.select(
-        F.coalesce(_last("path", "key"), root).alias("key"), F.size("path").cast("long").alias("depth"), "conv_id", "n_convs", "n_children",
-        "n_leaves", "saved_tokens",
-        F.when(F.size("path") > 1, F.element_at("path", -2)["key"]).when(F.size("path") == 1, root).alias("parent"))
-    parents = nodes.select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    digests = digest_members(paths.select(F.coalesce(_last("path", "key"), root).alias("key"), "conv_id"))
+            "saved_tokens": F.col("saved_tokens") + copies * last_text}).write.parquet(f"{folder}/nodes/depth={depth}")
+        surviving = spark.read.parquet(f"{folder}/nodes/depth={depth}").select(
+            F.slice("path", 1, max(depth - 1, 0)).alias("path"), "conv_id", "n_convs", one.alias("n_children"), "n_leaves", "saved_tokens")
+
+    depth = F.col("depth").cast("int")
+    shared = spark.read.parquet(f"{folder}/nodes").select(
+        _at("path", depth, "key", root).alias("key"), F.when(depth > 0, _at("path", depth - 1, "key", root)).alias("parent"),
+        depth.cast("long").alias("depth"), "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    own = sequences.where(F.col("shared") < length).select("conv_id", "n_convs", F.inline(F.transform(
+        F.sequence(F.col("shared") + 1, length), lambda d: F.struct(
+            _at("path", d, "key", root).alias("key"), _at("path", d - 1, "key", root).alias("parent"), d.cast("long").alias("depth"),
+            (d < length).cast("long").alias("n_children"), one.alias("n_leaves"), saved_below(d - 1).alias("saved_tokens")))))
+    nodes = shared.unionByName(own)
+    parents = nodes.where("n_children > 0").select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    digests = digest_members(paths.select(_at("path", length, "key", root).alias("key"), "conv_id"))
     return nodes.join(parents, "parent", "left").join(digests, "key", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(root, 256)).alias("ends_sha256"))

@@ -47,3 +47,14 @@ def test_turns_are_gathered_in_order(spark):
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").withColumn("turns", F.lit(0))
     got = {r.conv_id: [tuple(t) for t in r.turns] for r in prefix_trie.gather_turns(turns).collect()}
     assert got == {1: [("", "first"), ("user", ""), ("user", ""), ("assistant", "b")], 2: [("user", "x" * 100_000)]}
+
+
+def test_long_conversations_need_no_round_for_each_turn(spark, monkeypatch):
+    rounds = []
+    original = prefix_trie.work_dir
+    monkeypatch.setattr(prefix_trie, "work_dir", lambda *a: rounds.append(original(*a)) or rounds[-1])
+    turns = [("user", str(i)) for i in range(300)]
+    conversations = {1: turns, 2: turns, 3: [*turns[:3], ("user", "no")], 4: turns[:2]}
+    rows = spark.createDataFrame(list(conversations.items()), f"conv_id long, turns {prefix_trie.TURNS}")
+    assert Counter(map(tuple, prefix_trie.prefix_trie(rows).collect())) == Counter(trie(conversations))
+    assert spark.read.parquet(f"{rounds[0]}/nodes").agg(F.max("depth")).first()[0] == 3
