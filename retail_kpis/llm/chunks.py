@@ -106,7 +106,7 @@ class ChunkTable:
     ``forget`` is called before the numbers start anew, which keeps at most about ``most`` chunks in memory.
     """
 
-    def __init__(self, learn: Callable[[pa.StringArray], None], forget: Callable[[], None], most: int = 800_000):
+    def __init__(self, learn: Callable[[pa.StringArray], None], forget: Callable[[], None], most: int = 400_000):
         self.learn, self.forget, self.most = learn, forget, most
         self.known = pa.array([], pa.string())
 
@@ -135,7 +135,7 @@ class ChunkTable:
 class TextEncoder:
     """Encodes Arrow columns of texts. Subclasses say how chunks are encoded."""
 
-    SLICE_BYTES = 16 << 20
+    SLICE_BYTES = 4 << 20
 
     def __init__(self):
         self.table = ChunkTable(self._learn, self._forget)

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_kpis.llm.corpus import documents, fold, labelled_sample
+from retail_kpis.llm.corpus import documents, fit_on_sample, fold
 
 FOLDS, HELD_OUT = 3, 1
 THRESHOLD = 0.5
@@ -119,7 +119,7 @@ def score_texts(model: QualityModel, texts, compressors: Compressors | None = No
 def fit(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, held_out: int = HELD_OUT,
         per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """A model of ``labels.quality``, fitted on a bounded sample of labelled documents outside the held-out fold."""
-    return train(*labelled_sample(docs, labels, "quality", per_class, folds, held_out))
+    return fit_on_sample(train, docs, labels, "quality", per_class, folds, held_out)
 
 
 def quality(model: QualityModel, text: Column) -> Column:

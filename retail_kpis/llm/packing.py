@@ -24,6 +24,8 @@ END_ID = 2
 OPEN_SEQUENCES = 4096
 #: Pieces that one task packs, about; more of them fill sequences better.
 PIECES_PER_TASK = 200_000
+#: Documents whose tokens are in memory together.
+ROWS = 1000
 #: Characters that make a full piece, about.
 PIECE_CHARACTERS = 3000
 
@@ -48,7 +50,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4")
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
             rows, rows_ids = [], []
             for i, ids in enumerate(encoder(ByteLevelEncoder, definition).encode(batch.column("text"))):
                 data = np.concatenate([ids, end]).tobytes()

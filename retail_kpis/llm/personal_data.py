@@ -37,6 +37,8 @@ PATTERNS = (
     ("email", rf"(?<!{_LOCAL}){_LOCAL}++\x20?[(\[]at[)\]]\x20?{_LABEL}++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?{_LABEL}++)++"),
     ("phone", r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"),
 )
+#: Patterns in the order in which texts are masked: a telephone number may contain what looks like a network address.
+MASKING_ORDER = (0, 4, 3, 2, 1, 5)
 #: Endings of common mail hosts, first digits of card issuers, and words that name a kind or something else.
 MAIL_ENDINGS = r"(?i)\b(?:com|org|net|edu|gov|info|io|de|fr|es|uk)$"
 CARD_ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))"
@@ -48,20 +50,35 @@ CONTEXTS = {
 }
 OTHER_CONTEXT = r"(?i)\b(?:isbn|order|invoice|version|serial|token|id|no)\b"
 CONTEXT_CHARACTERS = 40
+#: What a text must hold to have any candidate.
+LIKELY = r"[0-9@]|[(\[]at[)\]]"
 THRESHOLD = 0.5
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Start and text of every match, from the lengths of the matches and of what lies between them."""
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,found:string>>").alias("all"))
-    return F.aggregate(
-        F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")), start,
-        lambda seen, x: F.struct(
-            (seen.end + F.length(x.gap) + F.coalesce(F.length(x.found), F.lit(0))).alias("end"),
-            F.when(x.found.isNull(), seen.all).otherwise(F.concat(seen.all, F.array(F.struct(
-                (seen.end + F.length(x.gap)).alias("start"), x.found.alias("found"))))).alias("all")),
-        lambda seen: seen.all)
+#: Running folds go over blocks of so many values, which spares long arrays a copy for each value.
+BLOCK = 64
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, start: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each value, all values before it merged into ``start``."""
+
+    def inside(part: Column, before: Column) -> Column:
+        return F.transform(part, lambda _, i: F.aggregate(F.slice(part, F.lit(1), i), before, merge))
+
+    def cut(every: Column) -> Column:
+        last = F.greatest(F.ceil(F.size(every) / BLOCK).cast("int") - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(every, b * BLOCK + 1, F.lit(BLOCK)))
+
+    def join(parts: Column) -> Column:
+        return _let(F.transform(parts, lambda p: F.aggregate(p, start, merge)), lambda totals: F.flatten(F.transform(
+            parts, lambda p, b: _let(F.aggregate(F.slice(totals, F.lit(1), b), start, merge), lambda before: inside(p, before)))))
+
+    return _let(_let(values, cut), join)
 
 
 def _digits(found: Column) -> Column:
@@ -88,18 +105,33 @@ def _votes(kind: str, found: Column, before: Column, well_formed: Column) -> lis
     return [shape, gazetteer, context]
 
 
-def _span(text: Column, kind: str, strict: bool) -> Callable[[Column], Column]:
-    """Turns a match into a candidate span with its votes; only matches of strict patterns can be well formed."""
+def _matches(text: Column, kind: str, pattern: str, strict: bool) -> Column:
+    """The matches of a pattern with their votes, each with the text between it and the one before.
+
+    ``candidate`` tells which matches are to be judged, and ``base`` which are well formed; only those of strict
+    patterns can be. The last entry has only the text after the last match.
+    """
+
+    def judged(gap: Column, found: Column) -> Column:
+        good = _well_formed(kind, found) if strict else F.lit(False)
+        votes = [v.cast("int").alias(n) for n, v in zip(LABELERS, _votes(kind, found, F.right(gap, F.lit(CONTEXT_CHARACTERS)), good))]
+        candidate = {"card": F.length(_digits(found)).between(13, 19), "ip": good}.get(kind, F.lit(True))
+        return F.struct(gap.alias("gap"), found.alias("found"), (found.isNotNull() & candidate).alias("candidate"),
+                        F.coalesce(good, F.lit(False)).alias("base"), *votes)
+
+    return F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), judged)
 
-    def span(x: Column) -> Column:
-        good = _well_formed(kind, x.found) if strict else F.lit(False)
-        before = F.substring(text, F.greatest(x.start - CONTEXT_CHARACTERS, F.lit(0)) + 1,
-                             F.least(x.start, F.lit(CONTEXT_CHARACTERS)))
-        votes = [v.cast("int").alias(n) for n, v in zip(LABELERS, _votes(kind, x.found, before, good))]
-        return F.struct(F.lit(KINDS.index(kind)).alias("kind"), x.start.alias("start"),
-                        (x.start + F.length(x.found)).alias("end"), good.alias("base"), *votes)
 
-    return span
+def _spans(matches: Column, kind: str) -> Column:
+    """Candidate spans with their places."""
+
+    def placed(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda x: F.length(x.gap) + F.coalesce(F.length(x.found), F.lit(0))), F.lit(0), lambda a, b: a + b)
+        return F.transform(F.filter(F.arrays_zip(found.alias("x"), ends.alias("before")), lambda z: z.x.candidate), lambda z: F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"), (z.before + F.length(z.x.gap)).alias("start"),
+            (z.before + F.length(z.x.gap) + F.length(z.x.found)).alias("end"), z.x.base.alias("base"), *(z.x[n].alias(n) for n in LABELERS)))
+
+    return _let(matches, placed)
 
 
 def candidates(text: Column) -> Column:
@@ -108,16 +140,8 @@ def candidates(text: Column) -> Column:
     Positions count characters; the end is exclusive. Numbers of fewer
     than 13 digits are no card candidates, nor parts over 255 a network address.
     """
-    found = []
-    for i, (kind, pattern) in enumerate(PATTERNS):
-        matches = _matches(text, pattern)
-        if kind == "card":
-            matches = F.filter(matches, lambda x: F.length(_digits(x.found)).between(13, 19))
-        elif kind == "ip":
-            matches = F.filter(matches, lambda x: _well_formed("ip", x.found))
-        found.append(F.transform(matches, _span(text, kind, i < len(KINDS))))
-    every = F.sort_array(F.concat(*found))
-    return F.when(text.rlike(r"[0-9@]|[(\[]at[)\]]"), every).otherwise(F.array().cast(
+    found = [_spans(_matches(text, kind, pattern, i < len(KINDS)), kind) for i, (kind, pattern) in enumerate(PATTERNS)]
+    return F.when(text.rlike(LIKELY), F.sort_array(F.concat(*found))).otherwise(F.array().cast(
         "array<struct<kind:int,start:int,end:int,base:boolean,shape:int,gazetteer:int,context:int>>"))
 
 
@@ -147,14 +171,26 @@ def fit(spans: DataFrame) -> dict[tuple, bool]:
     return {tuple(r): intercept + sum(w * v for w, v in zip(slopes, r[1:])) + slopes[len(LABELERS) + r.kind] >= limit for r in rows}
 
 
+def _accepted(kind: Column, votes: Column, accepted: dict[tuple, bool]) -> Column:
+    """Whether a span of this kind with these votes is personal data."""
+    wanted = [k * 27 + sum((v + 1) * 3 ** i for i, v in enumerate(votes)) for (k, *votes), yes in accepted.items() if yes]
+    return (kind * 27 + reduce(lambda a, b: a + b, [(votes[n] + 1) * 3 ** i for i, n in enumerate(LABELERS)])).isin(wanted)
+
+
 def decide(found: Column, accepted: dict[tuple, bool]) -> Column:
     """The well-formed spans, and the accepted others that overlap none of them."""
-    wanted = [k * 27 + sum((v + 1) * 3 ** i for i, v in enumerate(votes)) for (k, *votes), yes in accepted.items() if yes]
-    if not wanted:
-        return F.filter(found, lambda x: x.base)
-    code = lambda x: x.kind * 27 + reduce(lambda a, b: a + b, [(x[n] + 1) * 3 ** i for i, n in enumerate(LABELERS)])
-    return F.transform(F.array(found), lambda every: F.filter(every, lambda x: x.base | (code(x).isin(wanted) & ~F.exists(
-        every, lambda y: y.base & (y.start < x.end) & (x.start < y.end)))))[0]
+    added = lambda x: ~x.base & _accepted(x.kind, x, accepted)
+    far = F.lit(2 ** 31 - 1)
+
+    def apart(spans: Column) -> Column:
+        """``spans`` are in order of their starts."""
+        ends = _running(F.transform(spans, lambda x: F.when(x.x.base, x.x.end).otherwise(0)), F.lit(0), lambda a, b: F.greatest(a, b))
+        starts = F.reverse(_running(F.transform(F.reverse(spans), lambda x: F.when(x.x.base, x.start).otherwise(far)), far, lambda a, b: F.least(a, b)))
+        return F.transform(F.filter(F.arrays_zip(spans.alias("s"), ends.alias("end"), starts.alias("start")), lambda z: z.s.x.base | (
+            added(z.s.x) & (z.end <= z.s.start) & (z.start >= z.s.x.end))), lambda z: z.s.x)
+
+    in_order = F.sort_array(F.transform(found, lambda x: F.struct(x.start.alias("start"), x.alias("x"))))
+    return F.when(F.exists(found, added), F.sort_array(_let(in_order, apart))).otherwise(F.filter(found, lambda x: x.base))
 
 
 def _written(spans: Column) -> Column:
@@ -179,20 +215,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The same rows and columns, with every span in ``text`` replaced by its kind, such as ``[EMAIL]``. Null stays null."""
+    """The same rows and columns, with personal data in ``text`` replaced by its kind, such as ``[EMAIL]``. Null stays null.
+
+    Patterns are replaced one after another, so of spans that overlap the later sort only loses what the earlier left.
+    """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     accepted = fit(texts.select(F.explode(candidates(F.col("text"))).alias("span")).select("span.*"))
-    names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    text = F.col("text")
-    spans = F.sort_array(F.transform(decide(candidates(text), accepted), lambda x: F.struct(
-        x.start.alias("start"), x.end.alias("end"), x.kind.alias("kind"))))
-    masked = F.aggregate(
-        spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("end")),
-        lambda seen, x: F.struct(
-            F.when(x.start >= seen.end, F.concat(seen.done, F.substring(text, seen.end + 1, x.start - seen.end), F.get(names, x.kind)))
-            .otherwise(seen.done).alias("done"), F.greatest(seen.end, x.end).alias("end")),
-        lambda seen: F.concat(seen.done, F.substring(text, seen.end + 1, F.length(text))))
-    return docs.withColumn("text", F.when(text.rlike(r"[0-9@]|[(\[]at[)\]]"), masked).otherwise(text))
+
+    def without(text: Column, kind: str, pattern: str, strict: bool) -> Column:
+        personal = lambda x: x.candidate & (x.base | _accepted(F.lit(KINDS.index(kind)), x, accepted))
+        return _let(text, lambda whole: F.array_join(F.transform(_matches(whole, kind, pattern, strict), lambda x: F.concat(
+            x.gap, F.when(personal(x), F.lit(f"[{kind.upper()}]")).otherwise(F.coalesce(x.found, F.lit(""))))), ""))
+
+    masked = F.col("text")
+    for i in MASKING_ORDER:
+        masked = without(masked, *PATTERNS[i], i < len(KINDS))
+    return docs.withColumn("text", F.when(F.col("text").rlike(LIKELY), masked).otherwise(F.col("text")))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_kpis.llm.corpus import documents, fold, labelled_sample
+from retail_kpis.llm.corpus import documents, fit_on_sample, fold
 from retail_kpis.llm.memo import Memo, slices
 
 FOLDS, HELD_OUT = 4, 2
@@ -228,7 +228,7 @@ def score_texts(model: ToxicityModel, texts, scores: Memo | None = None) -> np.n
 def fit(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, held_out: int = HELD_OUT,
         per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """A model of ``labels.toxic``, fitted on a bounded sample of labelled documents outside the held-out fold."""
-    return train(*labelled_sample(docs, labels, "toxic", per_class, folds, held_out))
+    return fit_on_sample(train, docs, labels, "toxic", per_class, folds, held_out)
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
