@@ -27,10 +27,11 @@ from retail_kpis.plans import orders as feed
 from retail_kpis.plans import payments as pay
 from retail_kpis.plans import products as prod
 from retail_kpis.plans import sales
-from retail_kpis.plans import quality, replenishment, stores, suppliers
+from retail_kpis.plans import quality, replenishment, stores, suppliers, timelines
 from retail_kpis.session import shared_dir, work_dir
 from retail_kpis.sources import load, publish, repair, writers
 from retail_kpis.sources.tables import Tables
+from retail_kpis.streaming import state
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -628,3 +629,37 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     shared_dir(spark)
     return models.product_recommendations(_lines(t), t.products)
+
+
+# --- timelines ----------------------------------------------------------------
+
+def order_state_at_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return timelines.order_state_at_return(t.product_returns, t.sales_orders)
+
+
+def campaign_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return timelines.campaign_pressure(t.campaigns, t.campaign_contacts)
+
+
+def store_rush_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.store_rush_periods(_t(spark, tables_dir).sales_orders)
+
+
+def repurchase_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cust.repurchase_survival(_completed(t), t.customers)
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    shared_dir(spark)
+    return timelines.purchase_sequences(_lines(t), t.products)
+
+
+def order_validity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each order had and when it was valid, stored as a table that later batches can be added to."""
+    path = work_dir(spark, "order_validity_history")
+    state.merge_order_history(spark, path, _t(spark, tables_dir).sales_orders)
+    return state.read_order_history(spark, path)

@@ -8,8 +8,9 @@ fixed (estimates, models) have none.
 from __future__ import annotations
 
 from retail_kpis.plans import (campaigns, customers, inventory, orders, payments, products, quality, replenishment, sales,
-                               stores, suppliers)
+                               stores, suppliers, timelines)
 from retail_kpis.sources import load, repair
+from retail_kpis.streaming import state
 
 ORACLES: dict[str, str] = {
     "monthly_revenue": sales.MONTHLY_REVENUE_SQL,
@@ -77,6 +78,12 @@ ORACLES: dict[str, str] = {
     "check_type_limits": quality.CHECK_TYPE_LIMITS_SQL,
     "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
     "duplicate_rows_report": quality.DUPLICATE_ROWS_REPORT_SQL,
+    "order_state_at_return": timelines.ORDER_STATE_AT_RETURN_SQL,
+    "campaign_pressure": timelines.CAMPAIGN_PRESSURE_SQL,
+    "store_rush_periods": timelines.STORE_RUSH_PERIODS_SQL,
+    "purchase_sequences": timelines.PURCHASE_SEQUENCES_SQL,
+    "repurchase_survival": customers.REPURCHASE_SURVIVAL_SQL,
+    "order_validity_history": state.ORDER_VALIDITY_HISTORY_SQL,
     "campaign_uplift": campaigns.CAMPAIGN_UPLIFT_SQL,
     "order_backlog_by_day": orders.ORDER_BACKLOG_BY_DAY_SQL,
     "order_value_bands_by_store": stores.ORDER_VALUE_BANDS_BY_STORE_SQL,

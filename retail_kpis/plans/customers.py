@@ -62,6 +62,25 @@ def repurchase_gap_by_segment(completed_orders: DataFrame, customers: DataFrame)
             .orderBy(F.asc_nulls_last("avg_days"), F.asc_nulls_last("segment")))
 
 
+def repurchase_survival(completed_orders: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of each segment's customers that has not bought again after so many days, by the Kaplan–Meier estimate.
+
+    Customers who have not come back count as waiting until ``as_of``.
+    """
+    gap = F.when(F.col("orders") > 1, 0).otherwise(F.datediff("next_day", "order_date"))
+    waits = (_order_days(completed_orders.filter(F.col("order_date") <= F.lit(as_of))).groupBy("customer_id")
+             .agg(F.min_by(gap, "order_date").alias("gap"), F.min("order_date").alias("first_day"))
+             .select("customer_id", F.coalesce("gap", F.datediff(F.lit(as_of), "first_day")).alias("days"),
+                     F.col("gap").isNotNull().cast("long").alias("returned")))
+    per_day = (waits.join(distinct_customers(customers).select("customer_id", "segment"), "customer_id")
+               .groupBy("segment", "days").agg(F.count("*").alias("customers"), F.sum("returned").alias("returned")))
+    longer = Window.partitionBy("segment").orderBy(F.desc("days"))
+    so_far = Window.partitionBy("segment").orderBy("days")
+    return (per_day.withColumn("at_risk", F.sum("customers").over(longer))
+            .withColumn("not_returned_share", F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far))
+            .where("returned > 0").select("segment", "days", "at_risk", "returned", "not_returned_share"))
+
+
 def _per_customer_orders(completed_orders: DataFrame) -> DataFrame:
     return _buyer_orders(completed_orders).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("first_order_date"),
@@ -336,3 +355,13 @@ SELECT cohort_month, month_offset, cohort_size::BIGINT AS cohort_size, active_cu
        {money_sql('revenue')} AS revenue, {money_sql('cumulative')} AS cumulative_revenue,
        {ratio_sql('cumulative', 'cohort_size', factor=1)} AS cumulative_revenue_per_customer
 FROM cum"""
+
+REPURCHASE_SURVIVAL_SQL = with_(COMPLETED, CUSTOMERS, """numbered AS (
+    SELECT customer_id, order_date, lead(order_date) OVER w AS next_date, row_number() OVER w AS n FROM completed_orders
+    WHERE customer_id IS NOT NULL AND order_date <= DATE '2026-05-14' WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id))""",
+    """waits AS (SELECT segment, datediff('day', order_date, coalesce(next_date, DATE '2026-05-14')) AS days, next_date IS NOT NULL AS back
+               FROM numbered JOIN customer_rows USING (customer_id) WHERE n = 1)""",
+    """steps AS (SELECT a.segment, a.days, (SELECT count(*) FROM waits b WHERE b.segment IS NOT DISTINCT FROM a.segment AND b.days >= a.days) AS at_risk,
+                      a.returned FROM (SELECT segment, days, count(*) AS returned FROM waits WHERE back GROUP BY ALL) a)""") + """
+SELECT segment, days::INT AS days, at_risk, returned, product(1 - returned / at_risk) OVER (PARTITION BY segment ORDER BY days) AS not_returned_share
+FROM steps"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_kpis.functions.dates import utc_day
 from retail_kpis.functions.money import money_sum, net_amount, ratio, round_money
 from retail_kpis.functions.sqltext import LINES, NET_AMOUNT, ORDER_TOTALS, REVENUE_LINES, money_sql, ratio_sql, with_
 from retail_kpis.operators.measures import distinct_lines
@@ -61,8 +62,7 @@ def late_order_updates(sales_orders: DataFrame, late_days: int = 30) -> DataFram
     """How late order versions are written relative to the order date, per order month."""
     v = distinct_versions(sales_orders)
     # UTC calendar day of the instant, independent of the session time zone.
-    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("updated_at") / F.lit(86_400_000_000)).cast("int"))
-    lag = F.datediff(utc_day, F.col("order_date"))
+    lag = F.datediff(utc_day("updated_at"), F.col("order_date"))
     per = v.select(F.trunc("order_date", "month").alias("order_month"), lag.alias("lag")).groupBy("order_month").agg(
         F.count(F.lit(1)).alias("versions"), F.count_if(F.col("lag") > late_days).alias("late_versions"),
         F.max("lag").alias("max_lag_days"))

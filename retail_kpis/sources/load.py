@@ -17,6 +17,7 @@ from retail_kpis.operators.ordering import dense_row_number
 from retail_kpis.operators.versions import current_orders
 from retail_kpis.plans.quality import row_rules
 from retail_kpis.session import shared_dir
+from retail_kpis.sources.versions import read_version, write_version
 from retail_kpis.sources.writers import read_back, replace_table
 
 
@@ -65,9 +66,12 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: list[str], start: i
 
 
 def reload_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return what is stored there afterwards."""
-    replace_table(df, path)
-    return read_back(df.sparkSession, path)
+    """Replace the table at ``path`` with ``df`` and return what is stored there afterwards.
+
+    The old table stays readable until the new one is complete; a stopped reload leaves it as it was.
+    """
+    write_version(df, path)
+    return read_version(df.sparkSession, path)
 
 
 def write_partitioned_facts(lines: DataFrame, orders: DataFrame, path: str) -> None:

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from retail_kpis.operators.versions import ORDER_COLUMNS
 from retail_kpis.sources.tables import Tables
-from retail_kpis.sources.writers import read_back, replace_table, table_exists
+from retail_kpis.sources.versions import current_version, read_version, write_version
 from retail_kpis.streaming.state import merge_order_updates, read_current_orders
 
 
 def _row_count(spark, path: str):
-    return read_back(spark, path).select(F.count(F.lit(1))).scalar()
+    return read_version(spark, path).select(F.count(F.lit(1))).scalar()
 
 
 def publish_indicators(tables: Tables, folder: str, registry: dict[str, Callable[[Tables], DataFrame]],
                        names: list[str] | None = None, refresh: bool = False) -> DataFrame:
-    """Write each named indicator as ``folder/<name>``; existing complete tables are skipped unless ``refresh``.
+    """Write each named indicator under ``folder/<name>``; existing complete tables are skipped unless ``refresh``.
+
+    Each write has a numbered folder there, and the highest complete one is the table, so reports never find it gone.
 
     Unknown names fail the job before anything is written. A table counts as
     existing only when its write completed, so a stopped run resumes by
@@ -35,10 +37,10 @@ def publish_indicators(tables: Tables, folder: str, registry: dict[str, Callable
     rows = []
     for name in names:
         path = os.path.join(folder, name)
-        if table_exists(spark, path) and not refresh:
+        if current_version(spark, path) and not refresh:
             action = "skipped"
         else:
-            replace_table(registry[name](tables), path)
+            write_version(registry[name](tables), path)
             action = "written"
         rows.append(spark.range(1).select(F.lit(name).alias("indicator"), F.lit(action).alias("action"),
                                           _row_count(spark, path).cast("long").alias("row_count")))

@@ -20,6 +20,7 @@ from retail_kpis.functions.money import MONEY, money_sum, round_money
 from retail_kpis.model import RAW_SCHEMAS
 from retail_kpis.operators.measures import LINE_COLUMNS, order_totals
 from retail_kpis.operators.versions import ORDER_COLUMNS
+from retail_kpis.sources.versions import read_version, write_version
 from retail_kpis.sources.writers import read_back, table_exists
 from retail_kpis.streaming import state
 
@@ -94,7 +95,7 @@ def feed_hourly_activity_stream(spark: SparkSession, source: str, folder: str, c
 
 
 def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return state.read_result(spark, os.path.join(folder, "hourly_activity")).select("hour", "status", "versions", "orders")
+    return read_version(spark, os.path.join(folder, "hourly_activity")).select("hour", "status", "versions", "orders")
 
 
 # --- store and month revenue kept from both feeds -------------------------------------------
@@ -140,7 +141,7 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
     def on_orders(batch: DataFrame, _):
         s = batch.sparkSession
         touched = _store_months(batch)
-        if table_exists(s, current_path):
+        if state.has_orders(s, current_path):
             before = state.read_current_orders(s, current_path).join(batch.select("order_id").distinct(), "order_id",
                                                                      "left_semi")
             touched = touched.unionByName(_store_months(before)).distinct()
@@ -153,7 +154,7 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
     def on_lines(batch: DataFrame, _):
         s = batch.sparkSession
         state.append_distinct_lines(s, lines_path, batch.select(*LINE_COLUMNS))
-        if table_exists(s, current_path):
+        if state.has_orders(s, current_path):
             orders = state.read_current_orders(s, current_path).join(batch.select("order_id").distinct(), "order_id",
                                                                      "left_semi")
             refresh_store_months(s, current_path, lines_path, result_path, _store_months(orders).checkpoint())
@@ -166,7 +167,7 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
 
 def read_store_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(folder, "store_monthly_revenue")
-    return state.read_result(spark, path).select("store_id", "month", "orders",
+    return read_version(spark, path).select("store_id", "month", "orders",
                                          round_money(F.col("net_revenue").cast(MONEY)).alias("net_revenue"))
 
 
@@ -211,10 +212,10 @@ def start_monthly_revenue(spark: SparkSession, folder: str, orders: DataFrame, l
     stored_lines = read_back(spark, os.path.join(folder, "lines")).select(*LINE_COLUMNS)
     rows = (order_totals(None, stored_lines, orders=current).groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).cast("long").alias("orders"), money_sum("net_revenue").alias("net_revenue")))
-    state.write_result(rows, os.path.join(folder, "monthly_revenue"))
+    write_version(rows, os.path.join(folder, "monthly_revenue"))
 
 
 def read_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return state.read_result(spark, os.path.join(folder, "monthly_revenue")).select(
+    return read_version(spark, os.path.join(folder, "monthly_revenue")).select(
         "month", "orders", round_money(F.col("net_revenue").cast(MONEY)).alias("net_revenue"))
 

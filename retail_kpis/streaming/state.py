@@ -1,9 +1,10 @@
 """Tables kept current by merging batches: current orders, distinct lines and result tables.
 
 Parquet has no row-level MERGE, so the current-orders table is partitioned by
-order month and a merge rewrites only the months a batch touches (dynamic
-partition overwrite): feed batches arrive in write order and mostly concern
-recent orders, so a batch rewrites a few months, not the table. Every merge
+order month, and a merge writes only the months a batch touches: feed batches
+arrive in write order and mostly concern recent orders. The months go to new
+folders, and a small versioned table says which folder holds each month. A merge
+takes effect when that table has its next version, so one that stops changes nothing. Every merge
 is a commutative, idempotent fold — the latest version wins and version sets
 are unions — so batches may arrive in any split and order, and a batch
 replayed after a restart changes nothing. The line table only ever grows:
@@ -12,47 +13,21 @@ lines not yet stored are appended, so a replay appends nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retail_kpis.model import RAW_SCHEMAS
 from retail_kpis.operators.versions import ORDER_COLUMNS
 from retail_kpis.session import shared_dir
+from retail_kpis.sources.partitions import is_partitioned_table, read_partitions, replace_partitions
+from retail_kpis.sources.versions import read_version, write_version
 from retail_kpis.sources.writers import read_back, table_exists
 
-#: A result table lives in one of two folders; a new version is written to the other one.
-SLOTS = ("first", "second")
 CURRENT_COLUMNS = ORDER_COLUMNS + ["versions"]
+ORDER_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS["sales_orders"] if f.name in ORDER_COLUMNS)
 PARTITION = "order_month"
 
 
-def _current_slot(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version of a result table."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for slot in SLOTS:
-        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{slot}/_SUCCESS")
-        fs = marker.getFileSystem(conf)
-        if fs.exists(marker):
-            found.append((fs.getFileStatus(marker).getModificationTime(), f"{path}/{slot}"))
-    return max(found)[1] if found else None
-
-
-def read_result(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of a result table; None before its first write."""
-    slot = _current_slot(spark, path)
-    return read_back(spark, slot) if slot else None
-
-
-def write_result(rows: DataFrame, path: str) -> None:
-    """Write a new version of a result table beside the current one, which stays readable until the new one is complete.
-
-    A stopped write leaves the table as it was.
-    """
-    current = _current_slot(rows.sparkSession, path)
-    slot = SLOTS[current == f"{path}/{SLOTS[0]}"]
-    rows.write.mode("overwrite").parquet(f"{path}/{slot}")
-
-
 def remember_touched(touched: DataFrame, path: str) -> DataFrame:
     """Add what a batch touches to what earlier, stopped runs have left unfinished, and store both before the batch is merged.
 
@@ -60,15 +35,15 @@ def remember_touched(touched: DataFrame, path: str) -> DataFrame:
     """
     spark = touched.sparkSession
     shared_dir(spark)
-    left = read_result(spark, path)
+    left = read_version(spark, path)
     every = (touched if left is None else touched.unionByName(left)).distinct().checkpoint()
-    write_result(every, path)
+    write_version(every, path)
     return every
 
 
 def forget_touched(touched: DataFrame, path: str) -> None:
     """All that was touched has been refreshed."""
-    write_result(touched.limit(0), path)
+    write_version(touched.limit(0), path)
 
 
 def _order_month():
@@ -111,57 +86,33 @@ def merge_order_updates(spark: SparkSession, path: str, batch: DataFrame, replac
     Per order the table keeps the version with the greatest ``updated_at`` and
     the sorted set of distinct version times seen (``versions`` is its size);
     an order's history is a handful of status changes, so the set stays small.
-    The months rewritten are those of the batch rows and those where the
+    The months written are those of the batch rows and those where the
     batch's orders are stored now (a version may move an order to another
-    month). Only those months' files are read (the month list prunes the scan)
-    and rows are rebalanced on the month so each is written in few files; the
-    merged rows are checkpointed first so the write never reads the files it
-    replaces. ``replace`` starts the table afresh from this batch.
+    month). Only those months' files are read, and rows are rebalanced on the
+    month so each is written in few files. ``replace`` starts the table afresh from this batch.
     """
     incoming = (batch.select(*ORDER_COLUMNS)
                 .withColumn("seen_versions", F.array(F.col("updated_at")))
                 .withColumn(PARTITION, _order_month()))
-    if replace or not table_exists(spark, path):
-        merged = _fold_versions(incoming).withColumn(PARTITION, _order_month())
-        merged.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-        return
-    shared_dir(spark)  # checkpoints go to the shared folder
-    stored = _stored_orders(spark, path)
-    ids = incoming.select("order_id").distinct()
-    months = touched_partitions(
-        incoming.select(PARTITION)
-        .unionByName(stored.select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION)),
-        PARTITION)
-    touched = stored.filter(F.col(PARTITION).isin(months)).select(*ORDER_COLUMNS, "seen_versions", PARTITION)
-    merged = _fold_versions(touched.unionByName(incoming.select(*ORDER_COLUMNS, "seen_versions", PARTITION)))
-    merged = merged.withColumn(PARTITION, _order_month())
-    merged = merged.unionByName(_empty_month_markers(spark, merged, months))
-    merged = merged.hint("rebalance", PARTITION).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
-
-
-def _empty_month_markers(spark: SparkSession, merged: DataFrame, months: list) -> DataFrame:
-    """One marker row for each rewritten month left without orders.
-
-    A dynamic partition overwrite only replaces partitions it writes rows to,
-    so a month whose last order moved to another month would keep its stale
-    rows. Writing a marker (no order, ``versions`` 0) replaces them; readers
-    skip markers.
-    """
-    emptied = (spark.createDataFrame([(m,) for m in months], f"{PARTITION} int")
-               .join(merged.select(PARTITION), PARTITION, "left_anti"))
-    fields = {f.name: f.dataType for f in merged.schema.fields}
-    cols = [F.lit(None).cast(fields[c]).alias(c) for c in merged.columns
-            if c not in ("versions", "seen_versions", PARTITION)]
-    return emptied.select(*cols, F.lit(0).cast("long").alias("versions"),
-                          F.array().cast(fields["seen_versions"]).alias("seen_versions"),
-                          F.col(PARTITION).cast(fields[PARTITION])).select(*merged.columns)
+    months = None
+    if not replace:
+        ids = incoming.select("order_id").distinct()
+        months = touched_partitions(
+            incoming.select(PARTITION)
+            .unionByName(_stored_orders(spark, path).select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION)),
+            PARTITION)
+        incoming = _stored_orders(spark, path, months).select(*incoming.columns).unionByName(incoming)
+    replace_partitions(_fold_versions(incoming).withColumn(PARTITION, _order_month()), path, PARTITION, months)
+
 
+def has_orders(spark: SparkSession, path: str) -> bool:
+    """Whether any batch was merged into the current-orders table at ``path``."""
+    return is_partitioned_table(spark, path)
 
-def _stored_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Stored rows of the current-orders table, without the markers of emptied months."""
-    return read_back(spark, path).filter(F.col("versions") > 0)
+
+def _stored_orders(spark: SparkSession, path: str, months: list | None = None) -> DataFrame:
+    """Stored rows of the current-orders table, of all months or of some."""
+    return read_partitions(spark, path, PARTITION, f"{ORDER_SCHEMA}, versions long, seen_versions array<timestamp>", months)
 
 
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -178,7 +129,7 @@ def orders_in_months(spark: SparkSession, path: str, months: DataFrame) -> DataF
     keys = touched_partitions(
         months.select(F.coalesce(F.year("month") * 100 + F.month("month"), F.lit(0)).cast("int").alias(PARTITION)),
         PARTITION)
-    return _stored_orders(spark, path).filter(F.col(PARTITION).isin(keys)).select(*CURRENT_COLUMNS)
+    return _stored_orders(spark, path, keys).select(*CURRENT_COLUMNS)
 
 
 def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
@@ -190,13 +141,13 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]
     table is rewritten whole, as a new version beside the current one.
     """
     replaced = rows if replaced is None else replaced
-    stored = read_result(spark, path)
+    stored = read_version(spark, path)
     if stored is None:
-        write_result(rows, path)
+        write_version(rows, path)
         return
     gone = replaced.select(*keys).distinct()
     kept = stored.join(gone, key_match(stored, gone, keys), "left_anti")
-    write_result(kept.unionByName(rows.select(*stored.columns)), path)
+    write_version(kept.unionByName(rows.select(*stored.columns)), path)
 
 
 def append_distinct(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], partition: str | None = None) -> None:
@@ -222,3 +173,41 @@ def append_distinct(spark: SparkSession, path: str, batch: DataFrame, keys: list
 def append_distinct_lines(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Append the batch's lines whose line_id is not stored yet."""
     append_distinct(spark, path, batch, ["line_id"])
+
+
+def merge_order_history(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Add a batch of order versions to the validity history at ``path``.
+
+    Each version is valid from its ``updated_at`` to that of the order's next version. Only the
+    order months where the batch's orders are stored or arrive are written again, and only those
+    orders' intervals are drawn anew, so a late version divides the one it falls into. A repeated batch changes nothing.
+    """
+    incoming = batch.select(*ORDER_COLUMNS).withColumn(PARTITION, _order_month()).dropDuplicates(["order_id", "updated_at"])
+    ids = incoming.select("order_id").distinct()
+    months = touched_partitions(
+        incoming.select(PARTITION)
+        .unionByName(_stored_history(spark, path).select("order_id", PARTITION).join(ids, "order_id", "left_semi").select(PARTITION)),
+        PARTITION)
+    stored = _stored_history(spark, path, months)
+    known = stored.join(ids, "order_id", "left_semi").select(*incoming.columns)
+    until = F.lead("updated_at").over(Window.partitionBy("order_id").orderBy("updated_at"))
+    changed = known.unionByName(incoming).dropDuplicates(["order_id", "updated_at"]).withColumn("valid_to", until)
+    others = stored.join(ids, "order_id", "left_anti").select(*changed.columns)
+    replace_partitions(others.unionByName(changed), path, PARTITION, months)
+
+
+def _stored_history(spark: SparkSession, path: str, months: list | None = None) -> DataFrame:
+    return read_partitions(spark, path, PARTITION, f"{ORDER_SCHEMA}, valid_to timestamp", months)
+
+
+def read_order_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of every order with the time from ``valid_from``, included, to ``valid_to``, excluded."""
+    return _stored_history(spark, path).select(
+        *[c for c in ORDER_COLUMNS if c != "updated_at"], F.col("updated_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))
+
+
+ORDER_VALIDITY_HISTORY_SQL = """
+SELECT order_id, customer_id, employee_id, store_id, order_date, status, channel, updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM sales_orders) WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)"""

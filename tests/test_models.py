@@ -13,7 +13,9 @@ from retail_kpis import jobs
 from retail_kpis.functions.sqltext import ORDER_TOTALS, REVENUE_LINES, with_
 from retail_kpis.plans import models
 from retail_kpis.sources import publish
+from retail_kpis.sources import versions
 from retail_kpis.sources.tables import Tables
+from retail_kpis.streaming import state
 from tests.compare import duckdb_rows
 from tests.golden import write_extract
 
@@ -133,7 +135,7 @@ def test_published_tables_read_back_as_computed(spark, golden, tmp_path):
              for r in publish.publish_indicators(tables, folder, PUBLISHED).collect()}
     assert first == {"monthly_revenue": ("written", 7), "order_status_mix": ("written", 4)}
     for name in PUBLISHED:
-        assert rows(spark.read.parquet(os.path.join(folder, name))) == rows(getattr(jobs, name)(spark, golden))
+        assert rows(versions.read_version(spark, os.path.join(folder, name))) == rows(getattr(jobs, name)(spark, golden))
     again = {r.indicator: r.action for r in publish.publish_indicators(tables, folder, PUBLISHED).collect()}
     assert again == {"monthly_revenue": "skipped", "order_status_mix": "skipped"}
     forced = publish.publish_indicators(tables, folder, PUBLISHED, ["order_status_mix"], refresh=True).collect()
@@ -153,5 +155,5 @@ def test_refresh_dashboard_rebuilds_from_current_orders(spark, golden, tmp_path)
                                                                           PUBLISHED).collect()}
     assert counts == {"monthly_revenue": 7, "order_status_mix": 4}
     for name in PUBLISHED:
-        assert rows(spark.read.parquet(os.path.join(folder, name))) == rows(getattr(jobs, name)(spark, golden))
-    assert os.path.exists(os.path.join(folder, "current_orders", "_SUCCESS"))
+        assert rows(versions.read_version(spark, os.path.join(folder, name))) == rows(getattr(jobs, name)(spark, golden))
+    assert state.has_orders(spark, os.path.join(folder, "current_orders"))

@@ -12,6 +12,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from retail_kpis.model import RAW_SCHEMAS
+from retail_kpis.sources import versions
 from retail_kpis.streaming import jobs as streams
 from retail_kpis.streaming import state
 
@@ -66,7 +67,7 @@ def test_upsert_rows_replaces_null_keys(spark, tmp_path):
     state.upsert_rows(spark, path, spark.createDataFrame([(None, 1), ("a", 1)], schema), ["status"])
     state.upsert_rows(spark, path, spark.createDataFrame([(None, 5)], schema), ["status"])
     state.upsert_rows(spark, path, spark.createDataFrame([(None, 5)], schema), ["status"])
-    got = sorted((r.status or "", r.n) for r in state.read_result(spark, path).collect())
+    got = sorted((r.status or "", r.n) for r in versions.read_version(spark, path).collect())
     assert got == [("", 5), ("a", 1)]
 
 
