@@ -29,7 +29,7 @@ from retail_kpis.plans import products as prod
 from retail_kpis.plans import sales
 from retail_kpis.plans import quality, replenishment, stores, suppliers, timelines
 from retail_kpis.session import shared_dir, work_dir
-from retail_kpis.sources import load, publish, repair, writers
+from retail_kpis.sources import load, partitions, publish, repair, writers
 from retail_kpis.sources.tables import Tables
 from retail_kpis.streaming import state
 
@@ -663,3 +663,12 @@ def order_validity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "order_validity_history")
     state.merge_order_history(spark, path, _t(spark, tables_dir).sales_orders)
     return state.read_order_history(spark, path)
+
+
+def buyers_in_any_period(spark: SparkSession, tables_dir: str, periods: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Distinct buyers of any periods, from a stored summary of each store and day in which single days can be replaced."""
+    last = dt.date(2026, 5, 14)
+    periods = periods or [*((last - dt.timedelta(n - 1), last) for n in (7, 28, 90, 365)), (dt.date(2024, 1, 1), last)]
+    path = work_dir(spark, "daily_buyers")
+    partitions.replace_partitions(approx.daily_buyers(_completed(_t(spark, tables_dir))), path, "day")
+    return approx.buyers_in_periods(partitions.read_partitions(spark, path, "day", "store_id long, buyers binary"), periods)

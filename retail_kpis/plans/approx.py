@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,10 @@ from retail_kpis.functions.dates import month_start
 from retail_kpis.session import shared_dir
 
 
+#: Sketches of distinct buyers have two to this power registers.
+SKETCH_BITS = 14
+
+
 def approx_monthly_buyers(completed_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers per month (HyperLogLog++, relative standard deviation ``rsd``).
 
@@ -20,6 +25,27 @@ def approx_monthly_buyers(completed_orders: DataFrame, rsd: float = 0.01) -> Dat
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_approx")))
 
 
+def daily_buyers(completed_orders: DataFrame) -> DataFrame:
+    """A sketch of the distinct buyers of each store and day, of at most 16 KB; ``day`` is written as yyyymmdd."""
+    day = F.date_format("order_date", "yyyyMMdd").cast("int").alias("day")
+    return (completed_orders.where("customer_id is not null and order_date is not null").groupBy("store_id", day)
+            .agg(F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS)).alias("buyers")))
+
+
+def buyers_in_periods(daily: DataFrame, periods: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Estimated distinct buyers of each period, both ends included, per store and for all stores (``store_id`` null).
+
+    Everything follows from the sketches of ``daily_buyers``. The relative standard error is below 1 %.
+    """
+    ranges = F.array(*[F.struct(F.lit(a).alias("from_date"), F.lit(b).alias("to_date")) for a, b in periods])
+    on = F.to_date(F.col("day").cast("string"), "yyyyMMdd")
+    inside = daily.select("store_id", "buyers", F.inline(F.filter(ranges, lambda r: (r.from_date <= on) & (on <= r.to_date))))
+    union = F.hll_union_agg("buyers").alias("buyers")
+    stores = inside.groupBy("from_date", "to_date", "store_id").agg(union)
+    together = stores.groupBy("from_date", "to_date").agg(union).select("from_date", "to_date", F.lit(None).cast("long").alias("store_id"), "buyers")
+    return stores.unionByName(together).select("from_date", "to_date", "store_id", F.hll_sketch_estimate("buyers").cast("double").alias("buyers_approx"))
+
+
 def approx_order_value_quantiles(order_totals: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of order value per channel, from mergeable quantile sketches.
 

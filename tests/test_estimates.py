@@ -85,3 +85,17 @@ def test_kmeans_segments_cover_every_buyer(spark, sf001):
     rfm = jobs.customer_rfm(spark, sf001)
     assert seg.count() == rfm.count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(5))
+
+
+def test_buyers_in_any_period_are_close(spark, sf001):
+    orders = completed(current_orders(Tables(spark, sf001).sales_orders)).where("customer_id is not null")
+    rows = [(r.store_id, r.order_date, r.customer_id) for r in orders.select("store_id", "order_date", "customer_id").distinct().collect()]
+    got = jobs.buyers_in_any_period(spark, sf001).collect()
+    want = {}
+    for first, last in {(r.from_date, r.to_date) for r in got}:
+        for store, day, customer in rows:
+            if first <= day <= last:
+                want.setdefault((first, last, store), set()).add(customer)
+                want.setdefault((first, last, None), set()).add(customer)
+    assert len(got) == len(want)
+    assert all(abs(r.buyers_approx / len(want[r.from_date, r.to_date, r.store_id]) - 1) < 0.05 for r in got)
