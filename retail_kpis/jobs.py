@@ -18,7 +18,7 @@ from retail_kpis.operators import measures
 from retail_kpis.operators.measures import ORDER_TOTALS_COLUMNS
 from retail_kpis.operators.versions import completed, current_orders
 from retail_kpis.operators.versions import orders_as_of as _as_of
-from retail_kpis.plans import approx
+from retail_kpis.plans import approx, assortment
 from retail_kpis.plans import campaigns as camp
 from retail_kpis.plans import customers as cust
 from retail_kpis.plans import inventory as inv
@@ -27,7 +27,7 @@ from retail_kpis.plans import orders as feed
 from retail_kpis.plans import payments as pay
 from retail_kpis.plans import products as prod
 from retail_kpis.plans import sales
-from retail_kpis.plans import quality, replenishment, stores, suppliers, timelines
+from retail_kpis.plans import paths, profile, quality, replenishment, stores, suppliers, timelines
 from retail_kpis.session import shared_dir, work_dir
 from retail_kpis.sources import load, partitions, publish, repair, writers
 from retail_kpis.sources.tables import Tables
@@ -672,3 +672,30 @@ def buyers_in_any_period(spark: SparkSession, tables_dir: str, periods: list[tup
     path = work_dir(spark, "daily_buyers")
     partitions.replace_partitions(approx.daily_buyers(_completed(_t(spark, tables_dir))), path, "day")
     return approx.buyers_in_periods(partitions.read_partitions(spark, path, "day", "store_id long, buyers binary"), periods)
+
+
+def campaign_path_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return paths.campaign_path_credit(t.campaigns, t.campaign_contacts, _totals(t))
+
+
+def assortment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return assortment.assortment_gaps(t.stores, t.inventory, _lines(t))
+
+
+def unusual_store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return stores.unusual_store_days(t.stores, current_orders(t.sales_orders))
+
+
+def recompute_stock_minimums(spark: SparkSession, tables_dir: str, as_of: dt.date = cust.AS_OF) -> DataFrame:
+    """Writes the inventory with its new minimums under a fresh folder of the shared folder."""
+    t = _t(spark, tables_dir)
+    return replenishment.recompute_stock_minimums(t.inventory, _lines(t), t.products, t.suppliers,
+                                                  work_dir(spark, "recompute_stock_minimums"), as_of)
+
+
+def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return profile.profile_tables(t.as_dict() | {"suppliers": t.suppliers})

@@ -7,7 +7,7 @@ fixed (estimates, models) have none.
 
 from __future__ import annotations
 
-from retail_kpis.plans import (campaigns, customers, inventory, orders, payments, products, quality, replenishment, sales,
+from retail_kpis.plans import (assortment, campaigns, customers, inventory, orders, payments, products, quality, replenishment, sales,
                                stores, suppliers, timelines)
 from retail_kpis.sources import load, repair
 from retail_kpis.streaming import state
@@ -92,6 +92,9 @@ ORACLES: dict[str, str] = {
     "load_suppliers": suppliers.LOAD_SUPPLIERS_SQL,
     "plan_stock_transfers": replenishment.PLAN_STOCK_TRANSFERS_SQL,
     "plan_replenishment": replenishment.PLAN_REPLENISHMENT_SQL,
+    "recompute_stock_minimums": replenishment.RECOMPUTE_STOCK_MINIMUMS_SQL,
+    "assortment_gaps": assortment.ASSORTMENT_GAPS_SQL,
+    "unusual_store_days": stores.UNUSUAL_STORE_DAYS_SQL,
     "repair_coded_values": repair.REPAIR_CODED_VALUES_SQL,
     "load_typed_table": load.LOAD_TYPED_TABLE_SQL,
     "reload_table": load.RELOAD_TABLE_SQL,

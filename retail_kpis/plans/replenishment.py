@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_kpis.functions.dates import between_dates
 from retail_kpis.functions.money import round_money
 from retail_kpis.functions.sqltext import REVENUE_LINES, money_sql, with_
 from retail_kpis.plans.inventory import AS_OF, distinct_inventory, stock_cover_days
@@ -15,6 +16,9 @@ from retail_kpis.sources.writers import replace_table
 from retail_kpis.session import shared_dir
 
 SALES_DAYS = 28
+DEMAND_DAYS = 90
+#: Standard deviations of demand to hold in reserve.
+SAFETY = 1.65
 
 
 def plan_stock_transfers(inventory: DataFrame) -> DataFrame:
@@ -75,6 +79,41 @@ def plan_replenishment(inventory: DataFrame, revenue_lines: DataFrame, products:
     return spark.read.schema(orders.schema).parquet(path).select(*orders.columns)
 
 
+def needed_stock(inventory: DataFrame, revenue_lines: DataFrame, products: DataFrame, suppliers: DataFrame,
+                 as_of: dt.date = AS_OF, days: int = DEMAND_DAYS) -> DataFrame:
+    """Units that cover demand until a delivery arrives in 95 of 100 cases, for every pair of product and store.
+
+    Demand of a day is what was sold, never below 0. ``reason`` says why a pair has no ``needed_units``.
+    """
+    first = as_of - dt.timedelta(days=days - 1)
+    sold = (revenue_lines.where(between_dates("order_date", first, as_of)).groupBy("product_id", "store_id", "order_date")
+            .agg(F.sum(F.col("quantity").cast("long")).alias("units")).where("units > 0")
+            .groupBy("product_id", "store_id").agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("units")).alias("squares")))
+    wait = suppliers.select("supplier_id", "delivery_days", F.lit(True).alias("has_supplier"))
+    known = products.select("product_id", "supplier_id", F.lit(True).alias("has_product")).join(wait, "supplier_id", "left")
+    reason = (F.when(F.col("has_product").isNull(), "unknown product").when(F.col("has_supplier").isNull(), "unknown supplier")
+              .when(F.col("delivery_days").isNull(), "no delivery time").when(F.col("delivery_days") <= 0, "delivery time not positive"))
+    units, squares = (F.coalesce(c, F.lit(0)).cast("long") for c in ("units", "squares"))
+    spread = F.sqrt((days * squares - units * units).cast("double")) / days
+    needed = (units * F.col("delivery_days")).cast("double") / days + SAFETY * spread * F.sqrt(F.col("delivery_days").cast("double"))
+    return (distinct_inventory(inventory).join(sold, ["product_id", "store_id"], "left").join(known, "product_id", "left")
+            .select(*inventory.columns, units.alias("units_90d"), reason.alias("reason"), F.when(reason.isNull(), needed).alias("needed_units")))
+
+
+def recompute_stock_minimums(inventory: DataFrame, revenue_lines: DataFrame, products: DataFrame, suppliers: DataFrame,
+                             folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Write the inventory with minimums that follow from demand and delivery times, and return both for comparison.
+
+    ``folder/inventory`` has the new minimums, ``folder/kept`` the pairs that keep their old one, with the reason.
+    """
+    shared_dir(inventory.sparkSession)
+    pairs = needed_stock(inventory, revenue_lines, products, suppliers, as_of).checkpoint()
+    minimum = F.coalesce(F.ceil("needed_units").cast("int"), F.col("stock_minimum")).alias("stock_minimum")
+    replace_table(pairs.select(*[minimum if c == "stock_minimum" else c for c in inventory.columns]), os.path.join(folder, "inventory"))
+    replace_table(pairs.where("reason is not null").select("product_id", "store_id", "stock_minimum", "reason"), os.path.join(folder, "kept"))
+    return pairs.select("product_id", "store_id", "stock_minimum", "units_90d", "needed_units")
+
+
 # --- reference SQL (DuckDB over the raw extracts) stating what each plan returns ---------
 
 PLAN_STOCK_TRANSFERS_SQL = """
@@ -100,3 +139,14 @@ needs AS (SELECT i.product_id, i.store_id, p.supplier_id, p.cost_price,
 SELECT product_id, store_id, supplier_id, ((need + 27) // 28)::BIGINT AS order_units,
        {money_sql('((need + 27) // 28) * cost_price')} AS order_cost
 FROM needs WHERE need > 0"""
+
+
+RECOMPUTE_STOCK_MINIMUMS_SQL = with_(REVENUE_LINES, """daily AS (
+    SELECT product_id, store_id, greatest(coalesce(sum(quantity), 0), 0) AS units FROM revenue_lines
+    WHERE order_date BETWEEN DATE '2026-02-14' AND DATE '2026-05-14' GROUP BY product_id, store_id, order_date)""", """sold AS (
+    SELECT product_id, store_id, sum(units) AS n, sum(units * units) AS squares FROM daily GROUP BY ALL)""") + """
+SELECT i.product_id, i.store_id, i.stock_minimum, coalesce(n, 0)::BIGINT AS units_90d,
+       CASE WHEN delivery_days > 0 THEN coalesce(n, 0) / 90 * delivery_days
+            + 1.65::DOUBLE * sqrt(coalesce(squares, 0) / 90 - (coalesce(n, 0) / 90) ** 2) * sqrt(delivery_days) END AS needed_units
+FROM (SELECT DISTINCT * FROM inventory) i LEFT JOIN sold s ON s.product_id = i.product_id AND s.store_id = i.store_id
+LEFT JOIN products p ON p.product_id = i.product_id LEFT JOIN suppliers USING (supplier_id)"""

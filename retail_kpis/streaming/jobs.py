@@ -25,14 +25,14 @@ from retail_kpis.sources.writers import read_back, table_exists
 from retail_kpis.streaming import state
 
 
-def _source(spark: SparkSession, table: str, folder: str, files_per_batch: int | None) -> DataFrame:
+def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str, once: bool = True):
+def run_stream(writer, checkpoint: str, once: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -44,9 +44,9 @@ def _run(writer, checkpoint: str, once: bool = True):
 def orders_stream_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None, once: bool = True):
     """Upsert the order feed, read as a stream, into the current-orders table at ``table``."""
-    feed = _source(spark, "sales_orders", source, files_per_batch)
+    feed = read_feed(spark, "sales_orders", source, files_per_batch)
     writer = feed.writeStream.foreachBatch(lambda batch, _: state.merge_order_updates(batch.sparkSession, table, batch))
-    return _run(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once)
 
 
 def order_lines_stream_append(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -57,10 +57,10 @@ def order_lines_stream_append(spark: SparkSession, source: str, table: str, chec
     dropped whichever micro-batch or restart it arrives in; the file sink
     commits each micro-batch exactly once.
     """
-    lines = _source(spark, "order_lines", source, files_per_batch).select(*LINE_COLUMNS)
+    lines = read_feed(spark, "order_lines", source, files_per_batch).select(*LINE_COLUMNS)
     writer = lines.dropDuplicates(["line_id"]).writeStream.format("parquet").outputMode("append").option(
         "path", table)
-    return _run(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once)
 
 
 def feed_hourly_activity_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
@@ -73,7 +73,7 @@ def feed_hourly_activity_stream(spark: SparkSession, source: str, folder: str, c
     no streaming state, and its day is only read again if a late version arrives.
     Late versions are counted like any others, and repeats and replays change nothing.
     """
-    feed = _source(spark, "sales_orders", source, files_per_batch)
+    feed = read_feed(spark, "sales_orders", source, files_per_batch)
     versions = os.path.join(folder, "versions")
     hour = F.window("updated_at", "1 hour").getField("start").alias("hour")
 
@@ -91,7 +91,7 @@ def feed_hourly_activity_stream(spark: SparkSession, source: str, folder: str, c
                   .groupBy("hour", "status").agg(F.sum("n").alias("versions"), F.count(F.lit(1)).alias("orders")))
         state.upsert_rows(s, os.path.join(folder, "hourly_activity"), counts, ["hour", "status"])
 
-    return _run(feed.writeStream.foreachBatch(count), checkpoint, once)
+    return run_stream(feed.writeStream.foreachBatch(count), checkpoint, once)
 
 
 def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,10 +159,10 @@ def store_monthly_revenue_stream(spark: SparkSession, orders_source: str, lines_
                                                                      "left_semi")
             refresh_store_months(s, current_path, lines_path, result_path, _store_months(orders).checkpoint())
 
-    lines = _source(spark, "order_lines", lines_source, files_per_batch)
-    _run(lines.writeStream.foreachBatch(on_lines), os.path.join(folder, "_checkpoints", "lines"))
-    orders = _source(spark, "sales_orders", orders_source, files_per_batch)
-    _run(orders.writeStream.foreachBatch(on_orders), os.path.join(folder, "_checkpoints", "orders"))
+    lines = read_feed(spark, "order_lines", lines_source, files_per_batch)
+    run_stream(lines.writeStream.foreachBatch(on_lines), os.path.join(folder, "_checkpoints", "lines"))
+    orders = read_feed(spark, "sales_orders", orders_source, files_per_batch)
+    run_stream(orders.writeStream.foreachBatch(on_orders), os.path.join(folder, "_checkpoints", "orders"))
 
 
 def read_store_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
