@@ -17,7 +17,6 @@ import hashlib
 import json
 import os
 import re
-import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -26,6 +25,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from retail_kpis.llm.corpus import documents
 from retail_kpis.llm.memo import Memo, slices
@@ -34,10 +34,12 @@ from retail_kpis.llm.memo import Memo, slices
 KNOWN_ARCS = 500_000
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 #: White space as the tokenizer's normaliser sees it.
-WHITE_SPACE = r"\t\n\x0b\x0c\r \x85\xa0  -     　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Python's own split also cuts at these, which count as text here.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _CHUNK = re.compile(f"[^{WHITE_SPACE}]+")
+#: Chunks whose letters and small letters are the same in every version of Unicode.
+_PLAIN = re.compile("[!-~\xa1-\xff]*")
 
 
 def byte_characters() -> list[str]:
@@ -190,12 +192,19 @@ class WordTokenizer:
         self.special_parts = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.words = regex.compile(stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.characters = dict(enumerate(byte_characters()))
+        library = Tokenizer.from_str(definition)
+        self.normalised, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.chunks = Memo(self._encode_chunks)
 
+    def _split_chunk(self, chunk: str) -> list[str]:
+        """A chunk's words in the vocabulary's characters. Beyond Latin-1 the definition's own rules find them, as Python may know fewer letters."""
+        if _PLAIN.fullmatch(chunk):
+            return [w.encode().decode("latin-1").translate(self.characters) for w in self.words(chunk.lower())]
+        return [word for word, _ in self.split(self.normalised(chunk))]
+
     def _encode_chunks(self, chunks: list[str]) -> list[tuple[bytes, str]]:
         """Ids and arc labels of chunks without white space."""
-        split = [[w.encode("utf-8", "replace").decode("latin-1").translate(self.characters)
-                  for w in self.words(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower())] for c in chunks]
+        split = [self._split_chunk(c) for c in chunks]
         words = sorted(set().union(*split))
         ids_of = dict(zip(words, self.automaton.encode(words)))
         ids = [[i for w in ws for i in ids_of[w]] for ws in split]

@@ -5,8 +5,16 @@ segments, two such fingerprints differ in at most one bit of the first or of
 the second segment, or agree in the third. So each fingerprint is looked up
 under its own segments and, for the first two, under all values one bit away;
 matches are then compared in full. Nothing within the distance is missed.
+
+The more fingerprints there are, the more share a segment by chance. Large
+corpora are therefore cut into two wide segments, with at most two different
+bits in the first or one in the second. That takes more lookups, which then
+find hardly anything but real neighbours; the links are the same.
 """
 
+from itertools import combinations
+from math import comb
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +29,9 @@ from retail_kpis.session import shared_dir
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
-#: Lowest bit, number of bits, and radius of the ball that is looked up, of each segment of a fingerprint.
-SEGMENTS = ((42, 22, 1), (21, 21, 1), (0, 21, 0))
+#: Ways to cut fingerprints: lowest bit, number of bits, and radius of the ball that is looked up, of each segment.
+NARROW = ((42, 22, 1), (21, 21, 1), (0, 21, 0))
+WIDE = ((32, 32, 2), (0, 32, 1))
 
 _SMALL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -58,15 +67,27 @@ def _segment(bits: Column, low: int, width: int) -> Column:
     return F.shiftrightunsigned(bits, low).bitwiseAND(F.lit((1 << width) - 1))
 
 
-def link_fingerprints(prints: DataFrame) -> DataFrame:
-    """Pairs of ``rep`` whose ``bits`` differ in at most four places. ``prints`` holds each fingerprint once."""
-    own, ball = [], []
-    for k, (low, width, radius) in enumerate(SEGMENTS):
+def lookups_and_matches(segments: tuple, prints: int) -> float:
+    """Lookups for each of so many fingerprints, and what they find by chance."""
+    return sum(comb(width, n) * (1 + prints / 2**width) for _, width, radius in segments for n in range(radius + 1))
+
+
+def link_fingerprints(prints: DataFrame, segments: tuple | None = None) -> DataFrame:
+    """Pairs of ``rep`` whose ``bits`` differ in at most four places. ``prints`` holds each fingerprint once.
+
+    ``segments``: how to cut them, by default in the way that compares fewest.
+    """
+    if segments is None:
+        count = prints.count()
+        segments = min(NARROW, WIDE, key=lambda s: lookups_and_matches(s, count))
+    own, balls = [], []
+    for k, (low, width, radius) in enumerate(segments):
         value = _segment(F.col("bits"), low, width) + F.lit(k << 32)
         own.append(value)
-        ball += [value] + [value.bitwiseXOR(F.lit(1 << i)) for i in range(width if radius else 0)]
+        changes = [sum(1 << i for i in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
+        balls.append(F.transform(F.lit(changes).cast("array<long>"), value.bitwiseXOR))
     table = prints.select(F.explode(F.array(*own)).alias("key"), F.col("bits").alias("b_bits"), F.col("rep").alias("b"))
-    probes = prints.select(F.explode(F.array(*ball)).alias("key"), F.col("bits").alias("a_bits"), F.col("rep").alias("a"))
+    probes = prints.select(F.explode(F.concat(*balls)).alias("key"), F.col("bits").alias("a_bits"), F.col("rep").alias("a"))
     near = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= MAX_DISTANCE
     return probes.join(table, (probes.key == table.key) & (F.col("a") < F.col("b")) & near).select("a", "b")
 

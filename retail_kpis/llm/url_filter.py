@@ -25,6 +25,9 @@ SOFT_LIMIT = 2
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block"))
 
+#: Terms that a table may hold; every task gets them all.
+MOST_TERMS = 1_000_000
+
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -38,6 +41,19 @@ def build_vocabulary(strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = S
     return automaton
 
 
+def read_terms(table: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Strict and soft terms of a table with columns ``term`` and ``strict``.
+
+    Terms count in small letters and without blanks around them. Null and empty terms are left out, and a null
+    ``strict`` means soft. A table with more than ``MOST_TERMS`` rows is refused.
+    """
+    rows = table.select("term", "strict").limit(MOST_TERMS + 1).collect()
+    if len(rows) > MOST_TERMS:
+        raise ValueError(f"more than {MOST_TERMS} terms")
+    strict, soft = ({r.term.strip().lower() for r in rows if r.term and bool(r.strict) == wanted} - {""} for wanted in (True, False))
+    return tuple(sorted(strict)), tuple(sorted(soft - strict))
+
+
 def count_terms(automaton: ahocorasick.Automaton, url: str) -> tuple[int, int]:
     """Different strict and soft terms that stand alone in an address."""
     text = url.lower()
@@ -93,6 +109,7 @@ def filter_urls(pages: DataFrame, rules=RULES, strict: tuple[str, ...] = STRICT,
                          F.coalesce("matched.verdict", by_terms).alias("verdict"), "n_strict", "n_soft")
 
 
-def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every web page's address."""
-    return filter_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+def judged_pages(spark: SparkSession, folder: str, terms: str | None = None) -> DataFrame:
+    """The verdict on every web page's address. ``terms``: a Parquet table of the vocabulary, in place of the built-in one."""
+    strict, soft = read_terms(spark.read.parquet(terms)) if terms else (STRICT, SOFT)
+    return filter_urls(spark.read.parquet(f"{folder}/pages.parquet"), strict=strict, soft=soft)

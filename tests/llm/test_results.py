@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -33,6 +34,18 @@ def test_bpe_equals_the_library_and_decodes():
         assert decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    with open(WORDS, encoding="utf-8") as f:
+        definition = f.read()
+    own, library = bpe_automaton.WordTokenizer(definition), Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    characters = [f"x{chr(c)}Y" for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
+    want = library.encode_batch_fast(characters, add_special_tokens=False)
+    differ = [text for text, (ids, _), w in zip(characters, own.encode(characters), want) if np.frombuffer(ids, "<u4").tolist() != w.ids]
+    assert not differ
+
+
 def test_packing_is_gapless_and_keeps_all_tokens(spark):
     library = Tokenizer.from_file(BYTES)
     rows = [(i, t) for i, t in enumerate(texts(300, 900))]
@@ -80,14 +93,15 @@ def test_longest_match_counts_equal_greedy_splitting():
     assert counter.count("abx") == 1
 
 
-def test_simhash_links_equal_brute_force(spark):
+@pytest.mark.parametrize("segments", [None, simhash.WIDE])
+def test_simhash_links_equal_brute_force(spark, segments):
     draw = random.Random(5)
     prints = [draw.getrandbits(64) for _ in range(150)]
     for p in prints[:100]:
         for bits in (1, 3, 4, 5, 6):
             prints.append(p ^ sum(1 << b for b in draw.sample(range(64), bits)))
     signed = [(p - (1 << 64) if p >> 63 else p, i) for i, p in enumerate(dict.fromkeys(prints))]
-    got = {tuple(r) for r in simhash.link_fingerprints(spark.createDataFrame(signed, "bits long, rep long")).collect()}
+    got = {tuple(r) for r in simhash.link_fingerprints(spark.createDataFrame(signed, "bits long, rep long"), segments).collect()}
     assert got == {(a, b) for x, a in signed for y, b in signed if a < b and ((x ^ y) & (1 << 64) - 1).bit_count() <= 4}
 
 
@@ -103,6 +117,13 @@ def test_different_texts_with_the_same_id_are_different_documents(spark):
     assert got == {(5, a, 3), (3, a, 3), (5, b, 5), (5, d, 5), (7, c, 7), (8, c, 7), (None, c, 7)}
 
 
+def test_chance_matches_stay_few_as_the_corpus_grows():
+    def compared(prints):
+        return min(simhash.lookups_and_matches(s, prints) for s in (simhash.NARROW, simhash.WIDE))
+
+    assert compared(10**6) < 100 and compared(10**9) < 1.3 * compared(10**8) < 1000
+
+
 def test_components_reach_the_smallest_node(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 200), (200, 150), (300, 100)]
     random.Random(2).shuffle(chain)
@@ -138,6 +159,22 @@ def test_urls_follow_rules_then_terms(spark):
     assert {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()} == {r[0]: r[2] for r in rows}
 
 
+def test_terms_count_between_other_characters_only(spark):
+    table = spark.createDataFrame([("ab", True), (" BA ", False), ("a-b", None), ("b", False), ("ab", False), (None, True), (" ", True)],
+                                  "term string, strict boolean")
+    strict, soft = url_filter.read_terms(table)
+    assert (strict, soft) == (("ab",), ("a-b", "b", "ba"))
+    automaton, draw = url_filter.build_vocabulary(strict, soft), random.Random(8)
+    for _ in range(3000):
+        url = "".join(draw.choices("aAbB-./1é", k=draw.randint(0, 12)))
+
+        def alone(term):
+            places = [i for i in range(len(url)) if url.lower().startswith(term, i)]
+            return any(not url[max(i - 1, 0):i].isalnum() and not url[i + len(term):i + len(term) + 1].isalnum() for i in places)
+
+        assert url_filter.count_terms(automaton, url) == (sum(map(alone, strict)), sum(map(alone, soft))), url
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     draw = random.Random(6)
     rows = [(i, " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(120))) for i in range(40)]
