@@ -17,6 +17,7 @@ import hashlib
 import json
 import os
 import re
+import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -38,8 +39,6 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3
 #: Python's own split also cuts at these, which count as text here.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _CHUNK = re.compile(f"[^{WHITE_SPACE}]+")
-#: Chunks whose letters and small letters are the same in every version of Unicode.
-_PLAIN = re.compile("[!-~\xa1-\xff]*")
 
 
 def byte_characters() -> list[str]:
@@ -197,10 +196,11 @@ class WordTokenizer:
         self.chunks = Memo(self._encode_chunks)
 
     def _split_chunk(self, chunk: str) -> list[str]:
-        """A chunk's words in the vocabulary's characters. Beyond Latin-1 the definition's own rules find them, as Python may know fewer letters."""
-        if _PLAIN.fullmatch(chunk):
-            return [w.encode().decode("latin-1").translate(self.characters) for w in self.words(chunk.lower())]
-        return [word for word, _ in self.split(self.normalised(chunk))]
+        """A chunk's words in the vocabulary's characters. Characters that Python doesn't know, or not yet, are left to the definition's own rules."""
+        if not chunk.isprintable():
+            return [word for word, _ in self.split(self.normalised(chunk))]
+        small = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("\u03a3", "\u03c3").lower()
+        return [w.encode().decode("latin-1").translate(self.characters) for w in self.words(small)]
 
     def _encode_chunks(self, chunks: list[str]) -> list[tuple[bytes, str]]:
         """Ids and arc labels of chunks without white space."""
