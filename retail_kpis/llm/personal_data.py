@@ -1,9 +1,10 @@
-"""Personal data in texts: e-mail and network addresses, card and telephone numbers.
+"""Personal data in texts: e-mail and network addresses, card and telephone numbers, access keys and names.
 
-Well-formed spans are found by patterns and checks alone. Looser candidates, such
-as spelt-out e-mail addresses, national telephone numbers and short card numbers,
-are judged by labelers that look at their shape, a gazetteer and the words before
-them. Expectation-maximisation over all candidates of the corpus estimates how
+Well-formed addresses and numbers are found by patterns and checks alone. Looser
+candidates, such as spelt-out e-mail addresses, national telephone numbers, short
+card numbers, long strings of letters and digits, and capitalised names, are judged
+by labelers that look at their shape, gazetteers, the words before them and the
+character they follow. Expectation-maximisation over all candidates of the corpus estimates how
 reliable the labelers are, and a logistic regression trained on the resulting
 probabilities makes the final decision about each span.
 
@@ -24,11 +25,28 @@ from retail_kpis.llm.corpus import documents
 from retail_kpis.llm.quality_rules import log_odds, estimate
 from retail_kpis.session import shared_dir
 
-KINDS = ("email", "ip", "card", "phone")
-LABELERS = ("shape", "gazetteer", "context")
+#: Kinds that have a well-formed sort, and all kinds.
+CHECKED_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*CHECKED_KINDS, "secret", "person")
+LABELERS = ("shape", "gazetteer", "context", "edge")
+
+#: Common given names in English, German, French and Spanish.
+GIVEN_NAMES = (
+    "Alexander Alice Amanda Andrea Andreas Andrew Angela Anna Anne Anthony Antoine Antonio Barbara Benjamin Brian Camille Carlos Carmen "
+    "Catherine Charles Charlotte Christian Christine Christopher Claire Claudia Daniel David Deborah Diego Dorothy Edward Elena Elizabeth "
+    "Emily Emma Eric Fernando Francisco Frank Friedrich George Guillaume Hannah Hans Heike Helen Henry Isabel Isabelle Jacques James "
+    "Javier Jean Jennifer Jessica Joan John Jorge Joseph Juan Julia Julie Karen Karin Karl Katharina Kevin Klaus Laura Linda Lisa Louis "
+    "Lucas Manuel Margaret Maria María Marie Mark Markus Martin Mary Matthew Michael Michel Miguel Monika Nancy Nathalie Nicolas Olivier "
+    "Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel Rafael Rebecca Richard Robert Sabine Samuel Sandra Sarah Sophie "
+    "Stefan Stephen Steven Susan Teresa Thomas Ursula Victoria Walter William Wolfgang"
+).split()
+TITLES = r"Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora"
 
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
-#: Kind and pattern; the last two only give candidates. An address starts where its run of characters does.
+_NAME = r"\p{Lu}\p{Ll}++"
+_PERSON = (rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{Ll}})(?:(?<=\b(?:{TITLES})\.?\x20)|(?=(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}}\p{{Ll}}))"
+           rf"{_NAME}(?:[\x20-]{_NAME}){{0,2}}+(?!\p{{L}})")
+#: Kind and pattern; those after the first four only give candidates. An address starts where its run of characters does.
 PATTERNS = (
     ("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++(?:\.{_LABEL}++)++"),
     ("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
@@ -36,22 +54,28 @@ PATTERNS = (
     ("phone", r"\+[0-9][\x20().0-9-]+[0-9]"),
     ("email", rf"(?<!{_LOCAL}){_LOCAL}++\x20?[(\[]at[)\]]\x20?{_LABEL}++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?{_LABEL}++)++"),
     ("phone", r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"),
+    ("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+"),
+    ("person", _PERSON),
 )
 #: Patterns in the order in which texts are masked: a telephone number may contain what looks like a network address.
-MASKING_ORDER = (0, 4, 3, 2, 1, 5)
-#: Endings of common mail hosts, first digits of card issuers, and words that name a kind or something else.
+MASKING_ORDER = (6, 0, 4, 3, 2, 1, 5, 7)
+#: Endings of common mail hosts, first digits of card issuers, beginnings of keys that services issue, and words that name a kind or
+#: something else.
 MAIL_ENDINGS = r"(?i)\b(?:com|org|net|edu|gov|info|io|de|fr|es|uk)$"
 CARD_ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))"
+KEY_BEGINNINGS = r"^(?:AKIA|AIza|eyJ|ghp_|github_pat_|glpat-|sk-|sk_live_|xox[bp]-)"
 CONTEXTS = {
     "email": r"(?i)\b(?:e-?mail|mail|contact|write|correo|courriel)\b",
     "ip": r"(?i)\b(?:ip|host|server|address|from)\b",
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|karte|carte|tarjeta)\b",
     "phone": r"(?i)\b(?:tel|telephone|phone|call|fax|mobile|telefon|t[eé]l[eé]fono)\b",
+    "secret": r"(?i)(?:\b|_)(?:token|secret|key|password|passwd|credentials?|bearer)\b",
+    "person": rf"\b(?:{TITLES}|[Nn]ame|[Cc]ontact|[Dd]ear|[Aa]uthor|[Ss]igned|[Bb]y)\b",
 }
-OTHER_CONTEXT = r"(?i)\b(?:isbn|order|invoice|version|serial|token|id|no)\b"
+OTHER_CONTEXT = r"(?i)\b(?:isbn|order|invoice|version|serial|token|id|no|commit|revision|checksum|hash|digest|md5|sha[0-9]*|street|saint)\b"
 CONTEXT_CHARACTERS = 40
 #: What a text must hold to have any candidate.
-LIKELY = r"[0-9@]|[(\[]at[)\]]"
+LIKELY = rf"[0-9@]|[(\[]at[)\]]|{_PERSON}"
 THRESHOLD = 0.5
 
 
@@ -96,13 +120,18 @@ def _votes(kind: str, found: Column, before: Column, well_formed: Column) -> lis
     digits = _digits(found)
     shape = {"card": F.when(F.call_function("luhn_check", digits), 1).otherwise(-1),
              "ip": F.when(well_formed, 1).otherwise(-1), "email": F.when(well_formed, 1).otherwise(0),
-             "phone": F.when(F.length(digits).between(8, 15), 1).otherwise(-1)}[kind]
+             "phone": F.when(F.length(digits).between(8, 15), 1).otherwise(-1),
+             "secret": F.when(found.rlike("^[0-9a-f]+$"), 0).when(found.rlike(r"(?:[0-9]++[A-Za-z]++){4}"), 1).otherwise(-1),
+             "person": F.when(found.rlike(r"[\x20-]"), 1).otherwise(-1)}[kind]
     gazetteer = {"card": F.when(digits.rlike(CARD_ISSUERS), 1).otherwise(-1),
                  "email": F.when(found.rlike(MAIL_ENDINGS), 1).otherwise(0),
                  "ip": F.when(found.rlike(r"^0*\."), -1).otherwise(0),
-                 "phone": F.when(digits.rlike("^0+$"), -1).otherwise(0)}[kind]
+                 "phone": F.when(digits.rlike("^0+$"), -1).otherwise(0),
+                 "secret": F.when(found.rlike(KEY_BEGINNINGS), 1).otherwise(0),
+                 "person": F.when(F.regexp_extract(found, r"^\p{L}+", 0).isin(GIVEN_NAMES), 1).otherwise(-1)}[kind]
     context = F.when(before.rlike(CONTEXTS[kind]), 1).when(before.rlike(OTHER_CONTEXT), -1).otherwise(0)
-    return [shape, gazetteer, context]
+    edge = F.when(before.rlike(r"[^\s\"'(\[<>=:,;|]$"), -1).otherwise(1)
+    return [shape, gazetteer, context, edge]
 
 
 def _matches(text: Column, kind: str, pattern: str, strict: bool) -> Column:
@@ -115,7 +144,8 @@ def _matches(text: Column, kind: str, pattern: str, strict: bool) -> Column:
     def judged(gap: Column, found: Column) -> Column:
         good = _well_formed(kind, found) if strict else F.lit(False)
         votes = [v.cast("int").alias(n) for n, v in zip(LABELERS, _votes(kind, found, F.right(gap, F.lit(CONTEXT_CHARACTERS)), good))]
-        candidate = {"card": F.length(_digits(found)).between(13, 19), "ip": good}.get(kind, F.lit(True))
+        candidate = {"card": F.length(_digits(found)).between(13, 19) & (good | ~gap.rlike("[A-Za-z]$")), "ip": good,
+                     "secret": found.rlike("[0-9]") & found.rlike("[A-Za-z]")}.get(kind, F.lit(True))
         return F.struct(gap.alias("gap"), found.alias("found"), (found.isNotNull() & candidate).alias("candidate"),
                         F.coalesce(good, F.lit(False)).alias("base"), *votes)
 
@@ -139,21 +169,22 @@ def candidates(text: Column) -> Column:
 
     Positions count characters; the end is exclusive. Numbers of fewer
     than 13 digits are no card candidates, nor parts over 255 a network address.
+    Digits that follow a letter are a card number only if they are well formed.
     """
-    found = [_spans(_matches(text, kind, pattern, i < len(KINDS)), kind) for i, (kind, pattern) in enumerate(PATTERNS)]
+    found = [_spans(_matches(text, kind, pattern, i < len(CHECKED_KINDS)), kind) for i, (kind, pattern) in enumerate(PATTERNS)]
     return F.when(text.rlike(LIKELY), F.sort_array(F.concat(*found))).otherwise(F.array().cast(
-        "array<struct<kind:int,start:int,end:int,base:boolean,shape:int,gazetteer:int,context:int>>"))
+        "array<struct<kind:int,start:int,end:int,base:boolean,shape:int,gazetteer:int,context:int,edge:int>>"))
 
 
 def fit(spans: DataFrame) -> dict[tuple, bool]:
     """Decide for every combination of kind and votes whether such a span is personal data.
 
-    ``spans`` has one row for each candidate. The combinations are few: four kinds
+    ``spans`` has one row for each candidate. The combinations are few: six kinds
     times three to the power of the number of labelers. Without candidates, or with
     candidates of one sort only, nothing is added to the well-formed spans.
     """
     shared_dir(spans.sparkSession)
-    weights, share = estimate(spans.select(*LABELERS), list(LABELERS))
+    weights, share = estimate(spans.select(*LABELERS), list(LABELERS), share=0.5)
     good = 1 / (1 + F.exp(-log_odds(weights, share)))
     kinds = [(F.col("kind") == k).cast("double").alias(name) for k, name in enumerate(KINDS)]
     patterns = (spans.groupBy("kind", *LABELERS).count().coalesce(1).withColumn("good", good)
@@ -173,8 +204,9 @@ def fit(spans: DataFrame) -> dict[tuple, bool]:
 
 def _accepted(kind: Column, votes: Column, accepted: dict[tuple, bool]) -> Column:
     """Whether a span of this kind with these votes is personal data."""
-    wanted = [k * 27 + sum((v + 1) * 3 ** i for i, v in enumerate(votes)) for (k, *votes), yes in accepted.items() if yes]
-    return (kind * 27 + reduce(lambda a, b: a + b, [(votes[n] + 1) * 3 ** i for i, n in enumerate(LABELERS)])).isin(wanted)
+    sorts = 3 ** len(LABELERS)
+    wanted = [k * sorts + sum((v + 1) * 3 ** i for i, v in enumerate(votes)) for (k, *votes), yes in accepted.items() if yes]
+    return (kind * sorts + reduce(lambda a, b: a + b, [(votes[n] + 1) * 3 ** i for i, n in enumerate(LABELERS)])).isin(wanted)
 
 
 def decide(found: Column, accepted: dict[tuple, bool]) -> Column:
@@ -209,7 +241,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     accepted = fit(found.select(F.explode("found").alias("span")).select("span.*"))
     base = F.filter("found", lambda x: x.base)
     kinds = F.transform(base, lambda x: x.kind)
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(CHECKED_KINDS)]
     return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"),
                         _written(decide(F.col("found"), accepted)).alias("spans"))
 
@@ -229,7 +261,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     masked = F.col("text")
     for i in MASKING_ORDER:
-        masked = without(masked, *PATTERNS[i], i < len(KINDS))
+        masked = without(masked, *PATTERNS[i], i < len(CHECKED_KINDS))
     return docs.withColumn("text", F.when(F.col("text").rlike(LIKELY), masked).otherwise(F.col("text")))
 
 

@@ -114,7 +114,7 @@ def _weigh(rates: dict[str, dict[int, float]]) -> dict[int, float]:
     return {-1: min(odds[-1], 0.0), 1: max(odds[1], 0.0)}
 
 
-def estimate(voted: DataFrame, rules: list[str], rounds: int = ROUNDS) -> tuple[Weights, float]:
+def estimate(voted: DataFrame, rules: list[str], rounds: int = ROUNDS, share: float = 0.9) -> tuple[Weights, float]:
     """How much each rule's votes count, and the share of good documents, by expectation-maximisation.
 
     For each rule it estimates how often it votes rightly and wrongly on good and on
@@ -122,7 +122,7 @@ def estimate(voted: DataFrame, rules: list[str], rounds: int = ROUNDS) -> tuple[
     """
     shared_dir(voted.sparkSession)
     patterns = voted.groupBy(*rules).count().coalesce(1).checkpoint()
-    weights, share = {r: _weigh(START) for r in rules}, 0.9
+    weights = {r: _weigh(START) for r in rules}
     for _ in range(rounds):
         weighed = patterns.select(*rules, "count", (F.col("count") / (1 + F.exp(-log_odds(weights, share)))).alias("good"))
         sums = weighed.agg(

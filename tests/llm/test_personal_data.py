@@ -1,4 +1,4 @@
-"""Well-formed personal data against plain Python. All addresses and numbers are made up for the tests."""
+"""Personal data against plain Python and planted spans. All addresses, numbers, keys and names are made up for the tests."""
 
 import hashlib
 import random
@@ -50,3 +50,22 @@ def test_texts_full_of_addresses(spark):
     row = personal_data.find_personal_data(docs).first()
     assert (row.n_ip, row.n_email) == (20_000, 20_000)
     assert personal_data.mask_personal_data(docs).first().text == " ".join(["[IP] [EMAIL]"] * 20_000)
+
+
+def test_labelers_add_keys_and_names_but_no_lookalikes(spark):
+    draw = random.Random(15)
+    sort = {"secret": lambda: f'token = "{draw.getrandbits(160):040x}"', "person": lambda: f"Contact {draw.choice(['Laura', 'Peter'])} Hofstad",
+            None: lambda: draw.choice([f"commit {draw.getrandbits(160):040x}", "order 9731556210048231", "The-long-road-to-the-23rd-harbour"])}
+    texts, want = [], []
+    for i in range(600):
+        kind = [*sort][i % 3]
+        said = sort[kind]()
+        texts.append(f"we met {said} and went on")
+        value = re.search(r"[0-9a-f]{40}|[A-Z][a-z]+ Hofstad", said)
+        want.append(f"{kind}:{7 + value.start()}:{7 + value.end()}" if kind else "")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[i] for i in range(600)] == want
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[0] == 'we met token = "[SECRET]" and went on' and masked[1] == "we met Contact [PERSON] and went on"
+    assert all(masked[i] == texts[i] for i in range(2, 600, 3))
