@@ -21,6 +21,7 @@ import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -189,10 +190,11 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in stated["added_tokens"]}
         self.labels = {i: t for t, i in {**model["vocab"], **self.special}.items()}
         self.special_parts = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.words = regex.compile(stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.find_words = regex.compile(stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.characters = dict(enumerate(byte_characters()))
         library = Tokenizer.from_str(definition)
         self.normalised, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        self.known_words = Memo(self._encode_words)
         self.chunks = Memo(self._encode_chunks)
 
     def _split_chunk(self, chunk: str) -> list[str]:
@@ -200,14 +202,18 @@ class WordTokenizer:
         if not chunk.isprintable():
             return [word for word, _ in self.split(self.normalised(chunk))]
         small = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("\u03a3", "\u03c3").lower()
-        return [w.encode().decode("latin-1").translate(self.characters) for w in self.words(small)]
+        return [w.encode().decode("latin-1").translate(self.characters) for w in self.find_words(small)]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        ordered = sorted(words)
+        ids_of = dict(zip(ordered, self.automaton.encode(ordered)))
+        return [ids_of[w] for w in words]
 
     def _encode_chunks(self, chunks: list[str]) -> list[tuple[bytes, str]]:
         """Ids and arc labels of chunks without white space."""
         split = [self._split_chunk(c) for c in chunks]
-        words = sorted(set().union(*split))
-        ids_of = dict(zip(words, self.automaton.encode(words)))
-        ids = [[i for w in ws for i in ids_of[w]] for ws in split]
+        self.known_words.learn(split)
+        ids = [[i for w in ws for i in self.known_words[w]] for ws in split]
         return [(array("I", i).tobytes(), self.decode(i)) for i in ids]
 
     def decode(self, ids: list[int]) -> str:
@@ -230,6 +236,12 @@ class WordTokenizer:
                 yield b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs if p[0]])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """A tokenizer that a worker process keeps, with the words that it knows, for its next tasks."""
+    return WordTokenizer(definition)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Number of tokens, and SHA-256 of the ids and of the decoded text, of every document.
 
@@ -239,7 +251,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = f.read()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = word_tokenizer(definition)
         for batch in batches:
             rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
                     for ids, text in tokenizer.encode(batch["text"].tolist())]
