@@ -2,8 +2,8 @@
 
 Each job reads a folder (or a glob of folders) of arriving Parquet files as a stream, keeps its
 progress in a checkpoint folder, and can be stopped and restarted at any point:
-sinks are either Spark's exactly-once file sink or idempotent upserts keyed by
-the data (a micro-batch replayed after a restart changes nothing).
+sinks are idempotent and keyed by the data (a micro-batch replayed after a
+restart changes nothing).
 ``availableNow`` processes what has arrived and stops; a continuously
 running deployment uses a processing-time trigger instead.
 """
@@ -53,13 +53,11 @@ def order_lines_stream_append(spark: SparkSession, source: str, table: str, chec
                               files_per_batch: int | None = None, once: bool = True):
     """Append each distinct line once to the lines table at ``table``.
 
-    De-duplication state on line_id lives in the checkpoint, so a repeat is
-    dropped whichever micro-batch or restart it arrives in; the file sink
-    commits each micro-batch exactly once.
+    A repeat is dropped whichever micro-batch or restart it arrives in, as its line_id is looked up
+    in the table itself. So no streaming state grows with the table, and a replayed micro-batch appends nothing.
     """
     lines = read_feed(spark, "order_lines", source, files_per_batch).select(*LINE_COLUMNS)
-    writer = lines.dropDuplicates(["line_id"]).writeStream.format("parquet").outputMode("append").option(
-        "path", table)
+    writer = lines.writeStream.foreachBatch(lambda batch, _: state.append_distinct_lines(batch.sparkSession, table, batch))
     return run_stream(writer, checkpoint, once)
 
 

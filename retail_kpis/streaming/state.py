@@ -157,14 +157,14 @@ def append_distinct(spark: SparkSession, path: str, batch: DataFrame, keys: list
     partitions that the batch touches. A batch applied twice appends nothing the
     second time, and Spark commits an append only when all of its tasks succeeded.
     """
-    shared_dir(spark)
-    new = batch.dropDuplicates(keys)
-    if table_exists(spark, path):
-        stored = read_back(spark, path)
-        if partition:
-            stored = stored.filter(F.col(partition).isin(touched_partitions(batch, partition)))
-        stored = stored.select(*keys)
-        new = new.join(stored, key_match(new, stored, keys), "left_anti").checkpoint()
+    if not table_exists(spark, path):  # an empty table first, so that a first append that stops halfway is found by the next
+        batch.limit(0).write.mode("append").parquet(path, partitionBy=partition)
+    stored = spark.read.schema(batch.schema).parquet(path)
+    if partition:
+        stored = stored.filter(F.col(partition).isin(touched_partitions(batch, partition)))
+    # Keys as one value: its NULLs are equal, and rows are shuffled once for both steps.
+    key = F.struct(*keys).alias("_key")
+    new = batch.select("*", key).dropDuplicates(["_key"]).join(stored.select(key), "_key", "left_anti").drop("_key")
     if partition:
         new = new.hint("rebalance", partition)
     new.write.mode("append").parquet(path, partitionBy=partition)
