@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,13 +178,14 @@ def load_model(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     ``folder/accepted/<table>``, rejected rows with their broken rules to
     ``folder/rejected/<table>``. Parents are loaded before children. Returns
     one row per table with input, loaded, accepted and rejected counts,
-    computed from the written tables; a rerun replaces every output.
+    computed from the written tables; a rerun replaces every output. Loaded and judged rows are kept on
+    disk while their table is written, so that each table is read and shuffled once.
     """
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for t in model.TABLES:
         raw = tables[t]
-        loaded = _loaded_rows(raw, t)
+        loaded = _loaded_rows(raw, t).persist(StorageLevel.DISK_ONLY)
         keys = model.MODEL_KEYS[t]
         key_ok = F.lit(True)
         for k in keys:
@@ -202,17 +204,21 @@ def load_model(tables: dict[str, DataFrame], folder: str) -> DataFrame:
             flags.append((f"check_foreign_keys:{column} → {parent}",
                           F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()))
         broken = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in flags])))
-        classified = df.withColumn("broken_rules", broken).select(*raw.columns, "broken_rules")
+        classified = df.withColumn("broken_rules", broken).select(*raw.columns, "broken_rules").persist(StorageLevel.DISK_ONLY)
+        loaded_rows = classified.count()
+        loaded.unpersist()
         schema = model.model_schema(t)
         accepted = classified.filter(F.size("broken_rules") == 0).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         replace_table(accepted, os.path.join(folder, "accepted", t))
         replace_table(classified.filter(F.size("broken_rules") > 0), os.path.join(folder, "rejected", t))
+        classified.unpersist()
+
         def n_rows(df: DataFrame) -> Column:
             return df.select(F.count(F.lit(1))).scalar()
 
         counts.append(spark.range(1).select(
-            F.lit(t).alias("table_name"), n_rows(raw).alias("input_rows"), n_rows(loaded).alias("loaded_rows"),
+            F.lit(t).alias("table_name"), n_rows(raw).alias("input_rows"), F.lit(loaded_rows).alias("loaded_rows"),
             n_rows(read_back(spark, os.path.join(folder, "accepted", t))).alias("accepted_rows"),
             n_rows(read_back(spark, os.path.join(folder, "rejected", t))).alias("rejected_rows")))
     out = counts[0]
