@@ -27,9 +27,10 @@ def publish_indicators(tables: Tables, folder: str, registry: dict[str, Callable
     Unknown names fail the job before anything is written. A table counts as
     existing only when its write completed, so a stopped run resumes by
     writing just the missing ones. Returns indicator, action and the row
-    count of the table now in the folder.
+    count of the table now in the folder. Revenue lines and order totals are computed once for all indicators.
     """
     spark = tables.spark
+    tables = Tables(spark, tables.tables_dir, overrides=tables.read_tables(), keeps_results=True)
     names = list(registry) if names is None else list(names)
     unknown = [n for n in names if n not in registry]
     if unknown:
@@ -44,6 +45,7 @@ def publish_indicators(tables: Tables, folder: str, registry: dict[str, Callable
             action = "written"
         rows.append(spark.range(1).select(F.lit(name).alias("indicator"), F.lit(action).alias("action"),
                                           _row_count(spark, path).cast("long").alias("row_count")))
+    tables.release()
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
