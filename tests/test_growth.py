@@ -1,8 +1,14 @@
 """What jobs store and repeat stays in proportion to their input. All rows are made up for the tests."""
 
 import os
+from decimal import Decimal
 
+from retail_kpis import jobs
+from retail_kpis.model import RAW_SCHEMAS
+from retail_kpis.operators import measures
 from retail_kpis.plans import timelines
+from retail_kpis.streaming import jobs as streams
+from tests.golden import write_extract
 
 
 def stored_bytes(folder: str) -> int:
@@ -20,3 +26,25 @@ def test_sequences_are_counted_without_storing_them(spark, tmp_path):
     assert len(found) == 12 + 66 + 220 and {r.customers for r in found} == {200}
     assert all(list(r.categories) == sorted(r.categories) for r in found)
     assert stored_bytes(shared) - before + stored_bytes(str(tmp_path)) < 500_000
+
+
+def test_line_stream_keeps_no_state_beside_its_table(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / n) for n in ("source", "lines", "checkpoint"))
+    for part in (range(1, 4), range(2, 6)):
+        rows = [(n, 1, 1, 1, Decimal("2.00"), None) for n in [*part, *part]]
+        spark.createDataFrame(rows, RAW_SCHEMAS["order_lines"]).write.parquet(f"{source}/from{part[0]}")
+        streams.order_lines_stream_append(spark, f"{source}/*", table, checkpoint)
+    assert sorted(r.line_id for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4, 5]
+    assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_indicators_share_revenue_lines(spark, tmp_path, monkeypatch):
+    derived = []
+    lines = measures.net_revenue_lines
+    monkeypatch.setattr(measures, "net_revenue_lines", lambda *a, **k: derived.append(1) or lines(*a, **k))
+    folder = write_extract(spark, str(tmp_path / "extract"))
+    names = ["monthly_revenue", "channel_mix", "category_margin", "order_totals"]
+    out = jobs.publish_indicators(spark, folder, names, folder=str(tmp_path / "published")).collect()
+    assert {r.indicator: r.row_count for r in out} == {n: getattr(jobs, n)(spark, folder).count() for n in names}
+    # Once for all four when publishing, and once more for category_margin on its own.
+    assert len(derived) == 2
