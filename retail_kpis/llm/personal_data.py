@@ -44,7 +44,7 @@ TITLES = r"Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora"
 
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 _NAME = r"\p{Lu}\p{Ll}++"
-_PERSON = (rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{Ll}})(?:(?<=\b(?:{TITLES})\.?\x20)|(?=(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}}\p{{Ll}}))"
+_PERSON = (rf"(?=\p{{Lu}}\p{{Ll}})(?<!\p{{L}})(?:(?<=\b(?:{TITLES})\.?\x20)|(?=(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}}\p{{Ll}}))"
            rf"{_NAME}(?:[\x20-]{_NAME}){{0,2}}+(?!\p{{L}})")
 #: Kind and pattern; those after the first four only give candidates. An address starts where its run of characters does.
 PATTERNS = (
@@ -57,6 +57,9 @@ PATTERNS = (
     ("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+"),
     ("person", _PERSON),
 )
+#: What a text must hold to have candidates by each pattern. These are found much faster than the candidates, and most texts lack most of them.
+SIGNS = ("@", r"[0-9]\.[0-9]++\.", r"[0-9](?:[\x20-]?[0-9]){12}", r"\+", r"at[)\]]", r"[0-9]{3}[\x20.-][0-9]{4}", "[A-Za-z0-9_-]{20}",
+         r"\x20\p{Lu}\p{Ll}")
 #: Patterns in the order in which texts are masked: a telephone number may contain what looks like a network address.
 MASKING_ORDER = (6, 0, 4, 3, 2, 1, 5, 7)
 #: Endings of common mail hosts, first digits of card issuers, beginnings of keys that services issue, and words that name a kind or
@@ -74,8 +77,6 @@ CONTEXTS = {
 }
 OTHER_CONTEXT = r"(?i)\b(?:isbn|order|invoice|version|serial|token|id|no|commit|revision|checksum|hash|digest|md5|sha[0-9]*|street|saint)\b"
 CONTEXT_CHARACTERS = 40
-#: What a text must hold to have any candidate.
-LIKELY = rf"[0-9@]|[(\[]at[)\]]|{_PERSON}"
 THRESHOLD = 0.5
 
 
@@ -112,23 +113,23 @@ def _digits(found: Column) -> Column:
 def _well_formed(kind: str, found: Column) -> Column:
     digits, size = _digits(found), F.length(_digits(found))
     part = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|)"
-    return {"email": F.lit(True), "ip": found.rlike(rf"^{part}(?:\.{part}){{3}}$"),
-            "card": size.between(16, 19) & F.call_function("luhn_check", digits), "phone": size.between(8, 15)}[kind]
+    return {"email": lambda: F.lit(True), "ip": lambda: found.rlike(rf"^{part}(?:\.{part}){{3}}$"),
+            "card": lambda: size.between(16, 19) & F.call_function("luhn_check", digits), "phone": lambda: size.between(8, 15)}[kind]()
 
 
 def _votes(kind: str, found: Column, before: Column, well_formed: Column) -> list[Column]:
     digits = _digits(found)
-    shape = {"card": F.when(F.call_function("luhn_check", digits), 1).otherwise(-1),
-             "ip": F.when(well_formed, 1).otherwise(-1), "email": F.when(well_formed, 1).otherwise(0),
-             "phone": F.when(F.length(digits).between(8, 15), 1).otherwise(-1),
-             "secret": F.when(found.rlike("^[0-9a-f]+$"), 0).when(found.rlike(r"(?:[0-9]++[A-Za-z]++){4}"), 1).otherwise(-1),
-             "person": F.when(found.rlike(r"[\x20-]"), 1).otherwise(-1)}[kind]
-    gazetteer = {"card": F.when(digits.rlike(CARD_ISSUERS), 1).otherwise(-1),
-                 "email": F.when(found.rlike(MAIL_ENDINGS), 1).otherwise(0),
-                 "ip": F.when(found.rlike(r"^0*\."), -1).otherwise(0),
-                 "phone": F.when(digits.rlike("^0+$"), -1).otherwise(0),
-                 "secret": F.when(found.rlike(KEY_BEGINNINGS), 1).otherwise(0),
-                 "person": F.when(F.regexp_extract(found, r"^\p{L}+", 0).isin(GIVEN_NAMES), 1).otherwise(-1)}[kind]
+    shape = {"card": lambda: F.when(F.call_function("luhn_check", digits), 1).otherwise(-1),
+             "ip": lambda: F.when(well_formed, 1).otherwise(-1), "email": lambda: F.when(well_formed, 1).otherwise(0),
+             "phone": lambda: F.when(F.length(digits).between(8, 15), 1).otherwise(-1),
+             "secret": lambda: F.when(found.rlike("^[0-9a-f]+$"), 0).when(found.rlike(r"(?:[0-9]++[A-Za-z]++){4}"), 1).otherwise(-1),
+             "person": lambda: F.when(found.rlike(r"[\x20-]"), 1).otherwise(-1)}[kind]()
+    gazetteer = {"card": lambda: F.when(digits.rlike(CARD_ISSUERS), 1).otherwise(-1),
+                 "email": lambda: F.when(found.rlike(MAIL_ENDINGS), 1).otherwise(0),
+                 "ip": lambda: F.when(found.rlike(r"^0*\."), -1).otherwise(0),
+                 "phone": lambda: F.when(digits.rlike("^0+$"), -1).otherwise(0),
+                 "secret": lambda: F.when(found.rlike(KEY_BEGINNINGS), 1).otherwise(0),
+                 "person": lambda: F.when(F.regexp_extract(found, r"^\p{L}+", 0).isin(GIVEN_NAMES), 1).otherwise(-1)}[kind]()
     context = F.when(before.rlike(CONTEXTS[kind]), 1).when(before.rlike(OTHER_CONTEXT), -1).otherwise(0)
     edge = F.when(before.rlike(r"[^\s\"'(\[<>=:,;|]$"), -1).otherwise(1)
     return [shape, gazetteer, context, edge]
@@ -144,8 +145,8 @@ def _matches(text: Column, kind: str, pattern: str, strict: bool) -> Column:
     def judged(gap: Column, found: Column) -> Column:
         good = _well_formed(kind, found) if strict else F.lit(False)
         votes = [v.cast("int").alias(n) for n, v in zip(LABELERS, _votes(kind, found, F.right(gap, F.lit(CONTEXT_CHARACTERS)), good))]
-        candidate = {"card": F.length(_digits(found)).between(13, 19) & (good | ~gap.rlike("[A-Za-z]$")), "ip": good,
-                     "secret": found.rlike("[0-9]") & found.rlike("[A-Za-z]")}.get(kind, F.lit(True))
+        candidate = {"card": lambda: F.length(_digits(found)).between(13, 19) & (good | ~gap.rlike("[A-Za-z]$")), "ip": lambda: good,
+                     "secret": lambda: found.rlike("[0-9]") & found.rlike("[A-Za-z]")}.get(kind, lambda: F.lit(True))()
         return F.struct(gap.alias("gap"), found.alias("found"), (found.isNotNull() & candidate).alias("candidate"),
                         F.coalesce(good, F.lit(False)).alias("base"), *votes)
 
@@ -164,6 +165,11 @@ def _spans(matches: Column, kind: str) -> Column:
     return _let(matches, placed)
 
 
+def _likely(text: Column) -> Column:
+    """Whether a text has what any candidate needs: a digit, an at sign in some form, or a name."""
+    return text.rlike("[0-9@]") | text.rlike(r"[(\[]at[)\]]") | (text.rlike(SIGNS[-1]) & text.rlike(_PERSON))
+
+
 def candidates(text: Column) -> Column:
     """All candidate spans of a text, by kind and start. ``base`` marks the well-formed ones.
 
@@ -171,9 +177,10 @@ def candidates(text: Column) -> Column:
     than 13 digits are no card candidates, nor parts over 255 a network address.
     Digits that follow a letter are a card number only if they are well formed.
     """
-    found = [_spans(_matches(text, kind, pattern, i < len(CHECKED_KINDS)), kind) for i, (kind, pattern) in enumerate(PATTERNS)]
-    return F.when(text.rlike(LIKELY), F.sort_array(F.concat(*found))).otherwise(F.array().cast(
-        "array<struct<kind:int,start:int,end:int,base:boolean,shape:int,gazetteer:int,context:int,edge:int>>"))
+    none = F.array().cast("array<struct<kind:int,start:int,end:int,base:boolean,shape:int,gazetteer:int,context:int,edge:int>>")
+    found = [F.when(text.rlike(sign), _spans(_matches(text, kind, pattern, i < len(CHECKED_KINDS)), kind)).otherwise(none)
+             for i, ((kind, pattern), sign) in enumerate(zip(PATTERNS, SIGNS))]
+    return F.when(_likely(text), F.sort_array(F.concat(*found))).otherwise(none)
 
 
 def fit(spans: DataFrame) -> dict[tuple, bool]:
@@ -254,15 +261,15 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     accepted = fit(texts.select(F.explode(candidates(F.col("text"))).alias("span")).select("span.*"))
 
-    def without(text: Column, kind: str, pattern: str, strict: bool) -> Column:
+    def without(text: Column, kind: str, pattern: str, sign: str, strict: bool) -> Column:
         personal = lambda x: x.candidate & (x.base | _accepted(F.lit(KINDS.index(kind)), x, accepted))
-        return _let(text, lambda whole: F.array_join(F.transform(_matches(whole, kind, pattern, strict), lambda x: F.concat(
-            x.gap, F.when(personal(x), F.lit(f"[{kind.upper()}]")).otherwise(F.coalesce(x.found, F.lit(""))))), ""))
+        return _let(text, lambda whole: F.when(whole.rlike(sign), F.array_join(F.transform(_matches(whole, kind, pattern, strict), lambda x: F.concat(
+            x.gap, F.when(personal(x), F.lit(f"[{kind.upper()}]")).otherwise(F.coalesce(x.found, F.lit(""))))), "")).otherwise(whole))
 
     masked = F.col("text")
     for i in MASKING_ORDER:
-        masked = without(masked, *PATTERNS[i], i < len(CHECKED_KINDS))
-    return docs.withColumn("text", F.when(F.col("text").rlike(LIKELY), masked).otherwise(F.col("text")))
+        masked = without(masked, *PATTERNS[i], SIGNS[i], i < len(CHECKED_KINDS))
+    return docs.withColumn("text", F.when(_likely(F.col("text")), masked).otherwise(F.col("text")))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,3 +69,18 @@ def test_labelers_add_keys_and_names_but_no_lookalikes(spark):
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
     assert masked[0] == 'we met token = "[SECRET]" and went on' and masked[1] == "we met Contact [PERSON] and went on"
     assert all(masked[i] == texts[i] for i in range(2, 600, 3))
+
+
+def test_only_votes_of_the_kind_at_hand_are_built(spark, monkeypatch):
+    """Only names are looked up by their first word, so one pattern in eight needs it."""
+    calls, extract = [], personal_data.F.regexp_extract
+    monkeypatch.setattr(personal_data.F, "regexp_extract", lambda *a: calls.append(a) or extract(*a))
+    personal_data.candidates(personal_data.F.col("text"))
+    assert len(calls) == 1
+
+
+def test_every_candidate_has_its_sign():
+    texts = ["me@mail.example.org", "10.0.0.1", "4111 1111 1111 1", "+1 (555) 010-9999", "me [at] example [dot] org", "555-010-9999",
+             "a1" * 10, "Contact Dr. Hofstad"]
+    for text, sign in zip(texts, personal_data.SIGNS, strict=True):
+        assert re.search(sign.replace(r"\p{Lu}", "[A-Z]").replace(r"\p{Ll}", "[a-z]"), text), text
