@@ -113,9 +113,8 @@ def refresh_store_months(spark: SparkSession, current_path: str, lines_path: str
     current = (state.orders_in_months(spark, current_path, touched).select(*ORDER_COLUMNS)
                .withColumn("month", month))
     affected = current.join(touched, state.key_match(current, touched, ["store_id", "month"]), "left_semi")
-    lines = read_back(spark, lines_path).select(*LINE_COLUMNS).join(affected.select("order_id"), "order_id",
-                                                                    "left_semi")
-    totals = order_totals(None, lines, orders=affected.drop("month"))
+    # Lines are summed per order first, so only sums are shuffled, and never the stored lines themselves.
+    totals = order_totals(None, read_back(spark, lines_path), orders=affected.drop("month"), stored_once=True)
     rows = (totals.groupBy("store_id", month.alias("month"))
             .agg(F.count(F.lit(1)).cast("long").alias("orders"), money_sum("net_revenue").alias("net_revenue")))
     state.upsert_rows(spark, result_path, rows, ["store_id", "month"], replaced=touched)

@@ -1,5 +1,6 @@
 """What jobs store and repeat stays in proportion to their input. All rows are made up for the tests."""
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -48,3 +49,28 @@ def test_indicators_share_revenue_lines(spark, tmp_path, monkeypatch):
     assert {r.indicator: r.row_count for r in out} == {n: getattr(jobs, n)(spark, folder).count() for n in names}
     # Once for all four when publishing, and once more for category_margin on its own.
     assert len(derived) == 2
+
+
+def _no_search_for_copies(monkeypatch):
+    """Stored lines hold no copies, so looking for some would only shuffle all of them again."""
+    def fail(lines):
+        raise AssertionError("stored lines are searched for copies")
+    monkeypatch.setattr(measures, "distinct_lines", fail)
+
+
+def _feeds(spark):
+    """An order of 2 January with two lines, one of them repeated."""
+    at = dt.datetime(2025, 1, 2, 9)
+    orders = spark.createDataFrame([(1, 5, None, 3, dt.date(2025, 1, 2), "completed", "store", at)] * 2, RAW_SCHEMAS["sales_orders"])
+    lines = spark.createDataFrame([(n, 1, 7, 2, Decimal("1.50"), Decimal("0.00")) for n in (1, 2, 2)], RAW_SCHEMAS["order_lines"])
+    return orders, lines
+
+
+def test_store_month_refresh_shuffles_only_sums_of_stored_lines(spark, tmp_path, monkeypatch):
+    orders, lines = _feeds(spark)
+    orders.write.parquet(str(tmp_path / "orders"))
+    lines.write.parquet(str(tmp_path / "lines"))
+    _no_search_for_copies(monkeypatch)
+    streams.store_monthly_revenue_stream(spark, str(tmp_path / "orders"), str(tmp_path / "lines"), str(tmp_path / "state"))
+    assert [tuple(r) for r in streams.read_store_monthly_revenue(spark, str(tmp_path / "state")).collect()] == [
+        (3, dt.date(2025, 1, 1), 1, Decimal("6.00"))]
