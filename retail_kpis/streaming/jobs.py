@@ -193,9 +193,7 @@ def incremental_monthly_revenue(spark: SparkSession, folder: str, new_orders: Da
     touched = months_before.unionByName(after).distinct().checkpoint()
     affected = state.orders_in_months(spark, current_path, touched).select(*ORDER_COLUMNS)
     affected = affected.join(touched, month_start(affected["order_date"]).eqNullSafe(touched["month"]), "left_semi")
-    lines = read_back(spark, lines_path).select(*LINE_COLUMNS).join(affected.select("order_id"), "order_id",
-                                                                    "left_semi")
-    rows = (order_totals(None, lines, orders=affected).groupBy(month_start("order_date").alias("month"))
+    rows = (order_totals(None, read_back(spark, lines_path), orders=affected, stored_once=True).groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).cast("long").alias("orders"), money_sum("net_revenue").alias("net_revenue")))
     state.upsert_rows(spark, result_path, rows, ["month"], replaced=touched)
     state.forget_touched(touched, touched_path)
@@ -206,8 +204,8 @@ def start_monthly_revenue(spark: SparkSession, folder: str, orders: DataFrame, l
     state.merge_order_updates(spark, os.path.join(folder, "current_orders"), orders, replace=True)
     state.append_distinct_lines(spark, os.path.join(folder, "lines"), lines.select(*LINE_COLUMNS))
     current = state.read_current_orders(spark, os.path.join(folder, "current_orders")).select(*ORDER_COLUMNS)
-    stored_lines = read_back(spark, os.path.join(folder, "lines")).select(*LINE_COLUMNS)
-    rows = (order_totals(None, stored_lines, orders=current).groupBy(month_start("order_date").alias("month"))
+    stored_lines = read_back(spark, os.path.join(folder, "lines"))
+    rows = (order_totals(None, stored_lines, orders=current, stored_once=True).groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).cast("long").alias("orders"), money_sum("net_revenue").alias("net_revenue")))
     write_version(rows, os.path.join(folder, "monthly_revenue"))
 

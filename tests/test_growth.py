@@ -74,3 +74,11 @@ def test_store_month_refresh_shuffles_only_sums_of_stored_lines(spark, tmp_path,
     streams.store_monthly_revenue_stream(spark, str(tmp_path / "orders"), str(tmp_path / "lines"), str(tmp_path / "state"))
     assert [tuple(r) for r in streams.read_store_monthly_revenue(spark, str(tmp_path / "state")).collect()] == [
         (3, dt.date(2025, 1, 1), 1, Decimal("6.00"))]
+
+
+def test_month_refresh_shuffles_only_sums_of_stored_lines(spark, tmp_path, monkeypatch):
+    orders, lines = _feeds(spark)
+    _no_search_for_copies(monkeypatch)
+    streams.start_monthly_revenue(spark, str(tmp_path), orders, lines.where("line_id = 1"))
+    streams.incremental_monthly_revenue(spark, str(tmp_path), orders, lines)
+    assert [tuple(r) for r in streams.read_monthly_revenue(spark, str(tmp_path)).collect()] == [(dt.date(2025, 1, 1), 1, Decimal("6.00"))]
