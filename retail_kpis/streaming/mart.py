@@ -58,7 +58,7 @@ def refresh_daily_sales(spark: SparkSession, folder: str, new_orders: DataFrame,
     touched = spark.createDataFrame([(d,) for d in days], f"{PARTITION} int").select(dates)
     months = touched.select(F.trunc("order_date", "month").alias("month")).distinct()
     orders = state.orders_in_months(spark, current_path, months).select(*ORDER_COLUMNS).join(touched, "order_date", "left_semi")
-    rows = daily_sales(net_revenue_lines(None, read_back(spark, lines_path), orders=orders), customers, products)
+    rows = daily_sales(net_revenue_lines(None, read_back(spark, lines_path), orders=orders, stored_once=True), customers, products)
     replace_partitions(rows.withColumn(PARTITION, F.unix_date("order_date")), path, PARTITION, days)
     state.forget_touched(left, touched_path)
 

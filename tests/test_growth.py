@@ -9,6 +9,7 @@ from retail_kpis.model import RAW_SCHEMAS
 from retail_kpis.operators import measures
 from retail_kpis.plans import timelines
 from retail_kpis.streaming import jobs as streams
+from retail_kpis.streaming import mart
 from tests.golden import write_extract
 
 
@@ -82,3 +83,12 @@ def test_month_refresh_shuffles_only_sums_of_stored_lines(spark, tmp_path, monke
     streams.start_monthly_revenue(spark, str(tmp_path), orders, lines.where("line_id = 1"))
     streams.incremental_monthly_revenue(spark, str(tmp_path), orders, lines)
     assert [tuple(r) for r in streams.read_monthly_revenue(spark, str(tmp_path)).collect()] == [(dt.date(2025, 1, 1), 1, Decimal("6.00"))]
+
+
+def test_daily_sales_refresh_shuffles_stored_lines_once(spark, tmp_path, monkeypatch):
+    orders, lines = _feeds(spark)
+    customers = spark.createDataFrame([], RAW_SCHEMAS["customers"])
+    products = spark.createDataFrame([], RAW_SCHEMAS["products"])
+    _no_search_for_copies(monkeypatch)
+    mart.refresh_daily_sales(spark, str(tmp_path), orders, lines, customers, products)
+    assert [(r.lines, r.units, r.net_revenue) for r in mart.read_daily_sales(spark, str(tmp_path)).collect()] == [(2, 4, Decimal("6"))]
