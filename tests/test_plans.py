@@ -3,6 +3,7 @@
 import pytest
 
 from retail_kpis import jobs
+from retail_kpis.sources import load
 
 
 def plan(df) -> str:
@@ -43,3 +44,13 @@ def test_lines_reduce_map_side_before_any_shuffle_on_order(spark, sf001):
     scan = next(i for i, ln in enumerate(lines) if "FileScan" in ln and "order_lines" in ln)
     above = next(ln for ln in reversed(lines[:scan]) if "Filter" not in ln)
     assert "HashAggregate" in above and "functions=[]" in above
+
+
+@pytest.mark.parametrize("name", ["reload_table"])
+def test_no_task_remembers_its_whole_share_of_the_lines(spark, sf001, name, monkeypatch):
+    # Nearly all lines differ, so they are shuffled into parts of bounded size before any are compared.
+    monkeypatch.setattr(load, "reload_table", lambda rows, path: rows)
+    lines = plan(getattr(jobs, name)(spark, sf001)).splitlines()
+    scan = next(i for i, ln in enumerate(lines) if "FileScan" in ln and "order_lines" in ln)
+    first = next(ln for ln in reversed(lines[:scan]) if "Aggregate" in ln or "REPARTITION_BY_NUM" in ln)
+    assert "REPARTITION_BY_NUM" in first
