@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_kpis import model
+from retail_kpis.operators.gathering import gather
 
 
 @dataclass(frozen=True)
@@ -185,12 +186,13 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored rows, distinct rows and exact repeats per table (NULL equals NULL).
 
-    Rows are grouped on all columns once; the group sizes give both counts.
+    Rows are grouped on all columns once; the group sizes give both counts. Equal
+    rows are gathered first, as nearly all differ and a task would have to remember its whole share of a table.
     """
     parts = []
     for t in model.TABLES:
         df = tables[t]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        groups = gather(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         parts.append(groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("stored_rows"),
                                 F.count(F.lit(1)).alias("distinct_rows")).select(
             F.lit(t).alias("table_name"), F.col("stored_rows").cast("long"), F.col("distinct_rows").cast("long"),
