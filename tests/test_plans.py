@@ -46,7 +46,7 @@ def test_lines_reduce_map_side_before_any_shuffle_on_order(spark, sf001):
     assert "HashAggregate" in above and "functions=[]" in above
 
 
-@pytest.mark.parametrize("name", ["reload_table", "duplicate_rows_report"])
+@pytest.mark.parametrize("name", ["reload_table", "duplicate_rows_report", "category_penetration"])
 def test_no_task_remembers_its_whole_share_of_the_lines(spark, sf001, name, monkeypatch):
     # Nearly all lines differ, so they are shuffled into parts of bounded size before any are compared.
     monkeypatch.setattr(load, "reload_table", lambda rows, path: rows)
