@@ -7,6 +7,7 @@ when one more is needed, the fullest closes. Open sequences are found through a
 bitset with one bit for each amount of free room.
 """
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -40,25 +41,29 @@ def cut(length: int, size: int) -> list[tuple[int, int]]:
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID,
                      with_ids: bool = False) -> DataFrame:
-    """The pieces of every document with their place in it and a checksum of their ids; ``with_ids`` adds these as ``tokens``.
+    """The pieces of every document with their place in it and a checksum of their ids; ``with_ids`` adds these as ``tokens``,
+    the bytes of numbers of two bytes each if all ids of the vocabulary fit, else of four.
 
     Null text counts as empty, so its only token is the end. Rows with repeated or
     null ids are documents of their own. Other columns are not read.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    stated = json.loads(definition)
+    largest = max(end_id, *stated["model"]["vocab"].values(), *(t["id"] for t in stated["added_tokens"]))
+    width = 2 if largest < 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4")
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
             rows, rows_ids = [], []
             for i, ids in enumerate(encoder(ByteLevelEncoder, definition).encode(batch.column("text"))):
-                data = np.concatenate([ids, end]).tobytes()
-                for k, (s, n) in enumerate(cut(len(data) // 4, size)):
-                    part = data[4 * s:4 * (s + n)]
+                ids = np.concatenate([ids, end])
+                for k, (s, n) in enumerate(cut(len(ids), size)):
+                    part = ids[s:s + n]
                     rows.append((i, k, s, n, zlib.crc32(part)))
                     if with_ids:
-                        rows_ids.append(part)
+                        rows_ids.append(part.astype(f"<u{width}").tobytes())
             of_doc, piece, *others = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(of_doc)), pa.array(piece.astype(np.int32)), *map(pa.array, others),
@@ -102,8 +107,15 @@ class OpenSequences:
         return sequence, self.size - room
 
 
+def _as_numbers(parts: pa.BinaryArray, lengths: np.ndarray) -> pa.ListArray:
+    """Ids as lists of numbers instead of their bytes; ``lengths`` says how many each piece has."""
+    data = b"".join(parts.to_pylist())
+    ids = np.frombuffer(data, f"<u{len(data) // lengths.sum()}").astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]).astype(np.int32)), pa.array(ids))
+
+
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces of at most ``size`` tokens.
+    """Add ``sequence_id`` and ``offset`` to pieces of at most ``size`` tokens; ``tokens``, if there, becomes an array of ids.
 
     Each partition packs its own pieces and numbers its sequences apart from the others'.
     Pieces come in the order of a hash, so that long and short ones are mixed: after all
@@ -115,37 +127,23 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_sequences: int = O
 
         base = TaskContext.get().partitionId() << 40
         opened = OpenSequences(size, open_sequences)
-        for batch in batches:
-            places = np.array([opened.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base + places[:, 0]), pa.array(places[:, 1].copy())],
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
+            lengths = batch.column("length").to_numpy()
+            places = np.array([opened.place(n) for n in lengths.tolist()], np.int64).reshape(-1, 2)
+            columns = [_as_numbers(c, lengths) if name == "tokens" else c for name, c in zip(batch.schema.names, batch.columns)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(base + places[:, 0]), pa.array(places[:, 1].copy())],
                                              [*batch.schema.names, "sequence_id", "offset"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString() if f.name != 'tokens' else 'array<int>'}" for f in pieces.schema)
     ordered = pieces.sortWithinPartitions(F.xxhash64("ids_crc32", "doc_id", "start"), "doc_id", "start", "ids_crc32")
     return ordered.mapInArrow(run, f"{schema}, sequence_id long, offset long")
 
 
-def _as_numbers(packed: DataFrame) -> DataFrame:
-    """``tokens`` as an array of ids instead of their bytes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [np.frombuffer(x.as_buffer(), "<i4") for x in batch.column("tokens")]
-            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)) if parts else pa.array([], pa.int32()))
-            at = batch.schema.get_field_index("tokens")
-            yield batch.set_column(at, "tokens", lists)
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString() if f.name != 'tokens' else 'array<int>'}" for f in packed.schema)
-    return packed.mapInArrow(run, schema)
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
     """Tokenise, cut and pack documents; one row per piece. ``with_ids`` adds the ids of each piece as ``tokens``."""
     about = docs.agg(F.sum(1 + F.coalesce(F.length("text"), F.lit(0)) / PIECE_CHARACTERS)).first()[0] or 0
     pieces = tokenised_pieces(docs, tokenizer_file, with_ids=with_ids)
-    packed = pack(pieces.repartition(max(1, round(about / PIECES_PER_TASK)), F.xxhash64("doc_id", "piece", "ids_crc32")))
-    return _as_numbers(packed) if with_ids else packed
+    return pack(pieces.repartition(max(1, round(about / PIECES_PER_TASK)), F.xxhash64("doc_id", "piece", "ids_crc32")))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -66,6 +66,15 @@ def test_packing_is_gapless_and_keeps_all_tokens(spark):
         assert end <= 1024
 
 
+def test_packing_moves_ids_in_as_few_bytes_as_they_need(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id long, text string")
+    for end_id, width in ((2, 2), (70_000, 4)):
+        pieces = packing.tokenised_pieces(docs, BYTES, end_id=end_id, with_ids=True)
+        assert {len(r.tokens) / r.length for r in pieces.collect()} == {width}
+        packed = packing.pack(pieces.coalesce(1)).collect()
+        assert len(packed) == 2 and all(r.tokens[-1] == end_id and zlib.crc32(np.array(r.tokens, "<u4").tobytes()) == r.ids_crc32 for r in packed)
+
+
 def test_fullest_sequence_closes_first():
     opened = packing.OpenSequences(10, 2)
     assert [opened.place(n) for n in (6, 7, 8, 3, 4)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
